@@ -3,56 +3,49 @@
 from __future__ import annotations
 
 import datetime as dt
+import decimal
 import glob
 import math
 import os
 
 import duckdb
-import pandas as pd
 
 
-def duckdb_frame(sql: str, source_dir: str) -> pd.DataFrame:
+def duckdb_rows(sql: str, source_dir: str) -> tuple[list[str], list[tuple]]:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for path in glob.glob(os.path.join(source_dir, "*.parquet")):
         name = os.path.basename(path)[: -len(".parquet")]
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
-    return con.execute(sql).df()
+    cur = con.execute(sql)
+    cols = [d[0] for d in cur.description]
+    return cols, cur.fetchall()
 
 
 def _norm(v):
     if v is None:
         return None
-    if isinstance(v, float):
-        if math.isnan(v):
-            return None
-        return v
+    if isinstance(v, float) and math.isnan(v):
+        return None
+    if isinstance(v, decimal.Decimal):
+        return float(v)
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
-    if hasattr(v, "tolist") and not isinstance(v, str):
-        return _norm(v.tolist())
-    if isinstance(v, pd.Timestamp):
-        return v.to_pydatetime().replace(tzinfo=None)
-    if v is pd.NaT:
-        return None
-    if isinstance(v, dt.date) and not isinstance(v, dt.datetime):
+    if isinstance(v, dt.datetime):
+        return v.replace(tzinfo=None)
+    if isinstance(v, dt.date):
         return dt.datetime.combine(v, dt.time())
     return v
 
 
-def rows_of(pdf: pd.DataFrame) -> list[tuple]:
-    out = []
-    for rec in pdf.astype(object).itertuples(index=False, name=None):
-        out.append(tuple(_norm(None if (not isinstance(x, (list, tuple)) and not hasattr(x, "tolist") and pd.isna(x)) else x) for x in rec))
-    return out
-
-
 def _key(row):
     return tuple((x is None, str(type(x)), f"{x:.6g}" if isinstance(x, float) else str(x)) for x in row)
 
 
 def _close(a, b) -> bool:
-    if isinstance(a, float) and isinstance(b, (float, int)) or isinstance(b, float) and isinstance(a, (float, int)):
+    if isinstance(a, float) or isinstance(b, float):
+        if a is None or b is None or isinstance(a, (str, tuple)) or isinstance(b, (str, tuple)):
+            return a == b
         return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
     if isinstance(a, tuple) and isinstance(b, tuple):
         return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
@@ -60,13 +53,13 @@ def _close(a, b) -> bool:
 
 
 def assert_same_rows(spark_df, sql: str, source_dir: str, ordered: bool = False) -> int:
-    got = spark_df.toPandas()
-    want = duckdb_frame(sql, source_dir)
-    assert list(got.columns) == list(want.columns), (list(got.columns), list(want.columns))
-    g, w = rows_of(got), rows_of(want)
+    got = [tuple(_norm(x) for x in r) for r in spark_df.collect()]
+    cols, want = duckdb_rows(sql, source_dir)
+    assert spark_df.columns == cols, (spark_df.columns, cols)
+    want = [tuple(_norm(x) for x in r) for r in want]
     if not ordered:
-        g, w = sorted(g, key=_key), sorted(w, key=_key)
-    assert len(g) == len(w), (len(g), len(w))
-    for a, b in zip(g, w):
+        got, want = sorted(got, key=_key), sorted(want, key=_key)
+    assert len(got) == len(want), (len(got), len(want))
+    for a, b in zip(got, want):
         assert _close(a, b), (a, b)
-    return len(g)
+    return len(got)
