@@ -8,10 +8,15 @@ over tables of those names; the tests compare both.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from millrace.operators import quality
+from millrace.operators import quality, snapshots
+from millrace.operators.table_store import TableStore
 from millrace.plans import music
+from millrace.session import work_dir
 from millrace.sources.tables import read_source
 
 
@@ -325,3 +330,59 @@ def music_models(album_tracks: DataFrame, track_stats: DataFrame, artist_profile
         "top_tracks_by_day": music.top_tracks_by_day(pairs),
         "track_length_trend": music.track_length_trend(albums),
     }
+
+
+# ---- history and the full build ------------------------------------------------
+
+# The two track loads the popularity history is kept over.
+TRACK_LOADS = [dt.date(2024, 5, 25), dt.date(2024, 6, 1)]
+
+
+def track_snapshot_source(track_stats: DataFrame, load_date: dt.date) -> DataFrame:
+    """The tracks of one load, without ids repeated within it."""
+    rows = track_stats.where(F.col("ingestion_date") == F.lit(load_date))
+    return snapshots.unique_source(music.stage_tracks(rows), "track_id")
+
+
+def snapshot_track_popularity(history: DataFrame, track_stats: DataFrame, load_date: dt.date) -> DataFrame:
+    """One check-strategy run: only a popularity change opens a new version."""
+    return snapshots.snapshot_by_check(history, track_snapshot_source(track_stats, load_date), "track_id",
+                                       ["track_popularity"], dt.datetime.combine(load_date, dt.time()))
+
+
+def snapshot_tracks_by_check(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Track popularity history over the two loads, each run written as a table version."""
+    tracks = _tracks(spark, source_dir)
+    store = TableStore(spark, work_dir(spark, "track-history"))
+    store.replace("top_tracks_snapshot", snapshots.empty_history(track_snapshot_source(tracks, TRACK_LOADS[0])))
+    for load in TRACK_LOADS:
+        store.replace("top_tracks_snapshot", snapshot_track_popularity(store.read("top_tracks_snapshot"), tracks,
+                                                                       load))
+    return store.read("top_tracks_snapshot")
+
+
+def build_music_marts(spark: SparkSession, source_dir: str, run_date: dt.date = TRACK_LOADS[-1]) -> DataFrame:
+    """Write every staging model and mart as a table, run the declared checks
+    on the written tables, and snapshot track popularity when they pass.
+
+    Returns the check report.  The staging tables are written first and the
+    marts read them, so each raw table is scanned once.
+    """
+    store = TableStore(spark, work_dir(spark, "music-marts"))
+    albums, tracks, artists = _albums(spark, source_dir), _tracks(spark, source_dir), _artists(spark, source_dir)
+    staged = {"albums": music.stage_albums(albums), "artist": music.stage_artists(artists),
+              "tracks": music.stage_tracks(tracks)}
+    for name, df in staged.items():
+        store.replace(name, df)
+    built = music_models(albums, tracks, artists)
+    for name, df in built.items():
+        if name not in staged:
+            store.replace(name, df)
+    report = quality.run_checks({name: store.read(name) for name in built}, quality.MUSIC_CHECKS)
+    store.replace("check_report", report)
+    report = store.read("check_report")
+    if report.where(F.col("status") != "pass").limit(1).count() == 0:
+        history = (store.read("top_tracks_snapshot") if store.exists("top_tracks_snapshot")
+                   else snapshots.empty_history(track_snapshot_source(tracks, run_date)))
+        store.replace("top_tracks_snapshot", snapshot_track_popularity(history, tracks, run_date))
+    return report

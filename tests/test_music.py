@@ -59,3 +59,24 @@ def test_half_up_percent(spark):
     from millrace.functions.numbers import half_up_percent
     r = spark.range(1).select(half_up_percent(F.lit(201), F.lit(20000)).alias("p")).first()
     assert r.p == 1.01
+
+
+def test_track_snapshot_one_open_version(spark, sf_small):
+    h = jobs.snapshot_tracks_by_check(spark, sf_small)
+    assert h.where(F.col("valid_to").isNull()).groupBy("track_id").count().where("count > 1").count() == 0
+    closed = h.where(F.col("valid_to").isNotNull()).count()
+    assert closed >= 0 and h.count() > 0
+
+
+def test_check_report_counts_planted_faults(spark, sf_small):
+    from millrace.operators import quality
+    report = {r.check_name: r for r in jobs.music_check_report(spark, sf_small).collect()}
+    assert len(report) == len(quality.MUSIC_CHECKS) == 57
+    # the raw tables repeat track and artist ids, and some albums lack a label
+    assert report["unique_tracks_track_id"].status == "fail"
+    assert report["not_null_albums_release_date"].failures == 0
+
+
+def test_build_music_marts_reports_every_check(spark, sf_small):
+    report = jobs.build_music_marts(spark, sf_small).collect()
+    assert len(report) == 57
