@@ -38,11 +38,38 @@ def token_buckets(text: Column | str, dim: int) -> Column:
 def hashed_embedding(text: Column | str, dim: int = 384) -> Column:
     """Unit-length bag-of-words vector of ``dim`` doubles (all zeros when the
     text has no token).  It matches words, not meaning: case, punctuation and
-    spacing do not matter, synonyms do not match."""
-    buckets = token_buckets(text, dim)
-    counts = F.transform(F.sequence(F.lit(0), F.lit(dim - 1)),
-                         lambda i: F.size(F.filter(buckets, lambda b: b == i)).cast("double"))
-    return normalize(counts)
+    spacing do not matter, synonyms do not match.
+
+    Tokenizing and hashing run in the JVM (once per token); the dense count
+    vector is built for a whole Arrow batch with one ``bincount``, since a
+    per-bucket scan in SQL lambdas would cost ``dim`` passes per row.
+    """
+    return _bucket_counts_udf(dim)(token_buckets(text, dim))
+
+
+_UDFS: dict[int, object] = {}
+
+
+def _bucket_counts_udf(dim: int):
+    if dim not in _UDFS:
+        import numpy as np
+        import pandas as pd
+        from pyspark.sql.functions import pandas_udf
+
+        def bucket_counts(buckets):
+            lengths = buckets.map(len).to_numpy()
+            rows = np.repeat(np.arange(len(buckets)), lengths)
+            flat = np.concatenate([np.asarray(b, dtype=np.int64) for b in buckets]) if lengths.sum() else \
+                np.zeros(0, dtype=np.int64)
+            counts = np.bincount(rows * dim + flat, minlength=len(buckets) * dim).reshape(len(buckets), dim)
+            counts = counts.astype(np.float64)
+            norms = np.sqrt((counts * counts).sum(axis=1, keepdims=True))
+            unit = np.divide(counts, norms, out=np.zeros_like(counts), where=norms > 0)
+            return pd.Series(list(unit))
+
+        bucket_counts.__annotations__ = {"buckets": pd.Series, "return": pd.Series}
+        _UDFS[dim] = pandas_udf(bucket_counts, "array<double>")
+    return _UDFS[dim]
 
 
 def normalize(vec: Column) -> Column:
