@@ -17,7 +17,9 @@ from millrace.operators import quality, snapshots
 from millrace.operators.table_store import TableStore
 from millrace.plans import sessions
 from millrace.session import work_dir
+from millrace.sources import files
 from millrace.sources.tables import read_source
+from millrace.streaming import file_loads, session_join
 
 log = logging.getLogger(__name__)
 
@@ -193,3 +195,57 @@ def build_session_history(spark: SparkSession, source_dir: str,
                    else snapshots.empty_history(sessions.snapshot_source(channels, times)))
         store.replace("session_history", sessions.snapshot_run(history, channels, times, None, run_ts))
     return report
+
+
+# ---- landed files and streams --------------------------------------------------
+
+CHANNEL_FILE_SCHEMA = "user_id bigint, session_id string, channel string"
+CHANNEL_LAYOUT = file_loads.FileLayout(
+    columns=[("user_id", "bigint"), ("session_id", "string"), ("channel", "string")],
+    defaults={"channel": "direct"}, rules=sessions.CHANNEL_RULES)
+TIME_LAYOUT = file_loads.FileLayout(columns=[("session_id", "string"), ("ts", "timestamp_ntz")],
+                                    rules=sessions.TIMESTAMP_RULES)
+CHANNEL_DIR, TIME_DIR = "user_session_channel", "session_timestamp"
+
+
+def read_session_csv(spark: SparkSession, staging_root: str) -> DataFrame:
+    """Staged channel CSV files read with the declared schema."""
+    return files.read_staged_csv(spark, f"{staging_root}/{CHANNEL_DIR}", CHANNEL_FILE_SCHEMA)
+
+
+def count_landed_lines(spark: SparkSession, staging_root: str) -> DataFrame:
+    """Physical lines per staged file, header included."""
+    return files.count_lines(spark, staging_root)
+
+
+def load_session_files(spark: SparkSession, staging_root: str, out_dir: str | None = None) -> DataFrame:
+    """Load staged channel and timestamp files into the raw tables, once each.
+
+    Rejected rows go to the quarantine tables with file and reason; loaded
+    files and their line counts are recorded.  Running again with the same
+    ``out_dir`` loads only files that landed since.  Returns the raw channel
+    table.
+    """
+    out = out_dir or work_dir(spark, "session-load")
+    for layout, folder, table in ((CHANNEL_LAYOUT, CHANNEL_DIR, "user_session_channel"),
+                                  (TIME_LAYOUT, TIME_DIR, "session_timestamp")):
+        file_loads.load_new_files(spark, f"{staging_root}/{folder}", staging_root, layout, out,
+                                  f"{out}/_checkpoints/{table}", table)
+    return file_loads.read_loaded(spark, f"{out}/user_session_channel", CHANNEL_FILE_SCHEMA)
+
+
+def copy_new_session_files(spark: SparkSession, staging_root: str, out_dir: str | None = None) -> DataFrame:
+    """Copy newly staged channel files into the raw table, each file once."""
+    out = out_dir or work_dir(spark, "session-copy")
+    file_loads.copy_new_files(spark, f"{staging_root}/{CHANNEL_DIR}", staging_root, CHANNEL_LAYOUT,
+                              f"{out}/user_session_channel", f"{out}/_checkpoints/copy")
+    return file_loads.read_loaded(spark, f"{out}/user_session_channel", CHANNEL_FILE_SCHEMA + ", src_file string")
+
+
+def stream_session_summary(spark: SparkSession, channels_path: str, times_path: str,
+                           out_dir: str | None = None) -> DataFrame:
+    """The session summary kept by a stream-stream join of the landed files."""
+    out = out_dir or work_dir(spark, "session-stream")
+    session_join.run_summary_stream(spark, channels_path, times_path, f"{out}/session_summary",
+                                    f"{out}/_checkpoints/summary")
+    return session_join.read_summary(spark, f"{out}/session_summary")
