@@ -9,6 +9,7 @@ over tables of those names; the tests compare both.
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -361,6 +362,14 @@ def snapshot_tracks_by_check(spark: SparkSession, source_dir: str) -> DataFrame:
     return store.read("top_tracks_snapshot")
 
 
+def write_tables(store: TableStore, tables: dict, parallel: int = 4) -> None:
+    """Replace independent tables concurrently: each write is its own Spark
+    job, and small jobs leave executors idle when run one after another."""
+    with ThreadPoolExecutor(max_workers=parallel) as pool:
+        for future in [pool.submit(store.replace, name, df) for name, df in tables.items()]:
+            future.result()
+
+
 def build_music_marts(spark: SparkSession, source_dir: str, run_date: dt.date = TRACK_LOADS[-1]) -> DataFrame:
     """Write every staging model and mart as a table, run the declared checks
     on the written tables, and snapshot track popularity when they pass.
@@ -372,12 +381,9 @@ def build_music_marts(spark: SparkSession, source_dir: str, run_date: dt.date =
     albums, tracks, artists = _albums(spark, source_dir), _tracks(spark, source_dir), _artists(spark, source_dir)
     staged = {"albums": music.stage_albums(albums), "artist": music.stage_artists(artists),
               "tracks": music.stage_tracks(tracks)}
-    for name, df in staged.items():
-        store.replace(name, df)
+    write_tables(store, staged)
     built = music_models(albums, tracks, artists)
-    for name, df in built.items():
-        if name not in staged:
-            store.replace(name, df)
+    write_tables(store, {name: df for name, df in built.items() if name not in staged})
     report = quality.run_checks({name: store.read(name) for name in built}, quality.MUSIC_CHECKS)
     store.replace("check_report", report)
     report = store.read("check_report")

@@ -55,24 +55,23 @@ def update_prices(store: TableStore, downloads: DataFrame, as_of: dt.date, table
                   keep: int = 180, backfill_days: int = 180) -> UpdateReport:
     """Append each symbol's bars after its stored mark, then keep its newest rows.
 
-    New rows are staged as their own table first (the reported counts are
-    the appended rows, and the append does not read the table it writes),
-    then appended oldest first.  Retention writes a new version; the deleted
-    rows stay readable in the version before it.  A rerun with the same
-    download adds and deletes nothing.  The report frames are lazy.
+    The new rows are staged first (a small table; the report counts them).
+    The append and the retention then commit together: the next version
+    holds the stored rows plus the staged ones (written oldest first per
+    symbol) minus the rows retention deletes, published with one rename, so
+    a failed run changes nothing.  The version the run started from is kept.
+    A rerun with the same download adds and deletes nothing.
     """
-    stored = store.read(table)
+    start = store.current_version(table)
+    stored = store.read(table, start)
     marks = incremental.high_water_marks(stored)
-    new = incremental.rows_after_marks(price_sources.normalize_bars(downloads), marks, as_of,
-                                       backfill_days=backfill_days)
-    store.replace("_new_bars", new.select(*STORED_SCHEMA.fieldNames()))
-    staged = store.read("_new_bars")
-    store.append(table, staged.sortWithinPartitions("stock_symbol", "date"))
-    before = store.current_version(table)
-    survivors, _ = incremental.retain_latest(store.read(table, before), keep)
-    store.replace(table, survivors)
-    _, deleted = incremental.retain_latest(store.read(table, before), keep)
-    return UpdateReport(incremental.rows_per_key(staged, name="rows_added"),
+    found = incremental.rows_after_marks(price_sources.normalize_bars(downloads), marks, as_of,
+                                         backfill_days=backfill_days).select(*STORED_SCHEMA.fieldNames())
+    store.replace("_new_bars", found)
+    new = store.read("_new_bars")
+    survivors, deleted = incremental.retain_latest(stored.unionByName(new), keep)
+    store.replace(table, survivors.sortWithinPartitions("stock_symbol", "date"))
+    return UpdateReport(incremental.rows_per_key(new, name="rows_added"),
                         incremental.rows_per_key(deleted, name="rows_deleted"))
 
 
