@@ -83,3 +83,17 @@ def read_article_listing(spark: SparkSession, listing_path: str) -> DataFrame:
 def build_article_search(spark: SparkSession, source_dir: str, listing_path: str) -> DataFrame:
     store = TableStore(spark, work_dir(spark, "article-search"))
     return plans.build_article_search(spark, listing_path, _queries(spark, source_dir), store)
+
+
+def approx_article_search(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Five good matches per query from an index rather than a scan.
+
+    Hashed bag-of-words vectors are sparse, so the bucket inverted index of
+    :func:`millrace.operators.vectors.top_k_by_dot` only touches articles
+    sharing a word with the query; it returns the exact five, and on these
+    vectors it is faster than the clustered (IVF) index of
+    :mod:`millrace.operators.ann`, which is meant for dense model vectors.
+    """
+    prepared = _prepared(spark, source_dir)
+    table = plans.embed(prepared).select("id", "values")
+    return plans.search(table, prepared, _queries(spark, source_dir)).drop("text")

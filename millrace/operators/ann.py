@@ -1,0 +1,91 @@
+"""Approximate nearest-neighbour search with an inverted-file (IVF) index.
+
+The index clusters the vectors with Spark ML's k-means (cosine distance) and
+stores each vector's cluster.  A query is compared with the centroids only;
+it probes its ``nprobe`` nearest clusters and scores every vector in them
+exactly, so the work per query is the size of the probed clusters instead of
+the whole table, at the price of missing neighbours that fell into other
+clusters.  Vectors without any non-zero entry cannot be clustered by angle;
+they score 0 with every query and take part only as fill.
+
+The centroids (``n_clusters`` x dim doubles) travel inside the plan as a
+literal, so ``n_clusters`` bounds what every task holds.
+"""
+
+from __future__ import annotations
+
+import math
+from dataclasses import dataclass
+
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from millrace.operators.vectors import TIE_DECIMALS
+
+MAX_CLUSTERS = 4096
+
+
+@dataclass
+class IvfIndex:
+    """Vectors with their cluster, and the unit-length centroids."""
+    assigned: DataFrame          # (id, position, values, cluster)
+    centroids: list[list[float]]
+
+
+def dot(a: Column, b: Column) -> Column:
+    """Dot product of two arrays of doubles, terms added in index order."""
+    return F.aggregate(F.zip_with(a, b, lambda x, y: x * y), F.lit(0.0), lambda acc, x: acc + x)
+
+
+def build_ivf(vectors: DataFrame, n_clusters: int | None = None, seed: int = 7, max_iter: int = 20) -> IvfIndex:
+    """Cluster ``(id, position, values)`` vectors; ``n_clusters`` defaults to
+    about the square root of the number of non-zero vectors."""
+    nonzero = vectors.where(F.exists("values", lambda x: x != 0))
+    n = nonzero.count()
+    k = n_clusters or max(1, min(MAX_CLUSTERS, int(math.sqrt(max(n, 1)))))
+    k = max(1, min(k, n))
+    features = nonzero.withColumn("features", array_to_vector("values"))
+    model = KMeans(k=k, seed=seed, maxIter=max_iter, distanceMeasure="cosine",
+                   featuresCol="features", predictionCol="cluster").fit(features)
+    assigned_nonzero = model.transform(features).drop("features")
+    zero = vectors.join(nonzero.select("id"), "id", "left_anti").withColumn("cluster", F.lit(-1))
+    assigned = assigned_nonzero.unionByName(zero.select(*assigned_nonzero.columns))
+    centroids = []
+    for c in model.clusterCenters():
+        norm = float(math.sqrt(sum(x * x for x in c))) or 1.0
+        centroids.append([float(x) / norm for x in c])
+    return IvfIndex(assigned.withColumn("cluster", F.col("cluster").cast("int")), centroids)
+
+
+def probes(queries: DataFrame, centroids: list[list[float]], nprobe: int) -> DataFrame:
+    """``(query_id, values, cluster)``: each query's ``nprobe`` nearest clusters."""
+    lit_centroids = F.array(*[F.array(*[F.lit(x) for x in c]) for c in centroids])
+    sims = F.transform(lit_centroids, lambda c, i: F.struct((-dot(c, F.col("values"))).alias("d"), i.alias("c")))
+    nearest = F.slice(F.array_sort(sims), 1, nprobe)
+    return queries.select("query_id", "values", F.explode(nearest).alias("p")).select(
+        "query_id", "values", F.col("p.c").cast("int").alias("cluster"))
+
+
+HEAD_CLUSTER = -2
+
+
+def ivf_search(index: IvfIndex, queries: DataFrame, k: int = 5, nprobe: int = 8) -> DataFrame:
+    """``(query_id, rank, id, score, position)``: up to k distinct vectors per
+    query from its probed clusters, by exact dot product, ties by position.
+
+    Besides its nearest clusters every query also probes a head cluster
+    holding the 2k first positions, so a query gets k rows whenever the table
+    has k vectors (a full scan would fill with the smallest positions too).
+    """
+    probed = probes(queries, index.centroids, min(nprobe, len(index.centroids)))
+    probed = probed.unionByName(queries.select("query_id", "values", F.lit(HEAD_CLUSTER).alias("cluster")))
+    head = index.assigned.where(F.col("position") < 2 * k).withColumn("cluster", F.lit(HEAD_CLUSTER))
+    members = index.assigned.unionByName(head)
+    pairs = members.join(probed.withColumnRenamed("values", "qvalues"), "cluster")
+    scored = (pairs.dropDuplicates(["query_id", "id"])
+              .select("query_id", "id", "position", dot(F.col("values"), F.col("qvalues")).alias("score")))
+    best = Window.partitionBy("query_id").orderBy(F.round("score", TIE_DECIMALS).desc(), F.col("position").asc())
+    return (scored.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
+            .select("query_id", F.col("rank").cast("long"), "id", "score", "position"))
