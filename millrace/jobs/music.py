@@ -392,3 +392,18 @@ def build_music_marts(spark: SparkSession, source_dir: str, run_date: dt.date =
                    else snapshots.empty_history(track_snapshot_source(tracks, run_date)))
         store.replace("top_tracks_snapshot", snapshot_track_popularity(history, tracks, run_date))
     return report
+
+
+def latest_track_stats(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The current row per track: stale reloads (older load date) dropped,
+    exact repeats merged; ties on the load date keep the greatest row."""
+    return music.latest_rows(_tracks(spark, source_dir), "track_id", "ingestion_date")
+
+
+LATEST_TRACK_STATS_SQL = """
+SELECT track_id, track_popularity, explicit, ingestion_date FROM (
+  SELECT *, row_number() OVER (PARTITION BY track_id
+                               ORDER BY ingestion_date DESC NULLS LAST, track_popularity DESC NULLS LAST,
+                                        explicit DESC NULLS LAST) AS rn
+  FROM track_stats WHERE track_id IS NOT NULL) WHERE rn = 1
+"""

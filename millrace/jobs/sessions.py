@@ -249,3 +249,16 @@ def stream_session_summary(spark: SparkSession, channels_path: str, times_path:
     session_join.run_summary_stream(spark, channels_path, times_path, f"{out}/session_summary",
                                     f"{out}/_checkpoints/summary")
     return session_join.read_summary(spark, f"{out}/session_summary")
+
+
+def channel_mix_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Distinct sessions per calendar month and channel, channels trimmed and
+    lower-cased (``' Email '`` and ``email`` are one channel, NULL its own)."""
+    return sessions.channel_mix(_summary(spark, source_dir))
+
+
+CHANNEL_MIX_BY_MONTH_SQL = f"""
+SELECT CAST(date_trunc('month', ts) AS DATE) AS month, lower(trim(channel)) AS channel,
+       count(DISTINCT session_id) AS sessions
+FROM ({SESSION_SUMMARY_SQL}) s WHERE ts IS NOT NULL GROUP BY 1, 2
+"""

@@ -198,3 +198,16 @@ def track_length_trend(albums: DataFrame, max_sec: float = 600) -> DataFrame:
     return (albums.where(F.col("duration_sec") < max_sec)
             .groupBy(release_year().alias("release_year"))
             .agg(F.avg("duration_sec").alias("avg_duration_sec")))
+
+
+def latest_rows(df: DataFrame, key: str, loaded: str) -> DataFrame:
+    """One row per non-NULL key: the newest load, ties to the greatest row.
+
+    A partial ``max`` over ``struct(loaded, other columns...)`` (NULLs lowest),
+    so a key reloaded many times never gathers its rows in one task.
+    """
+    rest = [c for c in df.columns if c not in (key, loaded)]
+    best = (df.where(F.col(key).isNotNull()).groupBy(key)
+            .agg(F.max(F.struct(loaded, *rest)).alias("_r")))
+    return best.select(key, *[F.col(f"_r.{c}").alias(c) for c in rest], F.col(f"_r.{loaded}").alias(loaded)) \
+        .select(*df.columns)

@@ -137,3 +137,11 @@ def replayed_history(channels: DataFrame, times: DataFrame, first_cutoff: dt.dat
               .select("session_id", "run_day", F.col("m.ts").alias("ts"),
                       F.col("m.channel").alias("channel"), F.col("m.user_id").alias("user_id")))
     return snapshots.history_from_run_states(states, "session_id", "run_day", "ts", SUMMARY_COLUMNS)
+
+
+def channel_mix(summary: DataFrame) -> DataFrame:
+    """Distinct sessions per month of ``ts`` and normalized channel."""
+    return (summary.where(F.col("ts").isNotNull())
+            .groupBy(F.trunc(F.col("ts").cast("date"), "month").alias("month"),
+                     F.lower(F.trim("channel")).alias("channel"))
+            .agg(F.count_distinct("session_id").alias("sessions")))
