@@ -63,6 +63,10 @@ def nonzero_entries(vectors: DataFrame, key_cols: list[str], values: str = "valu
             .where(F.col("weight") != 0))
 
 
+def _entry(bucket: Column, weight: Column) -> Column:
+    return F.struct(bucket.cast("int").alias("bucket"), weight.cast("double").alias("weight"))
+
+
 def top_k_by_dot(vectors: DataFrame, queries: DataFrame, k: int = 5, position_col: str = "position",
                  query_key: str = "query_id", id_col: str = "id") -> DataFrame:
     """The ``k`` best vectors per query by dot product, ties by smaller position.
@@ -75,12 +79,15 @@ def top_k_by_dot(vectors: DataFrame, queries: DataFrame, k: int = 5, position_co
     so a query with fewer than k positive matches is filled with the
     smallest positions, as a full scan would do.
     """
-    docs = nonzero_entries(vectors, [id_col, position_col])
-    sentinel = (vectors.where(F.col(position_col) < 2 * k)
-                .select(id_col, position_col, F.lit(-1).alias("bucket"), F.lit(0.0).alias("weight")))
-    docs = docs.unionByName(sentinel)
+    sentinel = F.when(F.col(position_col) < 2 * k, F.array(_entry(F.lit(-1), F.lit(0.0)))).otherwise(
+        F.array().cast("array<struct<bucket:int,weight:double>>"))
+    entries = F.concat(F.transform("values", lambda w, i: _entry(i, w)), sentinel)
+    docs = (vectors.select(id_col, position_col, F.explode(entries).alias("e"))
+            .where((F.col("e.weight") != 0) | (F.col("e.bucket") == -1))
+            .select(id_col, position_col, F.col("e.bucket").alias("bucket"), F.col("e.weight").alias("weight")))
     q = nonzero_entries(queries, [query_key]).withColumnRenamed("weight", "qweight")
     q = q.unionByName(queries.select(query_key, F.lit(-1).alias("bucket"), F.lit(0.0).alias("qweight")))
+    q = q.withColumn("bucket", F.col("bucket").cast("int"))
     q_side = F.broadcast(q) if q.count() <= BROADCAST_QUERY_ENTRIES else q
     pairs = docs.join(q_side, "bucket").select(
         query_key, id_col, position_col, F.struct("bucket", (F.col("weight") * F.col("qweight")).alias("p")).alias("t"))
