@@ -97,3 +97,15 @@ def approx_article_search(spark: SparkSession, source_dir: str) -> DataFrame:
     prepared = _prepared(spark, source_dir)
     table = plans.embed(prepared).select("id", "values")
     return plans.search(table, prepared, _queries(spark, source_dir)).drop("text")
+
+
+def search_articles_with_model(spark: SparkSession, source_dir: str, encoder_factory=None) -> DataFrame:
+    """Encode articles and queries with a supplied batch encoder (by default
+    the hashing encoder) and return each query's five best articles by dot
+    product, scored as dense vectors."""
+    factory = encoder_factory or plans.hashing_encoder_factory(plans.DIM)
+    prepared = _prepared(spark, source_dir)
+    table = plans.encode_with_model(prepared, factory)
+    queries = vectors.encode_batches(_queries(spark, source_dir).select("query_id", "query_text"), "query_text",
+                                     factory, plans.DIM).select("query_id", "values")
+    return plans.search_dense(table, prepared, queries)

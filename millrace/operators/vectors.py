@@ -20,7 +20,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DoubleType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, DoubleType, LongType, StringType, StructField, StructType
 
 from millrace.operators.table_store import TableStore
 
@@ -126,3 +126,87 @@ def encode_batches(texts: DataFrame, text_col: str, encoder_factory: Callable[[]
                 yield part
 
     return texts.mapInPandas(run, out_schema)
+
+
+# Queries scored against the vectors in one pass; more are taken in blocks of this size.
+DENSE_QUERY_BLOCK = 4096
+
+
+def _dense_block_top_k(vectors: DataFrame, block: list[tuple[int, list[float]]], k: int, id_col: str,
+                       position_col: str, query_key: str) -> DataFrame:
+    spark = vectors.sparkSession
+    qids = np.array([q for q, _ in block], dtype=np.int64)
+    qmat = np.array([v for _, v in block], dtype=np.float64)
+    shared = spark.sparkContext.broadcast((qids, qmat))
+    schema = StructType([StructField(query_key, LongType()), StructField(id_col, StringType()),
+                         StructField(position_col, LongType()), StructField("score", DoubleType())])
+    if not block:
+        return spark.createDataFrame([], schema)
+
+    def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        ids_q, mat = shared.value
+        best_ids: list[np.ndarray] = []
+        best_pos: list[np.ndarray] = []
+        best_score: list[np.ndarray] = []
+        for frame in frames:
+            if frame.empty:
+                continue
+            vecs = np.stack(frame["values"].to_numpy()).astype(np.float64)
+            scores = vecs @ mat.T                          # rows x queries
+            pos = frame[position_col].to_numpy()
+            ids = frame[id_col].to_numpy()
+            best_ids.append(ids)
+            best_pos.append(pos)
+            best_score.append(scores)
+            # keep memory bounded: reduce to k candidates per query as batches arrive
+            if sum(len(p) for p in best_pos) > 8 * max(k, 1024):
+                best_ids, best_pos, best_score = _reduce(best_ids, best_pos, best_score, k)
+        if not best_pos:
+            return
+        best_ids, best_pos, best_score = _reduce(best_ids, best_pos, best_score, k)
+        ids, pos, scores = best_ids[0], best_pos[0], best_score[0]
+        rows = []
+        for j, q in enumerate(ids_q):
+            order = np.lexsort((pos, -np.round(scores[:, j], TIE_DECIMALS)))[:k]
+            rows.append(pd.DataFrame({query_key: q, id_col: ids[order], position_col: pos[order],
+                                      "score": scores[order, j]}))
+        yield pd.concat(rows, ignore_index=True)
+
+    return vectors.select(id_col, position_col, "values").mapInPandas(run, schema)
+
+
+def _reduce(ids_parts, pos_parts, score_parts, k):
+    ids = np.concatenate(ids_parts)
+    pos = np.concatenate(pos_parts)
+    scores = np.concatenate(score_parts)
+    keep = set()
+    for j in range(scores.shape[1]):
+        keep.update(np.lexsort((pos, -np.round(scores[:, j], TIE_DECIMALS)))[:k].tolist())
+    idx = np.array(sorted(keep), dtype=np.int64)
+    return [ids[idx]], [pos[idx]], [scores[idx]]
+
+
+def top_k_dense(vectors: DataFrame, queries: DataFrame, k: int = 5, position_col: str = "position",
+                query_key: str = "query_id", id_col: str = "id") -> DataFrame:
+    """The ``k`` best vectors per query by dot product for dense vectors.
+
+    Each task scores its vectors against a broadcast block of query vectors
+    with one matrix product per Arrow batch and keeps only its own k best
+    per query, so at most (tasks x k) rows per query reach the final
+    ranking and no (vector, query) pair becomes a row.  The query block is
+    bounded by ``DENSE_QUERY_BLOCK``; more queries are scored block by block.
+    """
+    results = None
+    block: list[tuple[int, list[float]]] = []
+    for row in queries.select(query_key, "values").toLocalIterator():
+        block.append((row[query_key], list(row["values"])))
+        if len(block) == DENSE_QUERY_BLOCK:
+            part = _dense_block_top_k(vectors, block, k, id_col, position_col, query_key)
+            results = part if results is None else results.unionByName(part)
+            block = []
+    if block or results is None:
+        part = _dense_block_top_k(vectors, block or [], k, id_col, position_col, query_key)
+        results = part if results is None else results.unionByName(part)
+    best = Window.partitionBy(query_key).orderBy(F.round("score", TIE_DECIMALS).desc(), F.col(position_col).asc())
+    return (results.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
+            .select(query_key, F.col("rank").cast("long"), id_col, "score", position_col))

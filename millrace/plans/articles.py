@@ -122,3 +122,11 @@ def encode_with_model(prepared: DataFrame, encoder_factory, dim: int = DIM, batc
     """``(id, values)`` from a supplied batch encoder, ``batch_size`` texts a call."""
     return vectors.encode_batches(prepared.select("id", "text"), "text", encoder_factory, dim,
                                   batch_size).select("id", "values")
+
+
+def search_dense(vector_table: DataFrame, prepared: DataFrame, query_vectors: DataFrame,
+                 k: int = TOP_K) -> DataFrame:
+    """``(query_id, rank, id, score)`` for dense vectors (for example from a
+    model encoder), scored per partition against broadcast query blocks."""
+    placed = vector_table.join(prepared.select("id", "position"), "id")
+    return vectors.top_k_dense(placed, query_vectors, k).select("query_id", "rank", "id", "score")

@@ -89,3 +89,12 @@ def test_ivf_index_finds_most_neighbours(spark, sf_small):
     # probing every cluster is a full scan: the same five
     assert got == exact
     assert all(len(v) == 5 for v in got.values())
+
+
+def test_dense_search_equals_sparse_search(spark, sf_small):
+    dense = {(r.query_id, r["rank"]): (r.id, r.score)
+             for r in jobs.search_articles_with_model(spark, sf_small).collect()}
+    sparse = {(r.query_id, r["rank"]): (r.id, r.score) for r in jobs.search_articles(spark, sf_small).collect()}
+    assert dense.keys() == sparse.keys()
+    for key, (i, s) in sparse.items():
+        assert dense[key][0] == i and abs(dense[key][1] - s) < 1e-9, key

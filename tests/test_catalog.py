@@ -1,4 +1,4 @@
-"""Catalogue parsing against reference SQL, title case against Python's
+"""Catalogue parsing against the same results in SQL, title case against Python's
 str.title, and flattening rules on built responses."""
 
 from __future__ import annotations

@@ -1,4 +1,4 @@
-"""Music models against their reference SQL, on the sf0.01 tables and on the
+"""Music models against the same results in SQL, on the sf0.01 tables and on the
 small tables with nulls, repeated rows and repeated keys."""
 
 from __future__ import annotations

@@ -1,4 +1,4 @@
-"""Price loads and forecasts against reference SQL, plus rules on built rows."""
+"""Price loads and forecasts against the same results in SQL, plus rules on built rows."""
 
 from __future__ import annotations
 

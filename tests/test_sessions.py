@@ -1,4 +1,4 @@
-"""Session models against reference SQL, and the history rules on built rows."""
+"""Session models against the same results in SQL, and the history rules on built rows."""
 
 from __future__ import annotations
 
