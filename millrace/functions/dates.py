@@ -7,9 +7,8 @@ import datetime as dt
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Calendar years a parsed release date may carry; outside them the text is junk
-# (``0000`` in particular).
-MIN_YEAR, MAX_YEAR = 1677, 2262
+# Calendar years a parsed release date may carry; year 0 (``0000``) is junk.
+MIN_YEAR, MAX_YEAR = 1, 9999
 
 
 def _col(c: Column | str) -> Column:
@@ -20,7 +19,7 @@ def parse_partial_date(c: Column | str) -> Column:
     """Parse ``YYYY-MM-DD``, ``YYYY-MM`` or ``YYYY`` to a ``timestamp_ntz``.
 
     Year-only and month-only texts take the first day; any other text, an
-    impossible day, or a year outside 1677-2262 gives NULL.
+    impossible day, or year 0 gives NULL.
     """
     s = _col(c)
     full = F.when(s.rlike(r"^\d{4}-\d{2}-\d{2}$"), F.try_to_timestamp(s, F.lit("yyyy-MM-dd")))

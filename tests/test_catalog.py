@@ -42,10 +42,10 @@ def test_title_case_matches_python_on_all_names(spark, sf_small):
 
 def test_partial_dates(spark):
     df = spark.createDataFrame([("2020",), ("2020-05",), ("2020-05-17",), ("0000",), ("",), ("junk",),
-                                ("2020-13",), (None,)], "s string")
+                                ("2020-13",), (None,), ("1500-02-30",), ("1500",)], "s string")
     got = [r[0] for r in df.select(parse_partial_date("s").cast("string")).collect()]
     assert got == ["2020-01-01 00:00:00", "2020-05-01 00:00:00", "2020-05-17 00:00:00", None, None, None, None,
-                   None]
+                   None, None, "1500-01-01 00:00:00"]
 
 
 def _responses(spark, docs):
