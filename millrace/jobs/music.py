@@ -301,12 +301,19 @@ def music_check_report(spark: SparkSession, source_dir: str) -> DataFrame:
     return quality.run_checks(models, quality.MUSIC_CHECKS)
 
 
-def music_models(album_tracks: DataFrame, track_stats: DataFrame, artist_profiles: DataFrame) -> dict:
-    """Every named music model as a lazy DataFrame, keyed by model name."""
-    albums = music.stage_albums(album_tracks)
-    artists = music.stage_artists(artist_profiles)
-    tracks = music.stage_tracks(track_stats)
-    pairs = music.dated_track_pairs(track_stats, album_tracks)
+def music_models(album_tracks: DataFrame, track_stats: DataFrame, artist_profiles: DataFrame,
+                 staged: dict | None = None) -> dict:
+    """Every named music model as a lazy DataFrame, keyed by model name.
+
+    ``staged`` may hold already written ``albums``, ``artist`` and ``tracks``
+    tables; the marts then read those instead of re-filtering the raw ones
+    (the follower ranking still needs the raw artists for their load date).
+    """
+    staged = staged or {}
+    albums = staged.get("albums", music.stage_albums(album_tracks))
+    artists = staged.get("artist", music.stage_artists(artist_profiles))
+    tracks = staged.get("tracks", music.stage_tracks(track_stats))
+    pairs = tracks.join(albums, "track_id")
     rows = music.track_album_artist_rows(tracks, albums, artists)
     return {
         "albums": albums,
@@ -332,7 +339,6 @@ def music_models(album_tracks: DataFrame, track_stats: DataFrame, artist_profile
         "track_length_trend": music.track_length_trend(albums),
     }
 
-
 # ---- history and the full build ------------------------------------------------
 
 # The two track loads the popularity history is kept over.
@@ -375,14 +381,15 @@ def build_music_marts(spark: SparkSession, source_dir: str, run_date: dt.date =
     on the written tables, and snapshot track popularity when they pass.
 
     Returns the check report.  The staging tables are written first and the
-    marts read them, so each raw table is scanned once.
+    marts read the written tables, so the raw album and track tables are
+    scanned once.
     """
     store = TableStore(spark, work_dir(spark, "music-marts"))
     albums, tracks, artists = _albums(spark, source_dir), _tracks(spark, source_dir), _artists(spark, source_dir)
     staged = {"albums": music.stage_albums(albums), "artist": music.stage_artists(artists),
               "tracks": music.stage_tracks(tracks)}
     write_tables(store, staged)
-    built = music_models(albums, tracks, artists)
+    built = music_models(albums, tracks, artists, {name: store.read(name) for name in staged})
     write_tables(store, {name: df for name, df in built.items() if name not in staged})
     report = quality.run_checks({name: store.read(name) for name in built}, quality.MUSIC_CHECKS)
     store.replace("check_report", report)

@@ -15,12 +15,15 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from millrace.session import checkpoint_root
+
 
 def assign_positions(df: DataFrame, order: Sequence[Column | str], position_col: str = "position",
                      partitions: int | None = None) -> DataFrame:
     """Add ``position`` = 0, 1, 2, ... following ``order`` (give a unique
     last key so the order is total)."""
     spark = df.sparkSession
+    checkpoint_root(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ordered = (df.repartitionByRange(n, *order).sortWithinPartitions(*order)
                .withColumn("_pid", F.spark_partition_id())

@@ -20,6 +20,14 @@ from millrace.functions.hashing import scd_id
 HISTORY_COLUMNS = ["scd_id", "updated_at", "valid_from", "valid_to"]
 
 
+def ntz_literal(value) -> Column:
+    """A wall-clock ``timestamp_ntz`` literal that does not depend on the
+    session time zone (built from its text)."""
+    if isinstance(value, Column):
+        return value.cast("timestamp_ntz")
+    return F.lit(str(value)).cast("timestamp_ntz")
+
+
 def empty_history(source: DataFrame) -> DataFrame:
     """An empty history with the columns of ``source``."""
     return source.limit(0).select(
@@ -81,8 +89,7 @@ def snapshot_by_timestamp(history: DataFrame, source: DataFrame, key: str, updat
     """
     ts = F.col(f"_s_{updated_at}")
     changed = ts > F.col("_o_updated_at")
-    return _merge(history, source, key, changed, ts, ts, F.lit(run_ts).cast("timestamp_ntz"),
-                  invalidate_hard_deletes)
+    return _merge(history, source, key, changed, ts, ts, ntz_literal(run_ts), invalidate_hard_deletes)
 
 
 def snapshot_by_check(history: DataFrame, source: DataFrame, key: str, check_cols: Sequence[str],
@@ -92,7 +99,7 @@ def snapshot_by_check(history: DataFrame, source: DataFrame, key: str, check_col
     A change in any check column closes the open version at ``run_ts`` and
     opens a new one at ``run_ts``; changes in other columns do nothing.
     """
-    run = F.lit(run_ts).cast("timestamp_ntz")
+    run = ntz_literal(run_ts)
     same = F.lit(True)
     for c in check_cols:
         same = same & F.col(f"_s_{c}").eqNullSafe(F.col(f"_o_{c}"))
