@@ -23,12 +23,15 @@ def title_case(c: Column | str) -> Column:
     cut into letter and non-letter runs and each letter run is capitalised.
     """
     runs = F.regexp_extract_all(_col(c), F.lit(_RUNS), 1)
-    fixed = F.transform(
-        runs,
-        lambda r: F.when(r.rlike(f"^[{_CASED}]"),
-                         F.concat(F.upper(F.substring(r, 1, 1)), F.lower(F.substring(r, 2, 1 << 30))))
-        .otherwise(r),
-    )
+
+    def capitalise(run):
+        # Lower-case the whole run (so a final sigma sees its context), then
+        # put the upper-cased first character in front of the rest.
+        first = F.substring(run, 1, 1)
+        rest = F.lower(run).substr(F.length(F.lower(first)) + 1, F.lit(1 << 30))
+        return F.concat(F.upper(first), rest)
+
+    fixed = F.transform(runs, lambda r: F.when(r.rlike(f"^[{_CASED}]"), capitalise(r)).otherwise(r))
     return F.when(_col(c).isNull(), F.lit(None).cast("string")).otherwise(F.array_join(fixed, ""))
 
 
