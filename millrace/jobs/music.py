@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.operators import quality, snapshots
+from millrace.operators.history_store import HistoryStore
 from millrace.operators.table_store import TableStore
 from millrace.plans import music
 from millrace.session import work_dir
@@ -358,14 +359,14 @@ def snapshot_track_popularity(history: DataFrame, track_stats: DataFrame, load_d
 
 
 def snapshot_tracks_by_check(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Track popularity history over the two loads, each run written as a table version."""
+    """Track popularity history over the two loads; each run rewrites only
+    the open versions and appends the versions it closed."""
     tracks = _tracks(spark, source_dir)
-    store = TableStore(spark, work_dir(spark, "track-history"))
-    store.replace("top_tracks_snapshot", snapshots.empty_history(track_snapshot_source(tracks, TRACK_LOADS[0])))
+    history = HistoryStore(TableStore(spark, work_dir(spark, "track-history")), "top_tracks_snapshot")
+    empty = snapshots.empty_history(track_snapshot_source(tracks, TRACK_LOADS[0]))
     for load in TRACK_LOADS:
-        store.replace("top_tracks_snapshot", snapshot_track_popularity(store.read("top_tracks_snapshot"), tracks,
-                                                                       load))
-    return store.read("top_tracks_snapshot")
+        history.apply(lambda current, d=load: snapshot_track_popularity(current, tracks, d), empty)
+    return history.read(empty)
 
 
 def write_tables(store: TableStore, tables: dict, parallel: int = 4) -> None:
@@ -395,9 +396,9 @@ def build_music_marts(spark: SparkSession, source_dir: str, run_date: dt.date =
     store.replace("check_report", report)
     report = store.read("check_report")
     if report.where(F.col("status") != "pass").limit(1).count() == 0:
-        history = (store.read("top_tracks_snapshot") if store.exists("top_tracks_snapshot")
-                   else snapshots.empty_history(track_snapshot_source(tracks, run_date)))
-        store.replace("top_tracks_snapshot", snapshot_track_popularity(history, tracks, run_date))
+        history = HistoryStore(store, "top_tracks_snapshot")
+        empty = snapshots.empty_history(track_snapshot_source(tracks, run_date))
+        history.apply(lambda current: snapshot_track_popularity(current, tracks, run_date), empty)
     return report
 
 

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.operators import quality, snapshots
+from millrace.operators.history_store import HistoryStore
 from millrace.operators.table_store import TableStore
 from millrace.plans import sessions
 from millrace.session import work_dir
@@ -137,16 +138,16 @@ WHERE user_id IS NULL OR session_id IS NULL OR length(session_id) > 32 OR coales
 
 
 def snapshot_sessions_by_timestamp(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Two snapshot runs of the session summary, each written as a table version."""
+    """Two snapshot runs of the session summary; each run rewrites only the
+    open versions and appends the versions it closed."""
     channels, times = _channels(spark, source_dir), _times(spark, source_dir)
-    store = TableStore(spark, work_dir(spark, "session-history"))
-    first = snapshots.empty_history(sessions.snapshot_source(channels, times, FIRST_RUN_CUTOFF))
-    store.replace("session_history", sessions.snapshot_run(
-        first, channels, times, FIRST_RUN_CUTOFF, dt.datetime.combine(FIRST_RUN_CUTOFF, dt.time())
-        + dt.timedelta(days=1)))
-    store.replace("session_history", sessions.snapshot_run(
-        store.read("session_history"), channels, times, SECOND_RUN_CUTOFF, SECOND_RUN_TS))
-    return store.read("session_history")
+    history = HistoryStore(TableStore(spark, work_dir(spark, "session-history")), "session_history")
+    empty = snapshots.empty_history(sessions.snapshot_source(channels, times, FIRST_RUN_CUTOFF))
+    first_ts = dt.datetime.combine(FIRST_RUN_CUTOFF, dt.time()) + dt.timedelta(days=1)
+    for cutoff, run_ts in ((FIRST_RUN_CUTOFF, first_ts), (SECOND_RUN_CUTOFF, SECOND_RUN_TS)):
+        history.apply(lambda current, c=cutoff, r=run_ts: sessions.snapshot_run(current, channels, times, c, r),
+                      empty)
+    return history.read(empty)
 
 
 def replay_session_history(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -191,9 +192,9 @@ def build_session_history(spark: SparkSession, source_dir: str,
     store.replace("session_checks", report)
     report = store.read("session_checks")
     if report.where(F.col("status") != "pass").limit(1).count() == 0:
-        history = (store.read("session_history") if store.exists("session_history")
-                   else snapshots.empty_history(sessions.snapshot_source(channels, times)))
-        store.replace("session_history", sessions.snapshot_run(history, channels, times, None, run_ts))
+        history = HistoryStore(store, "session_history")
+        empty = snapshots.empty_history(sessions.snapshot_source(channels, times))
+        history.apply(lambda current: sessions.snapshot_run(current, channels, times, None, run_ts), empty)
     return report
 
 

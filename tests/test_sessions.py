@@ -124,3 +124,20 @@ def test_history_jobs_keep_one_open_version(spark, sf_small):
         h = job(spark, sf_small)
         assert h.where(F.col("valid_to").isNull()).groupBy("session_id").count().where("count > 1").count() == 0
         assert h.where(F.col("valid_to") < F.col("valid_from")).count() == 0
+
+
+def test_split_history_equals_full_merges(spark, sf_small, tmp_path):
+    from millrace.operators.history_store import HistoryStore
+    from millrace.operators.table_store import TableStore
+    from millrace.sources.tables import read_source
+    ch, tm = read_source(spark, sf_small, "session_channels"), read_source(spark, sf_small, "session_times")
+    runs = [(dt.date(2024, 3, 20), T(2024, 3, 21)), (dt.date(2024, 4, 15), T(2024, 4, 16)),
+            (dt.date(2024, 6, 12), T(2024, 6, 13))]
+    empty = snapshots.empty_history(sessions.snapshot_source(ch, tm, runs[0][0]))
+    full = empty
+    for cutoff, run_ts in runs:
+        full = spark.createDataFrame(sessions.snapshot_run(full, ch, tm, cutoff, run_ts).collect(), empty.schema)
+    split = HistoryStore(TableStore(spark, str(tmp_path)), "h")
+    for cutoff, run_ts in runs:
+        split.apply(lambda cur, c=cutoff, r=run_ts: sessions.snapshot_run(cur, ch, tm, c, r), empty)
+    assert sorted(map(tuple, split.read(empty).collect()), key=str) == sorted(map(tuple, full.collect()), key=str)
