@@ -22,9 +22,10 @@ def parse_partial_date(c: Column | str) -> Column:
     impossible day, or year 0 gives NULL.
     """
     s = _col(c)
-    full = F.when(s.rlike(r"^\d{4}-\d{2}-\d{2}$"), F.try_to_timestamp(s, F.lit("yyyy-MM-dd")))
-    month = F.when(s.rlike(r"^\d{4}-\d{2}$"), F.try_to_timestamp(s, F.lit("yyyy-MM")))
-    year = F.when(s.rlike(r"^\d{4}$"), F.try_to_timestamp(s, F.lit("yyyy")))
+    full = F.when(s.rlike(r"^\d{4}-\d{2}-\d{2}$"), F.try_to_date(s, "yyyy-MM-dd"))
+    month = F.when(s.rlike(r"^\d{4}-\d{2}$"), F.try_to_date(s, "yyyy-MM"))
+    year = F.when(s.rlike(r"^\d{4}$"), F.try_to_date(s, "yyyy"))
+    # date to timestamp_ntz is midnight of that day, whatever the session time zone
     ts = F.coalesce(full, month, year).cast("timestamp_ntz")
     return F.when(F.year(ts).between(MIN_YEAR, MAX_YEAR), ts)
 

@@ -5,8 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Timestamp text inside version ids.
-SCD_TS_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 # Tokens are maximal runs of Unicode letters or digits.
 TOKEN_PATTERN = r"[\p{L}\p{N}]+"
 
@@ -15,11 +13,20 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def ntz_text(ts: Column | str) -> Column:
+    """A ``timestamp_ntz`` as ``yyyy-MM-dd HH:mm:ss.SSSSSS`` without passing
+    through the session time zone (``date_format`` would, and shifts
+    wall-clock times that fall in a daylight-saving gap)."""
+    s = _col(ts).cast("timestamp_ntz").cast("string")
+    fraction = F.regexp_extract(s, r"\.(\d+)$", 1)
+    return F.concat(F.substring(s, 1, 19), F.lit("."), F.rpad(fraction, 6, "0"))
+
+
 def scd_id(key: Column | str, ts: Column | str) -> Column:
     """Lower-case hex MD5 of ``key|ts`` with ts as ``yyyy-MM-dd HH:mm:ss.SSSSSS``;
     a NULL part is ''.  Equal (key, ts) always give the same id."""
     k = F.coalesce(_col(key).cast("string"), F.lit(""))
-    t = F.coalesce(F.date_format(_col(ts), SCD_TS_FORMAT), F.lit(""))
+    t = F.coalesce(ntz_text(ts), F.lit(""))
     return F.md5(F.concat(k, F.lit("|"), t))
 
 
