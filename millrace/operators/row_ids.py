@@ -22,10 +22,11 @@ def assign_positions(df: DataFrame, order: Sequence[Column | str], position_col:
                      partitions: int | None = None) -> DataFrame:
     """Add ``position`` = 0, 1, 2, ... following ``order`` (give a unique
     last key so the order is total)."""
-    spark = df.sparkSession
-    checkpoint_root(spark)
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ordered = (df.repartitionByRange(n, *order).sortWithinPartitions(*order)
+    checkpoint_root(df.sparkSession)
+    # Without a fixed count AQE may merge small neighbouring range partitions,
+    # which keeps them in order.
+    ranged = df.repartitionByRange(partitions, *order) if partitions else df.repartitionByRange(*order)
+    ordered = (ranged.sortWithinPartitions(*order)
                .withColumn("_pid", F.spark_partition_id())
                .withColumn("_mid", F.monotonically_increasing_id()))
     ordered = ordered.checkpoint(eager=True)
