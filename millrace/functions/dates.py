@@ -33,8 +33,3 @@ def parse_partial_date(c: Column | str) -> Column:
 def day_strings(as_of: dt.date, days: int) -> list[str]:
     """ISO texts of the ``days`` calendar days ending at ``as_of``, oldest first."""
     return [(as_of - dt.timedelta(days=i)).isoformat() for i in range(days - 1, -1, -1)]
-
-
-def at_midnight(c: Column | str) -> Column:
-    """A date as the ``timestamp_ntz`` of its midnight."""
-    return _col(c).cast("timestamp_ntz")

@@ -77,9 +77,3 @@ def _bucket_counts_udf(dim: int):
         bucket_counts.__annotations__ = {"buckets": pd.Series, "return": pd.Series}
         _UDFS[dim] = pandas_udf(bucket_counts, "array<double>")
     return _UDFS[dim]
-
-
-def normalize(vec: Column) -> Column:
-    """Scale an array of doubles to unit length; a zero vector stays zero."""
-    norm = F.sqrt(F.aggregate(vec, F.lit(0.0), lambda acc, x: acc + x * x))
-    return F.transform(vec, lambda x: F.when(norm > 0, x / norm).otherwise(F.lit(0.0)))

@@ -51,3 +51,17 @@ def test_longest_tracks_ties_by_track_id(spark):
     albums = _albums(spark, [(f"t{i:02d}", 300.0) for i in range(12, 0, -1)])
     got = [r.track_name for r in music.longest_tracks(albums).collect()]
     assert got == [f"t{i:02d}" for i in range(1, 11)]
+
+
+def test_json_field_and_nan_helpers(spark):
+    from pyspark.sql import functions as F
+
+    from millrace.functions.numbers import nan_to, nan_to_null
+    from millrace.functions.records import json_field, widen_array
+    df = spark.createDataFrame([('{"a": {"b": 3}}', float("nan"), ["x", "y"]), ("{}", 2.5, None)],
+                               "doc string, v double, g array<string>")
+    parsed = df.select(F.from_json("doc", "a struct<b: bigint>").alias("j"), "v", "g")
+    rows = parsed.select(json_field("j", "a.b", 0).alias("b"), nan_to("v", 0.0).alias("z"),
+                         nan_to_null("v").alias("n"), *widen_array("g", "genre_", 3)).collect()
+    assert [(r.b, r.z, r.n) for r in rows] == [(3, 0.0, None), (0, 2.5, 2.5)]
+    assert [(r.genre_0, r.genre_1, r.genre_2) for r in rows] == [("x", "y", None), (None, None, None)]
