@@ -103,3 +103,24 @@ class TableStore:
             self.replace(name, df)
         else:
             df.write.mode("append").parquet(self.version_path(name, v))
+
+
+def materialize(df: DataFrame, name: str, kind: str = "table", store: TableStore | None = None) -> DataFrame:
+    """Materialize a model the way its configuration says.
+
+    ``table`` writes a new version of table ``name`` in ``store`` and returns
+    it read back; ``view`` registers a temporary view (the plan stays lazy
+    and is inlined where it is used); ``ephemeral`` stores nothing and hands
+    the lazy DataFrame on, so callers inline it like a CTE.
+    """
+    if kind == "table":
+        if store is None:
+            raise ValueError("a table needs a store")
+        store.replace(name, df)
+        return store.read(name)
+    if kind == "view":
+        df.createOrReplaceTempView(name)
+        return df.sparkSession.table(name)
+    if kind == "ephemeral":
+        return df
+    raise ValueError(f"unknown materialization {kind!r}")

@@ -65,3 +65,12 @@ def test_json_field_and_nan_helpers(spark):
                          nan_to_null("v").alias("n"), *widen_array("g", "genre_", 3)).collect()
     assert [(r.b, r.z, r.n) for r in rows] == [(3, 0.0, None), (0, 2.5, 2.5)]
     assert [(r.genre_0, r.genre_1, r.genre_2) for r in rows] == [("x", "y", None), (None, None, None)]
+
+
+def test_materialize_kinds(spark, tmp_path):
+    from millrace.operators.table_store import TableStore, materialize
+    df = spark.range(3).withColumnRenamed("id", "n")
+    store = TableStore(spark, str(tmp_path))
+    assert materialize(df, "t", "table", store).count() == 3 and store.versions("t") == [1]
+    assert materialize(df, "v_models", "view").count() == 3 and spark.table("v_models").count() == 3
+    assert materialize(df, "e", "ephemeral") is df
