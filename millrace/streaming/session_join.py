@@ -11,24 +11,53 @@ make the output exactly-once across reruns and restarts.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 CHANNEL_SCHEMA = "user_id bigint, session_id string, channel string, src_file string"
 TIME_SCHEMA = "session_id string, ts timestamp_ntz, src_file string"
 SUMMARY_SCHEMA = "user_id bigint, session_id string, channel string, ts timestamp_ntz"
 
 
-def summary_stream(spark: SparkSession, channels_path: str, times_path: str, max_files: int = 100) -> DataFrame:
+def _landed(src_file: str = "src_file"):
+    """The landing day named in a file path, as an event time for watermarks."""
+    day = F.to_date(F.regexp_extract(F.col(src_file), r"(\d{8})", 1), "yyyyMMdd")
+    return F.to_timestamp(F.date_format(day, "yyyy-MM-dd"))
+
+
+def summary_stream(spark: SparkSession, channels_path: str, times_path: str, max_files: int = 100,
+                   max_lateness_days: int | None = None) -> DataFrame:
+    """The joined summary as a stream.
+
+    With ``max_lateness_days`` the two sides only pair rows that landed at
+    most that many days apart, and watermarks on the landing day let the
+    state store drop rows that can no longer find a partner; use it only
+    when the landing delay is known to be bounded, since a pair landing
+    further apart is then lost.  Without it every row is kept.
+    """
     channels = (spark.readStream.schema(CHANNEL_SCHEMA).option("maxFilesPerTrigger", max_files)
-                .parquet(channels_path).select("user_id", "session_id", "channel"))
+                .parquet(channels_path))
     times = (spark.readStream.schema(TIME_SCHEMA).option("maxFilesPerTrigger", max_files)
-             .parquet(times_path).select("session_id", "ts"))
-    return channels.join(times, "session_id").select("user_id", "session_id", "channel", "ts")
+             .parquet(times_path))
+    if max_lateness_days is None:
+        return (channels.select("user_id", "session_id", "channel")
+                .join(times.select("session_id", "ts"), "session_id")
+                .select("user_id", "session_id", "channel", "ts"))
+    delay = f"{max_lateness_days} days"
+    c = (channels.select("user_id", F.col("session_id").alias("c_session"), "channel", _landed().alias("c_day"))
+         .withWatermark("c_day", delay))
+    t = (times.select(F.col("session_id").alias("t_session"), "ts", _landed().alias("t_day"))
+         .withWatermark("t_day", delay))
+    window = F.expr(f"c_day BETWEEN t_day - INTERVAL {max_lateness_days} DAYS "
+                    f"AND t_day + INTERVAL {max_lateness_days} DAYS")
+    joined = c.join(t, (F.col("c_session") == F.col("t_session")) & window)
+    return joined.select("user_id", F.col("c_session").alias("session_id"), "channel", "ts")
 
 
 def run_summary_stream(spark: SparkSession, channels_path: str, times_path: str, sink_dir: str,
-                       checkpoint_dir: str) -> None:
+                       checkpoint_dir: str, max_lateness_days: int | None = None) -> None:
     """Join everything landed so far into ``sink_dir`` and stop."""
-    query = (summary_stream(spark, channels_path, times_path).writeStream.format("parquet")
+    stream = summary_stream(spark, channels_path, times_path, max_lateness_days=max_lateness_days)
+    query = (stream.writeStream.format("parquet")
              .option("path", sink_dir).option("checkpointLocation", checkpoint_dir)
              .outputMode("append").trigger(availableNow=True).start())
     query.awaitTermination()
