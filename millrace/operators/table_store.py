@@ -80,16 +80,18 @@ class TableStore:
         """Write ``df`` as the next version and publish it in one rename.
 
         ``check`` runs on the written candidate (not on the lazy input, so the
-        checked rows are the published rows); if it raises, the candidate is
-        removed and the live version stays as it was.
+        checked rows are the published rows).  If the write or the check
+        fails, the candidate this call made is removed and the live version
+        stays as it was.
         """
         candidate = f"{self.table_dir(name)}/_candidate-{uuid.uuid4().hex[:12]}"
-        df.write.mode("errorifexists").parquet(candidate)
         try:
+            df.write.mode("errorifexists").parquet(candidate)
             if check is not None:
                 check(self.spark.read.parquet(candidate))
         except BaseException:
-            self._fs.delete(self._Path(candidate), True)
+            if self._fs.exists(self._Path(candidate)):
+                self._fs.delete(self._Path(candidate), True)
             raise
         version = (self.current_version(name) or 0) + 1
         if not self._fs.rename(self._Path(candidate), self._Path(self.version_path(name, version))):

@@ -74,3 +74,20 @@ def test_materialize_kinds(spark, tmp_path):
     assert materialize(df, "t", "table", store).count() == 3 and store.versions("t") == [1]
     assert materialize(df, "v_models", "view").count() == 3 and spark.table("v_models").count() == 3
     assert materialize(df, "e", "ephemeral") is df
+
+
+def test_failed_write_leaves_live_version(spark, tmp_path):
+    import os
+
+    import pytest
+    from pyspark.sql import functions as F
+
+    from millrace.operators.table_store import TableStore
+    store = TableStore(spark, str(tmp_path))
+    store.replace("t", spark.range(2))
+    failing = spark.range(5).select(F.when(F.col("id") < 4, F.col("id")).otherwise(F.raise_error(F.lit("bad row")))
+                                    .alias("id"))
+    with pytest.raises(Exception):
+        store.replace("t", failing)
+    assert store.versions("t") == [1] and store.read("t").count() == 2
+    assert [n for n in os.listdir(tmp_path / "t") if n.startswith("_candidate")] == []
