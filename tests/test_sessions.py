@@ -141,3 +141,13 @@ def test_split_history_equals_full_merges(spark, sf_small, tmp_path):
     for cutoff, run_ts in runs:
         split.apply(lambda cur, c=cutoff, r=run_ts: sessions.snapshot_run(cur, ch, tm, c, r), empty)
     assert sorted(map(tuple, split.read(empty).collect()), key=str) == sorted(map(tuple, full.collect()), key=str)
+
+
+def test_check_snapshot_rerun_changes_nothing(spark):
+    src = spark.createDataFrame([("t1", 10, True), ("t2", None, False)],
+                                "track_id string, track_popularity long, explicit boolean")
+    h1 = snapshots.snapshot_by_check(snapshots.empty_history(src), src, "track_id", ["track_popularity"],
+                                     T(2024, 1, 1))
+    h1 = spark.createDataFrame(h1.collect(), h1.schema)
+    again = snapshots.snapshot_by_check(h1, src, "track_id", ["track_popularity"], T(2024, 2, 1)).collect()
+    assert sorted(map(tuple, again), key=str) == sorted(map(tuple, h1.collect()), key=str)
