@@ -151,3 +151,10 @@ def test_check_snapshot_rerun_changes_nothing(spark):
     h1 = spark.createDataFrame(h1.collect(), h1.schema)
     again = snapshots.snapshot_by_check(h1, src, "track_id", ["track_popularity"], T(2024, 2, 1)).collect()
     assert sorted(map(tuple, again), key=str) == sorted(map(tuple, h1.collect()), key=str)
+
+
+def test_most_frequent_key_ties_to_smallest(spark):
+    from millrace.operators.quality import most_frequent_key
+    df = spark.createDataFrame([("b",), ("b",), ("a",), ("a",), ("c",)], "session_id string")
+    r = most_frequent_key(df, "session_id").first()
+    assert (r.session_id, r.n_records, r.passed) == ("a", 2, False)
