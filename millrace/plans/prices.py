@@ -55,23 +55,27 @@ def update_prices(store: TableStore, downloads: DataFrame, as_of: dt.date, table
                   keep: int = 180, backfill_days: int = 180) -> UpdateReport:
     """Append each symbol's bars after its stored mark, then keep its newest rows.
 
-    The new rows are staged first (a small table; the report counts them).
-    The append and the retention then commit together: the next version
-    holds the stored rows plus the staged ones (written oldest first per
-    symbol) minus the rows retention deletes, published with one rename, so
-    a failed run changes nothing.  The version the run started from is kept.
-    A rerun with the same download adds and deletes nothing.
+    The new rows are few and depend only on committed inputs (the download
+    and the stored version), so they are cached rather than written; a lost
+    executor recomputes its part from those files.  The append and the
+    retention commit together: the next version holds the stored rows plus
+    the new ones (written oldest first per symbol) minus the rows retention
+    deletes, published with one rename, so a failed run changes nothing.
+    The version the run started from is kept.  A rerun with the same
+    download adds and deletes nothing.
     """
     start = store.current_version(table)
     stored = store.read(table, start)
     marks = incremental.high_water_marks(stored)
     found = incremental.rows_after_marks(price_sources.normalize_bars(downloads), marks, as_of,
                                          backfill_days=backfill_days).select(*STORED_SCHEMA.fieldNames())
-    store.replace("_new_bars", found)
-    new = store.read("_new_bars")
-    survivors, deleted = incremental.retain_latest(stored.unionByName(new), keep)
-    store.replace(table, survivors.sortWithinPartitions("stock_symbol", "date"))
-    return UpdateReport(incremental.rows_per_key(new, name="rows_added"),
+    new = found.persist()
+    try:
+        survivors, deleted = incremental.retain_latest(stored.unionByName(new), keep)
+        store.replace(table, survivors.sortWithinPartitions("stock_symbol", "date"))
+    finally:
+        new.unpersist()
+    return UpdateReport(incremental.rows_per_key(found, name="rows_added"),
                         incremental.rows_per_key(deleted, name="rows_deleted"))
 
 
