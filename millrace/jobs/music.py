@@ -415,3 +415,25 @@ SELECT track_id, track_popularity, explicit, ingestion_date FROM (
                                         explicit DESC NULLS LAST) AS rn
   FROM track_stats WHERE track_id IS NOT NULL) WHERE rn = 1
 """
+
+
+def _load_sql(day: dt.date) -> str:
+    return f"""SELECT track_id, any_value(track_popularity) AS track_popularity, any_value(explicit) AS explicit
+  FROM track_stats WHERE ingestion_date = DATE '{day}' GROUP BY track_id HAVING count(*) = 1"""
+
+
+_RUN1, _RUN2 = (f"TIMESTAMP '{d} 00:00:00'" for d in TRACK_LOADS)
+SNAPSHOT_TRACKS_BY_CHECK_SQL = f"""
+WITH s1 AS ({_load_sql(TRACK_LOADS[0])}), s2 AS ({_load_sql(TRACK_LOADS[1])})
+SELECT h.track_id, h.track_popularity, h.explicit,
+       md5(h.track_id || '|{TRACK_LOADS[0]} 00:00:00.000000') AS scd_id,
+       {_RUN1} AS updated_at, {_RUN1} AS valid_from,
+       CASE WHEN s2.track_id IS NOT NULL AND h.track_popularity IS DISTINCT FROM s2.track_popularity
+            THEN {_RUN2} END AS valid_to
+FROM s1 h LEFT JOIN s2 ON h.track_id = s2.track_id
+UNION ALL
+SELECT s2.track_id, s2.track_popularity, s2.explicit,
+       md5(s2.track_id || '|{TRACK_LOADS[1]} 00:00:00.000000'), {_RUN2}, {_RUN2}, CAST(NULL AS TIMESTAMP)
+FROM s2 LEFT JOIN s1 h ON h.track_id = s2.track_id
+WHERE h.track_id IS NULL OR h.track_popularity IS DISTINCT FROM s2.track_popularity
+"""

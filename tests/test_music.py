@@ -17,7 +17,7 @@ MARTS = ["stage_albums", "stage_artists", "stage_tracks", "album_overview", "alb
          "explicit_vs_clean", "genre_popularity", "label_performance", "longest_tracks", "one_hit_wonders",
          "short_popular_tracks", "top_artist_by_followers", "top_artist_by_popularity",
          "top_artists_followers_and_popularity", "top_tracks", "top_tracks_by_day", "track_length_trend",
-         "null_check_rows", "repeated_keys", "latest_track_stats"]
+         "null_check_rows", "repeated_keys", "latest_track_stats", "snapshot_tracks_by_check"]
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
