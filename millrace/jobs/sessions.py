@@ -150,6 +150,36 @@ def snapshot_sessions_by_timestamp(spark: SparkSession, source_dir: str) -> Data
     return history.read(empty)
 
 
+def _source_sql(cutoff: dt.date) -> str:
+    day = "CAST(try_strptime(regexp_extract(src_file, '(\\d{8})', 1), '%Y%m%d') AS DATE)"
+    return f"""SELECT user_id, session_id, channel, ts FROM (
+  SELECT c.user_id, c.session_id, c.channel, t.ts,
+         row_number() OVER (PARTITION BY c.session_id
+                            ORDER BY t.ts DESC NULLS LAST, c.channel DESC NULLS LAST, c.user_id DESC NULLS LAST) AS rn
+  FROM session_channels c JOIN session_times t ON c.session_id = t.session_id
+  WHERE {day.replace('src_file', 'c.src_file')} <= DATE '{cutoff}'
+    AND {day.replace('src_file', 't.src_file')} <= DATE '{cutoff}' AND t.ts IS NOT NULL) WHERE rn = 1"""
+
+
+def _scd_sql(ts: str) -> str:
+    return f"md5(session_id || '|' || strftime({ts}, '%Y-%m-%d %H:%M:%S.%f'))"
+
+
+SNAPSHOT_SESSIONS_BY_TIMESTAMP_SQL = f"""
+WITH s1 AS ({_source_sql(FIRST_RUN_CUTOFF)}), s2 AS ({_source_sql(SECOND_RUN_CUTOFF)})
+SELECT h.user_id, h.session_id, h.channel, h.ts, {_scd_sql('h.ts').replace('session_id', 'h.session_id')} AS scd_id,
+       h.ts AS updated_at, h.ts AS valid_from,
+       CASE WHEN s2.session_id IS NULL THEN greatest(TIMESTAMP '{SECOND_RUN_TS}', h.ts)
+            WHEN s2.ts > h.ts THEN s2.ts END AS valid_to
+FROM s1 h LEFT JOIN s2 ON h.session_id = s2.session_id
+UNION ALL
+SELECT s2.user_id, s2.session_id, s2.channel, s2.ts, {_scd_sql('s2.ts').replace('session_id', 's2.session_id')},
+       s2.ts, s2.ts, CAST(NULL AS TIMESTAMP)
+FROM s2 LEFT JOIN s1 h ON h.session_id = s2.session_id
+WHERE h.session_id IS NULL OR s2.ts > h.ts
+"""
+
+
 def replay_session_history(spark: SparkSession, source_dir: str) -> DataFrame:
     """History after one snapshot run per landing day, March 1 to June 12."""
     return sessions.replayed_history(_channels(spark, source_dir), _times(spark, source_dir),

@@ -16,7 +16,8 @@ from tests.oracle import assert_same_rows
 
 WITH_SQL = ["stage_session_channels", "stage_session_times", "session_summary", "monthly_active_users",
             "session_unique_check", "session_not_null_check", "session_version_ids", "primary_key_check",
-            "quarantine_session_rows", "channel_mix_by_month"]
+            "quarantine_session_rows", "channel_mix_by_month",
+            "snapshot_sessions_by_timestamp"]
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
