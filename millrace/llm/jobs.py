@@ -12,7 +12,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millrace.llm import bpe, decontamination, language_id, main_text, token_counts
+from millrace.llm import (
+    bpe, decontamination, jaccard_join, language_id, main_text, repeated_windows, shared_passages, token_counts)
 from millrace.sources.tables import read_source
 
 
@@ -61,3 +62,19 @@ def benchmark_leaks(spark: SparkSession, source_dir: str) -> DataFrame:
     """Benchmark items found in documents, a few edits allowed: one row per document and item."""
     return decontamination.find_leaks(read_source(spark, source_dir, "documents"),
                                       read_source(spark, source_dir, "benchmark"))
+
+
+def near_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Group of near-duplicates of every document: five-word shingles, similarity 0.8 or more."""
+    return jaccard_join.near_duplicate_groups(read_source(spark, source_dir, "documents"))
+
+
+def texts_without_repeats(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every document without the 35-word windows that occur more than once; digest of what is kept."""
+    kept = repeated_windows.remove_repeats(read_source(spark, source_dir, "documents"))
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def passages_in_common(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Passages of 50 words and more that documents share, as word spans."""
+    return shared_passages.shared_passages(read_source(spark, source_dir, "documents"))
