@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 SLICE_BYTES = 4 << 20
 
@@ -33,25 +33,31 @@ def slices(batch: pa.RecordBatch, text: str = "text", limit: int = SLICE_BYTES)
 
 
 def map_texts(df: DataFrame, columns: dict[str, Column | str], schema: str,
-              step: Callable[[pa.RecordBatch], dict[str, object] | None]) -> DataFrame:
+              step: Callable[[pa.RecordBatch], dict[str, object] | None], carry: bool = False) -> DataFrame:
     """Apply ``step`` to slices of ``columns`` and return its columns, typed by ``schema``.
 
     ``columns`` names the inputs that ``step`` sees and must hold one called
     ``text``.  Other columns of ``df`` are not read, so their names cannot
-    clash with the results.
+    clash with the results.  With ``carry`` every row gives one result, and all
+    columns of ``df`` come back beside it, as ``carried0`` and so on.
     """
-    wanted = to_arrow_schema(StructType.fromDDL(schema))
+    carried = [f"carried{k}" for k in range(len(df.columns))] if carry else []
+    made = StructType.fromDDL(schema)
+    schema = StructType(made.fields + [StructField(c, f.dataType) for c, f in zip(carried, df.schema)])
+    wanted = to_arrow_schema(schema)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch):
                 made = step(part)
                 if made is not None:
+                    made |= {c: part.column(c) for c in carried}
                     yield pa.RecordBatch.from_arrays(
                         [made[f.name].cast(f.type) if isinstance(made[f.name], pa.Array)
                          else pa.array(made[f.name], f.type) for f in wanted], schema=wanted)
 
     picked = [(F.col(f"`{c}`") if isinstance(c, str) else c).alias(name) for name, c in columns.items()]
+    picked += [F.col(f"`{c}`").alias(name) for name, c in zip(carried, df.columns)]
     return df.select(*picked).mapInArrow(run, schema)
 
 

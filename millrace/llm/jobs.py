@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.llm import (
-    bpe, decontamination, jaccard_join, language_id, main_text, repeated_windows, shared_passages, token_counts)
+    bpe, decontamination, jaccard_join, language_id, main_text, quality_rules, repeated_windows, secret_scan,
+    shared_passages, token_counts)
 from millrace.sources.tables import read_source
 
 
@@ -78,3 +79,22 @@ def texts_without_repeats(spark: SparkSession, source_dir: str) -> DataFrame:
 def passages_in_common(spark: SparkSession, source_dir: str) -> DataFrame:
     """Passages of 50 words and more that documents share, as word spans."""
     return shared_passages.shared_passages(read_source(spark, source_dir, "documents"))
+
+
+def quality_verdicts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Quality counts of every document, and whether it passes the thresholds of its language and source."""
+    return quality_rules.apply_quality_rules(read_source(spark, source_dir, "documents"))
+
+
+def document_secrets(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Secrets of every document: counts of the base kinds, a digest of their spans, and all spans."""
+    def written_out(spans: F.Column) -> F.Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def count(kind: str) -> F.Column:
+        return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    found = secret_scan.find_secrets(read_source(spark, source_dir, "documents"))
+    base = F.filter("spans", lambda s: s["kind"].isin(*secret_scan.BASE_KINDS))
+    return found.select("doc_id", *map(count, secret_scan.BASE_KINDS), F.sha2(written_out(base), 256).alias("base_sha256"),
+                        written_out(F.col("spans")).alias("spans"))

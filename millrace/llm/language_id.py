@@ -173,13 +173,14 @@ def has_letter(text: Column) -> Column:
 
 
 def predict(documents: DataFrame, model: LanguageModel, id_column: str = "doc_id",
-            text_column: str = "text") -> DataFrame:
+            text_column: str = "text", carry: bool = False) -> DataFrame:
     """Per document: ``doc_id``, ``lang_pred`` and ``score``.
 
     ``score`` is the winner's share of probability, between 0 and 1.  A null
     text, one without a letter, and every text when nothing was learned, get
     ``und`` and score 0.  Ties go to the first language in order of name.
-    Repeated rows each give a row; other columns are ignored.
+    Repeated rows each give a row; other columns are ignored, or with ``carry``
+    returned as ``carried0`` and so on, in their order.
     """
     languages = model.languages
     shared = documents.sparkSession.sparkContext.broadcast(
@@ -201,4 +202,4 @@ def predict(documents: DataFrame, model: LanguageModel, id_column: str = "doc_id
     id_type = documents.schema[id_column].dataType.simpleString()
     text = F.col(f"`{text_column}`")
     return map_texts(documents, {"doc_id": id_column, "text": text, "known": has_letter(text)},
-                     f"doc_id {id_type}, lang_pred string, score double", step)
+                     f"doc_id {id_type}, lang_pred string, score double", step, carry)
