@@ -4,28 +4,32 @@ A document is the set of its five-word shingles.  Two documents whose sets have
 a Jaccard similarity of at least the threshold are linked, and linked documents
 form a group.
 
-Equal sets are merged first, so exact copies cost one comparison in all.  The
-remaining sets are ordered from rare to frequent shingles.  Similar sets must
-share a shingle among the first few, their prefix.  All sets that share such a
-shingle meet around a pivot, the set with the fewest rare shingles among them,
-which is most likely to be the original of edited copies.
-
-Around a pivot, candidates are found with adaptive multi-match prefixes:
-lengthening the prefix by ``l`` shingles allows asking for ``l + 1`` common ones.
-Each set's prefix grows while that saves more comparisons than it costs.  Sets
-already in one group are not compared again, so a group of many thousand edited
-copies needs few comparisons.
+Sets are ordered from rare to frequent shingles.  Two similar sets must share a
+shingle among the first few, their prefix, and ``l`` shingles once both
+prefixes are ``l - 1`` longer.  That is used twice:
+
+* Over the whole corpus, prefixes are lengthened in proportion to the set.  Only
+  documents with enough repeated prefix shingles can be similar to any other;
+  sharing a common passage is not enough.  Few texts pass, and of equal sets
+  only one does, so exact copies cost one comparison in all.
+* The sets left meet around pivots: of the sets that share a prefix shingle, the
+  one with the fewest rare shingles, most likely the original of edited copies.
+  There each set's prefix grows for as long as that saves more comparisons than
+  it costs.  Sets already in one group are not compared again, so a group of
+  many thousand edited copies needs few comparisons.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millrace.llm.batches import map_texts
 from millrace.llm.components import connected_components
+from millrace.llm.repeats import GROUP_ENTRIES, Sequences, repeated_places, row_key
 from millrace.llm.tables import histogram, written
 from millrace.llm.words import shingle_sets
 
@@ -35,6 +39,9 @@ MIN_PERCENT = 80
 SKETCH_BINS = 1 << 20
 # Sets compared in one task; more around one pivot are dealt out by pairs of blocks.
 BLOCK_SETS = 2048
+# Over the whole corpus, a set of n shingles has its prefix lengthened by n / LONGER_BY.
+LONGER_BY = 8
+SET_KEY = ["set_a", "set_b", "n_shingles"]
 
 
 def least_overlap(size: int, percent: int) -> int:
@@ -46,28 +53,52 @@ def _bins(shingles: np.ndarray) -> np.ndarray:
     return (shingles >> np.uint64(44)).astype(np.int64)
 
 
-def document_sets(documents: DataFrame, levels: np.ndarray, percent: int, id_column: str,
-                  text_column: str) -> DataFrame:
-    """Per document the size, a fingerprint and the prefix of its shingle set."""
-    shared = documents.sparkSession.sparkContext.broadcast(levels)
+def prefixes(texts: pa.Array, levels: np.ndarray, percent: int, share: int | None = None) -> list[np.ndarray]:
+    """The first shingles of each text's set, rare ones first.
 
+    ``share`` lengthens each prefix by that part of the set's size.
+    """
+    made = []
+    for found in shingle_sets(texts, SHINGLE_WORDS):
+        size = len(found) - least_overlap(len(found), percent) + 1 + (len(found) // share if share else 0)
+        made.append(found[np.argsort(levels[_bins(found)], kind="stable")[:size]])
+    return made
+
+
+def document_sets(documents: DataFrame, levels: Broadcast) -> DataFrame:
+    """Per document row the size and a fingerprint of its shingle set, and how rare its shingles are."""
     def step(batch):
-        made = {name: [] for name in ("n_shingles", "set_a", "set_b", "rarity", "prefix")}
+        made = {name: [] for name in ("n_shingles", "set_a", "set_b", "rarity")}
         for found in shingle_sets(batch.column("text"), SHINGLE_WORDS):
-            level = shared.value[_bins(found)]
-            order = np.argsort(level, kind="stable")[:len(found) - least_overlap(len(found), percent) + 1]
             signed = found.view(np.int64)
             made["n_shingles"].append(len(found))
             made["set_a"].append(int(signed.sum()))
-            made["set_b"].append(int((signed ^ (signed >> 31)).sum() ^ len(found)))
-            made["rarity"].append(-float(level.mean()) if len(found) else 0.0)
-            made["prefix"].append(signed[order])
-        return {"doc_id": batch.column("doc_id"), **made}
-
-    id_type = documents.schema[id_column].dataType.simpleString()
-    return map_texts(documents, {"doc_id": id_column, "text": text_column},
-                     f"doc_id {id_type}, n_shingles bigint, set_a bigint, set_b bigint, rarity double, "
-                     "prefix array<bigint>", step)
+            made["set_b"].append(int((signed ^ (signed >> 31)).sum()))
+            made["rarity"].append(-float(levels.value[_bins(found)].mean()) if len(found) else 0.0)
+        return {"doc_id": batch.column("doc_id"), "row_key": batch.column("row_key"), **made}
+
+    id_type = documents.schema["doc_id"].dataType.simpleString()
+    return map_texts(documents, {c: c for c in ("doc_id", "row_key", "text")},
+                     f"doc_id {id_type}, row_key bigint, n_shingles bigint, set_a bigint, set_b bigint, "
+                     "rarity double", step)
+
+
+def candidates(documents: DataFrame, sets: DataFrame, levels: Broadcast, groups: int, percent: int) -> DataFrame:
+    """One text of every distinct set that may be similar to another: ``rep``, ``rarity``, ``text``."""
+    def sequences(batch: pa.RecordBatch) -> Sequences:
+        found = prefixes(batch.column("text"), levels.value, percent, LONGER_BY)
+        shingles = np.concatenate(found)
+        return Sequences(np.append(0, np.cumsum([len(f) for f in found])), np.arange(len(shingles)), shingles,
+                         (shingles >> np.uint64(8)).astype(np.int64) % groups)
+
+    repeated = repeated_places(documents.select("row_key", "text"), sequences)
+    # The least number of common shingles that any similar set leaves, the smallest one included.
+    needed = 1 + F.expr(f"CAST(ceil(n_shingles * {percent} / 100) AS BIGINT) DIV {LONGER_BY}")
+    passed = (sets.join(repeated.select("row_key", (F.octet_length("places") / 4).alias("common")), "row_key")
+              .where((F.col("common") >= needed) & F.col("doc_id").isNotNull()))
+    reps = passed.groupBy(*SET_KEY).agg(F.min("doc_id").cast("bigint").alias("rep"), F.min("rarity").alias("rarity"),
+                                        F.min_by("row_key", "doc_id").alias("row_key"))
+    return documents.select("row_key", "text").join(reps.select("row_key", "rep", "rarity"), "row_key")
 
 
 def group_similar(sets: list[np.ndarray], percent: int, first: int = 0) -> np.ndarray:
@@ -116,10 +147,15 @@ def group_similar(sets: list[np.ndarray], percent: int, first: int = 0) -> np.nd
     return groups
 
 
-def similar_links(documents: DataFrame, classes: DataFrame, percent: int, id_column: str,
-                  text_column: str) -> DataFrame:
-    """Links that connect all similar sets, found around pivots."""
-    tokens = classes.select("rep", "rarity", F.explode("prefix").alias("token"))
+def similar_links(texts: DataFrame, levels: Broadcast, percent: int) -> DataFrame:
+    """Links that connect all similar sets of ``candidates``, found around pivots."""
+    def step(batch):
+        return {"rep": batch.column("rep"), "rarity": batch.column("rarity"),
+                "prefix": [p.view(np.int64) for p in prefixes(batch.column("text"), levels.value, percent)]}
+
+    tokens = map_texts(texts, {c: c for c in ("rep", "rarity", "text")},
+                       "rep bigint, rarity double, prefix array<bigint>", step)
+    tokens = tokens.select("rep", "rarity", F.explode("prefix").alias("token"))
     pivots = (tokens.groupBy("token").agg(F.count("*").alias("n"), F.min_by("rep", "rarity").alias("pivot"))
               .where("n > 1").select("token", "pivot"))
     members = written(tokens.join(pivots, "token").select("pivot", "rep").distinct(), "pivots")
@@ -128,7 +164,6 @@ def similar_links(documents: DataFrame, classes: DataFrame, percent: int, id_col
     dealt = (members.join(blocks.where("blocks > 0"), "pivot").withColumn("own", own)
              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
              .select("pivot", "rep", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high")))
-    texts = documents.select(F.col(f"`{id_column}`").alias("rep"), F.col(f"`{text_column}`").alias("text"))
 
     def link(table: pa.Table) -> pa.Table:
         ids = np.array(table.column("rep").to_pylist(), np.int64)
@@ -144,7 +179,7 @@ def similar_links(documents: DataFrame, classes: DataFrame, percent: int, id_col
         linked = ids != least[groups]
         return pa.table({"src": ids[linked], "dst": least[groups][linked]})
 
-    return (dealt.join(texts, "rep").groupBy("pivot", "low", "high")
+    return (dealt.join(texts.select("rep", "text"), "rep").groupBy("pivot", "low", "high")
             .applyInArrow(link, "src bigint, dst bigint"))
 
 
@@ -162,17 +197,20 @@ def near_duplicate_groups(documents: DataFrame, percent: int = MIN_PERCENT, id_c
     def bins(texts):
         return _bins(np.concatenate(shingle_sets(texts, SHINGLE_WORDS)))
 
-    counts = histogram(documents.select(F.col(f"`{text_column}`").alias("text")), SKETCH_BINS, bins)
-    levels = np.log2(1 + counts / (4 * max(counts.mean(), 1))).astype(np.uint8)
-    sets = written(document_sets(documents, levels, percent, id_column, text_column), "shingle-sets")
-    key = ["set_a", "set_b", "n_shingles"]
-    filled = sets.where("n_shingles > 0 AND doc_id IS NOT NULL")
-    classes = written(filled.groupBy(*key).agg(F.min("doc_id").cast("bigint").alias("rep"), F.min("rarity").alias("rarity"),
-                                               F.first("prefix").alias("prefix")), "shingle-classes")
-    groups = connected_components(similar_links(documents, classes, percent, id_column, text_column))
-    named = (classes.select(*key, "rep").join(groups.withColumnsRenamed({"src": "rep", "dst": "low"}), "rep", "left")
-             .select(*key, F.coalesce("low", "rep").alias("group")))
+    keyed = documents.select(F.col(f"`{id_column}`").alias("doc_id"), F.col(f"`{text_column}`").alias("text"),
+                             row_key(id_column, text_column).alias("row_key"))
+    counts = histogram(keyed.select("text"), SKETCH_BINS, bins)
+    levels = documents.sparkSession.sparkContext.broadcast(
+        np.log2(1 + counts / (4 * max(counts.mean(), 1))).astype(np.uint8))
+    sets = written(document_sets(keyed, levels), "shingle-sets")
+    texts = written(candidates(keyed, sets, levels, 1 + int(counts.sum()) // (2 * GROUP_ENTRIES), percent),
+                    "similar-texts")
+    groups = connected_components(similar_links(texts, levels, percent))
+    classes = (sets.where("n_shingles > 0 AND doc_id IS NOT NULL").groupBy(*SET_KEY)
+               .agg(F.min("doc_id").cast("bigint").alias("rep")))
+    named = (classes.join(groups.withColumnsRenamed({"src": "rep", "dst": "low"}), "rep", "left")
+             .select(*SET_KEY, F.coalesce("low", "rep").alias("group")))
     id_type = documents.schema[id_column].dataType
-    return (sets.select("doc_id", *key).join(named, key, "left")
+    return (sets.select("doc_id", *SET_KEY).join(named, SET_KEY, "left")
             .select("doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), F.coalesce("group", "doc_id"))
                     .cast(id_type).alias("component_id")))

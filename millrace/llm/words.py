@@ -99,7 +99,7 @@ def split_words(texts: pa.Array, fold_case: bool = False) -> Words:
     begins[1:] &= ~solid[:-1] | edge[1:-1]
     ends[:-1] &= ~solid[1:] | edge[1:-1]
     begins, ends = np.flatnonzero(begins), np.flatnonzero(ends) + 1
-    size = 1 << max(22, int(len(data)).bit_length())
+    size = 1 << max(21, len(data).bit_length())
     sums = np.zeros(len(data) + 1, np.uint64)
     np.cumsum((_FOLDED if fold_case else _BYTES)[data] * _powers(_BASE, size)[:len(data)], out=sums[1:])
     hashes = (sums[ends] - sums[begins]) * _powers(_INVERSE, size)[begins]
