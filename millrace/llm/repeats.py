@@ -79,12 +79,12 @@ def _batch(rows: list[tuple]) -> pa.RecordBatch:
 
 
 def _steps(places: np.ndarray) -> bytes:
-    """Ascending places as differences, which compress well."""
-    return np.diff(places, prepend=np.uint32(0)).astype("<u4").tobytes()
+    """Ascending places as differences, all low bytes first, which compresses well."""
+    return np.diff(places, prepend=np.uint32(0)).astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes()
 
 
 def _places(steps: bytes) -> np.ndarray:
-    return np.cumsum(np.frombuffer(steps, "<u4"), dtype=np.uint32)
+    return np.cumsum(np.frombuffer(steps, np.uint8).reshape(4, -1).T.copy().view("<u4").ravel(), dtype=np.uint32)
 
 
 def _compare(table: pa.Table) -> pa.Table:
