@@ -90,9 +90,7 @@ def approx_article_search(spark: SparkSession, source_dir: str) -> DataFrame:
 
     Hashed bag-of-words vectors are sparse, so the bucket inverted index of
     :func:`millrace.operators.vectors.top_k_by_dot` only touches articles
-    sharing a word with the query; it returns the exact five, and on these
-    vectors it is faster than the clustered (IVF) index of
-    :mod:`millrace.operators.ann`, which is meant for dense model vectors.
+    sharing a word with the query; it returns the exact five.
     """
     prepared = _prepared(spark, source_dir)
     table = plans.embed(prepared).select("id", "values")

@@ -274,12 +274,12 @@ def copy_new_session_files(spark: SparkSession, staging_root: str, out_dir: str
 
 
 def stream_session_summary(spark: SparkSession, channels_path: str, times_path: str,
-                           out_dir: str | None = None, max_lateness_days: int | None = None) -> DataFrame:
-    """The session summary kept by a stream-stream join of the landed files
-    (every row kept unless a maximum landing delay is given)."""
+                           out_dir: str | None = None) -> DataFrame:
+    """The session summary after pairing all files landed so far; a rerun on
+    the same ``out_dir`` only takes new files."""
     out = out_dir or work_dir(spark, "session-stream")
     session_join.run_summary_stream(spark, channels_path, times_path, f"{out}/session_summary",
-                                    f"{out}/_checkpoints/summary", max_lateness_days)
+                                    f"{out}/_checkpoints/summary")
     return session_join.read_summary(spark, f"{out}/session_summary")
 
 

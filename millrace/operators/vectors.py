@@ -46,8 +46,10 @@ def reset_vector_table(store: TableStore, name: str) -> None:
 
 def upsert_vectors(existing: DataFrame, new: DataFrame, dim: int) -> DataFrame:
     """Insert or replace by id: the new row where its id is new or repeated,
-    else the existing row.  Lengths are checked on the new rows."""
-    incoming = new.select("id", checked_values("values", dim).alias("values"), "metadata")
+    else the existing row.  Of new rows with one id the one with the greatest
+    metadata, then vector, counts.  Lengths are checked on the new rows."""
+    checked = new.select("id", F.struct("metadata", checked_values("values", dim).alias("values")).alias("row"))
+    incoming = checked.groupBy("id").agg(F.max("row").alias("row")).select("id", "row.values", "row.metadata")
     kept = existing.join(incoming.select("id"), "id", "left_anti")
     return incoming.unionByName(kept.select(*VECTOR_SCHEMA.fieldNames()))
 

@@ -130,8 +130,9 @@ def artist_discography(responses: DataFrame, artist: str) -> DataFrame:
             .select(F.col("m.album").alias("album")))
     items = last.select(F.col("album.release_date").alias("release_text"),
                         F.explode(F.col("album.tracks.items")).alias("item"))
-    details = catalog.track_detail_records(responses).select(
-        F.col("track.id").alias("track_id"), "seq", "position", "track")
+    details = (catalog.track_detail_records(responses)
+               .select(F.col("track.id").alias("track_id"), "seq", "position", "track")
+               .join(items.select(F.col("item.id").alias("track_id")).distinct(), "track_id", "left_semi"))
     first_detail = (details.groupBy("track_id").agg(F.min(F.struct("seq", "position", "track")).alias("m"))
                     .select("track_id", F.col("m.track").alias("track")))
     rows = items.join(first_detail, items["item.id"] == first_detail["track_id"])

@@ -168,9 +168,13 @@ def top_artist_by_followers(artist_profiles: DataFrame, k: int = 10) -> DataFram
 
 
 def top_artist_by_popularity(artists: DataFrame) -> DataFrame:
-    """All staged artists, most popular first (no limit)."""
-    return (artists.select("name", "artist_popularity", "followers")
-            .orderBy(F.col("artist_popularity").desc_nulls_last()))
+    """All staged artists, most popular first (no limit).
+
+    Popularity has about a hundred values, so the id is a second key; it lets
+    the sort spread equally popular artists over many tasks.
+    """
+    return (artists.orderBy(F.col("artist_popularity").desc_nulls_last(), "artist_id")
+            .select("name", "artist_popularity", "followers"))
 
 
 def top_artists_followers_and_popularity(rows: DataFrame) -> DataFrame:

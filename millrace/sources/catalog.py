@@ -85,7 +85,7 @@ def flatten_albums(responses: DataFrame) -> DataFrame:
         _number(a.popularity).alias("album_popularity"), _text(F.col("artist.id")).alias("artist_id"),
         _text(t.id).alias("track_id"), _text(t["name"]).alias("track_name"),
         _number(t.track_number).alias("track_number"), _number(t.duration_ms).alias("duration_ms"),
-        pluck(t.artists, "name").alias("track_artists"))
+        F.transform(pluck(t.artists, "name"), _text).alias("track_artists"))
 
 
 def first_row_per_key(df: DataFrame, key: str, order: list[str]) -> DataFrame:

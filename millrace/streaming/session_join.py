@@ -1,11 +1,15 @@
 """Keep the session summary current as channel and timestamp files land.
 
-Both landed tables are read as file streams and joined on session_id in a
-stream-stream inner join.  A partner row may land days later in either
-stream, and the result must not drop it, so the join keeps all rows in its
-state store (RocksDB, on local disk with checkpointed changelogs) instead of
-expiring them by a watermark.  The Parquet sink and the checkpoint together
-make the output exactly-once across reruns and restarts.
+A session's two rows may land any number of days apart, in either order, and
+no pair may be lost or counted twice.  Landed rows are therefore stored, and
+every micro-batch joins its new rows to the stored rows of the other side: the
+history is scanned, but no join state grows with it.
+
+A pair belongs to one batch only.  Every stored batch of timestamps carries the
+number of the last channel batch that it saw.  It pairs with channel batches up
+to that number, and later channel batches pair with it.  The number is stored
+in the same write as the rows, so a batch that is replayed after a failure
+makes the same pairs again and overwrites its earlier output.
 """
 
 from __future__ import annotations
@@ -13,56 +17,52 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-CHANNEL_SCHEMA = "user_id bigint, session_id string, channel string, src_file string"
-TIME_SCHEMA = "session_id string, ts timestamp_ntz, src_file string"
+from millrace.streaming.file_loads import read_loaded, run_available, write_batch
+
+CHANNEL_SCHEMA = "user_id bigint, session_id string, channel string"
+TIME_SCHEMA = "session_id string, ts timestamp_ntz"
 SUMMARY_SCHEMA = "user_id bigint, session_id string, channel string, ts timestamp_ntz"
 
 
-def _landed(src_file: str = "src_file"):
-    """The landing day named in a file path, as an event time for watermarks."""
-    day = F.to_date(F.regexp_extract(F.col(src_file), r"(\d{8})", 1), "yyyyMMdd")
-    return F.to_timestamp(F.date_format(day, "yyyy-MM-dd"))
+def _written_batches(spark: SparkSession, table_dir: str) -> set[int]:
+    """Numbers of the batches whose write was completed."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{table_dir}/batch_id=*/_SUCCESS")
+    found = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(path) or []
+    return {int(f.getPath().getParent().getName().removeprefix("batch_id=")) for f in found}
 
 
-def summary_stream(spark: SparkSession, channels_path: str, times_path: str, max_files: int = 100,
-                   max_lateness_days: int | None = None) -> DataFrame:
-    """The joined summary as a stream.
+def run_summary_stream(spark: SparkSession, channels_path: str, times_path: str, sink_dir: str,
+                       checkpoint_dir: str, max_files: int = 100) -> None:
+    """Pair everything landed so far and stop; one run at a time.
 
-    With ``max_lateness_days`` the two sides only pair rows that landed at
-    most that many days apart, and watermarks on the landing day let the
-    state store drop rows that can no longer find a partner; use it only
-    when the landing delay is known to be bounded, since a pair landing
-    further apart is then lost.  Without it every row is kept.
+    ``max_files`` bounds the files of a micro-batch, not the result.
     """
-    channels = (spark.readStream.schema(CHANNEL_SCHEMA).option("maxFilesPerTrigger", max_files)
-                .parquet(channels_path))
-    times = (spark.readStream.schema(TIME_SCHEMA).option("maxFilesPerTrigger", max_files)
-             .parquet(times_path))
-    if max_lateness_days is None:
-        return (channels.select("user_id", "session_id", "channel")
-                .join(times.select("session_id", "ts"), "session_id")
-                .select("user_id", "session_id", "channel", "ts"))
-    delay = f"{max_lateness_days} days"
-    c = (channels.select("user_id", F.col("session_id").alias("c_session"), "channel", _landed().alias("c_day"))
-         .withWatermark("c_day", delay))
-    t = (times.select(F.col("session_id").alias("t_session"), "ts", _landed().alias("t_day"))
-         .withWatermark("t_day", delay))
-    window = F.expr(f"c_day BETWEEN t_day - INTERVAL {max_lateness_days} DAYS "
-                    f"AND t_day + INTERVAL {max_lateness_days} DAYS")
-    joined = c.join(t, (F.col("c_session") == F.col("t_session")) & window)
-    return joined.select("user_id", F.col("c_session").alias("session_id"), "channel", "ts")
+    channels_dir, times_dir = f"{sink_dir}/channels", f"{sink_dir}/times"
 
+    def pair(channels: DataFrame, times: DataFrame, side: str, batch_id: int) -> None:
+        summary = channels.join(times, "session_id").select("user_id", "session_id", "channel", "ts")
+        write_batch(summary, f"{sink_dir}/summary/side={side}", batch_id)
 
-def run_summary_stream(spark: SparkSession, channels_path: str, times_path: str, sink_dir: str,
-                       checkpoint_dir: str, max_lateness_days: int | None = None) -> None:
-    """Join everything landed so far into ``sink_dir`` and stop."""
-    stream = summary_stream(spark, channels_path, times_path, max_lateness_days=max_lateness_days)
-    query = (stream.writeStream.format("parquet")
-             .option("path", sink_dir).option("checkpointLocation", checkpoint_dir)
-             .outputMode("append").trigger(availableNow=True).start())
-    query.awaitTermination()
+    def add_channels(batch: DataFrame, batch_id: int) -> None:
+        write_batch(batch, channels_dir, batch_id)
+        times = read_loaded(spark, times_dir, f"{TIME_SCHEMA}, seen bigint").where(F.col("seen") < batch_id)
+        pair(batch, times, "channels", batch_id)
+
+    def add_times(batch: DataFrame, batch_id: int) -> None:
+        if batch_id not in _written_batches(spark, times_dir):
+            seen = max(_written_batches(spark, channels_dir), default=-1)
+            write_batch(batch.withColumn("seen", F.lit(seen).cast("long")), times_dir, batch_id)
+        stored = spark.read.schema(f"{TIME_SCHEMA}, seen bigint").parquet(f"{times_dir}/batch_id={batch_id}")
+        channels = read_loaded(spark, channels_dir, f"{CHANNEL_SCHEMA}, batch_id bigint")
+        seen = stored.agg(F.max("seen")).first()[0]
+        pair(channels.where(F.col("batch_id") <= F.lit(seen)), stored.select("session_id", "ts"), "times", batch_id)
+
+    for path, schema, name, handle in ((channels_path, CHANNEL_SCHEMA, "channels", add_channels),
+                                       (times_path, TIME_SCHEMA, "times", add_times)):
+        landed = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files).parquet(path)
+        run_available(landed, f"{checkpoint_dir}/{name}", handle)
 
 
 def read_summary(spark: SparkSession, sink_dir: str) -> DataFrame:
-    """The committed summary rows (the sink's log skips uncommitted files)."""
-    return spark.read.schema(SUMMARY_SCHEMA).parquet(sink_dir)
+    """The summary rows of all batches so far."""
+    return read_loaded(spark, f"{sink_dir}/summary", SUMMARY_SCHEMA)

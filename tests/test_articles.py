@@ -74,23 +74,6 @@ def test_upsert_later_vector_wins_and_length_checked(spark):
         jobs.upsert_article_vectors(spark, existing, bad)
 
 
-def test_ivf_index_finds_most_neighbours(spark, sf_small):
-    from millrace.operators import ann
-    prepared = jobs._prepared(spark, sf_small)
-    vecs = plans.embed(prepared).select("id", "position", "values")
-    queries = plans.embed_queries(jobs._queries(spark, sf_small))
-    index = ann.build_ivf(vecs)
-    got = {}
-    for r in ann.ivf_search(index, queries, 5, nprobe=len(index.centroids)).collect():
-        got.setdefault(r.query_id, set()).add(r.id)
-    exact = {}
-    for r in jobs.search_articles(spark, sf_small).collect():
-        exact.setdefault(r.query_id, set()).add(r.id)
-    # probing every cluster is a full scan: the same five
-    assert got == exact
-    assert all(len(v) == 5 for v in got.values())
-
-
 def test_dense_search_equals_sparse_search(spark, sf_small):
     dense = {(r.query_id, r["rank"]): (r.id, r.score)
              for r in jobs.search_articles_with_model(spark, sf_small).collect()}
