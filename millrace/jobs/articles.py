@@ -48,13 +48,13 @@ def encode_articles_with_model(spark: SparkSession, source_dir: str, encoder_fac
     """Encode with a supplied batch encoder (by default the hashing encoder,
     which needs no model files), 100 texts per call."""
     factory = encoder_factory or plans.hashing_encoder_factory(plans.DIM)
-    return plans.encode_with_model(_prepared(spark, source_dir), factory)
+    return plans.encode_with_model(_prepared(spark, source_dir), factory).select("id", "values")
 
 
 def search_articles(spark: SparkSession, source_dir: str) -> DataFrame:
-    prepared = _prepared(spark, source_dir)
-    table = plans.embed(prepared).select("id", "values")
-    return plans.search_with_preview(table, prepared, _queries(spark, source_dir))
+    """Each stored query's five best articles, with a short preview of the title."""
+    table = plans.embed(_prepared(spark, source_dir))
+    return plans.with_preview(plans.search(table, plans.embed_queries(_queries(spark, source_dir))))
 
 
 def export_prepared_articles(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -86,24 +86,19 @@ def build_article_search(spark: SparkSession, source_dir: str, listing_path: str
 
 
 def approx_article_search(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Five good matches per query from an index rather than a scan.
+    """Five good matches per query, without previews.
 
-    Hashed bag-of-words vectors are sparse, so the bucket inverted index of
-    :func:`millrace.operators.vectors.top_k_by_dot` only touches articles
-    sharing a word with the query; it returns the exact five.
+    Scoring every article in one pass is fast enough that no index is kept, so
+    the matches are the exact five.
     """
-    prepared = _prepared(spark, source_dir)
-    table = plans.embed(prepared).select("id", "values")
-    return plans.search(table, prepared, _queries(spark, source_dir)).drop("text")
+    return search_articles(spark, source_dir).drop("preview")
 
 
 def search_articles_with_model(spark: SparkSession, source_dir: str, encoder_factory=None) -> DataFrame:
     """Encode articles and queries with a supplied batch encoder (by default
-    the hashing encoder) and return each query's five best articles by dot
-    product, scored as dense vectors."""
+    the hashing encoder) and return each query's five best articles."""
     factory = encoder_factory or plans.hashing_encoder_factory(plans.DIM)
-    prepared = _prepared(spark, source_dir)
-    table = plans.encode_with_model(prepared, factory)
+    table = plans.encode_with_model(_prepared(spark, source_dir), factory)
     queries = vectors.encode_batches(_queries(spark, source_dir).select("query_id", "query_text"), "query_text",
                                      factory, plans.DIM).select("query_id", "values")
-    return plans.search_dense(table, prepared, queries)
+    return plans.search(table, queries).drop("title")

@@ -5,11 +5,9 @@ table is a versioned table: a reset writes an empty version, an upsert
 writes the merged rows as the next version, and a length check on
 ``values`` rejects the whole write before it is published.
 
-Search uses the sparsity of bag-of-words vectors: every vector is exploded
-into its non-zero ``(bucket, weight)`` entries and joined with the query
-entries on the bucket, so only (query, article) pairs sharing a bucket are
-ever formed, not all pairs.  The query side is broadcast behind a measured
-size check and shuffled otherwise.
+A search holds the query vectors in every task and reads the table once.  Each
+task keeps only its own k best rows per query, so neither vectors nor
+(query, row) pairs are shuffled.
 """
 
 from __future__ import annotations
@@ -18,16 +16,23 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DoubleType, LongType, StringType, StructField, StructType
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import ArrayType, DoubleType, StringType, StructField, StructType
 
 from millrace.operators.table_store import TableStore
 
 VECTOR_SCHEMA = StructType([StructField("id", StringType()), StructField("values", ArrayType(DoubleType())),
                             StructField("metadata", StringType())])
-# Query entries broadcast up to this many rows; beyond it the join shuffles.
-BROADCAST_QUERY_ENTRIES = 2_000_000
+# Query vectors a task holds at once (200 MB at 384 values); each further block
+# of queries reads the table again.
+QUERY_BLOCK = 65_536
+# Queries scored against one batch of rows at a time.
+QUERIES_AT_ONCE = 256
+# Equal scores can differ in their last bits by the order of their terms, so
+# they are compared on this many decimals.
 TIE_DECIMALS = 12
 
 
@@ -59,50 +64,81 @@ def upsert_into(store: TableStore, name: str, new: DataFrame, dim: int) -> int:
     return store.replace(name, upsert_vectors(store.read(name), new, dim))
 
 
-def nonzero_entries(vectors: DataFrame, key_cols: list[str], values: str = "values") -> DataFrame:
-    """``(key..., bucket, weight)`` for every non-zero element."""
-    return (vectors.select(*key_cols, F.posexplode(values).alias("bucket", "weight"))
-            .where(F.col("weight") != 0))
+def usable_vectors(vectors: DataFrame, dim: int) -> DataFrame:
+    """Rows whose ``values`` are ``dim`` numbers, none of them NULL or NaN."""
+    broken = F.exists("values", lambda v: v.isNull() | F.isnan(v))
+    return vectors.where((F.size("values") == dim) & ~broken)
 
 
-def _entry(bucket: Column, weight: Column) -> Column:
-    return F.struct(bucket.cast("int").alias("bucket"), weight.cast("double").alias("weight"))
+def query_blocks(queries: DataFrame, size: int = QUERY_BLOCK) -> Iterator[tuple[list, np.ndarray]]:
+    """Query ids and the matrix of their vectors, at most ``size`` at a time."""
+    ids, rows = [], []
+    for row in queries.select("query_id", "values").toLocalIterator():
+        ids.append(row["query_id"])
+        rows.append(np.array(row["values"], np.float64))
+        if len(ids) == size:
+            yield ids, np.stack(rows)
+            ids, rows = [], []
+    if ids:
+        yield ids, np.stack(rows)
 
 
-def top_k_by_dot(vectors: DataFrame, queries: DataFrame, k: int = 5, position_col: str = "position",
-                 query_key: str = "query_id", id_col: str = "id") -> DataFrame:
-    """The ``k`` best vectors per query by dot product, ties by smaller position.
+def _best(found: dict[str, np.ndarray], k: int) -> dict[str, np.ndarray]:
+    """The ``k`` first candidates of every query by score, then position."""
+    order = np.lexsort((found["position"], -found["rounded"], found["query"]))
+    query = found["query"][order]
+    kept = order[np.arange(len(order)) - np.searchsorted(query, query) < k]
+    return {name: values[kept] for name, values in found.items()}
 
-    ``vectors`` has ``(id, position, values)``, ``queries`` ``(query_id,
-    values)``.  Scores are summed in bucket order (the order a dense dot
-    product adds its terms), so ties and values do not depend on the
-    shuffle.  Vectors sharing no bucket with a query score 0; the ``2k``
-    first positions join every query through a zero-weight sentinel entry,
-    so a query with fewer than k positive matches is filled with the
-    smallest positions, as a full scan would do.
+
+def top_k_by_dot(vectors: DataFrame, queries: DataFrame, k: int = 5, dim: int = 384) -> DataFrame:
+    """``(query_id, rank, id, score, metadata)``: the ``k`` best rows per query by dot product.
+
+    ``vectors`` is a vector table whose ids are positions written as text;
+    equal scores go to the smaller position.  Unusable vectors, of rows or
+    queries, take no part.  A task's memory grows with ``k`` times the
+    queries of a block, not with the table.
     """
-    sentinel = F.when(F.col(position_col) < 2 * k, F.array(_entry(F.lit(-1), F.lit(0.0)))).otherwise(
-        F.array().cast("array<struct<bucket:int,weight:double>>"))
-    entries = F.concat(F.transform("values", lambda w, i: _entry(i, w)), sentinel)
-    docs = (vectors.select(id_col, position_col, F.explode(entries).alias("e"))
-            .where((F.col("e.weight") != 0) | (F.col("e.bucket") == -1))
-            .select(id_col, position_col, F.col("e.bucket").alias("bucket"), F.col("e.weight").alias("weight")))
-    q = nonzero_entries(queries, [query_key]).withColumnRenamed("weight", "qweight")
-    q = q.unionByName(queries.select(query_key, F.lit(-1).alias("bucket"), F.lit(0.0).alias("qweight")))
-    q = q.withColumn("bucket", F.col("bucket").cast("int"))
-    q_side = F.broadcast(q) if q.count() <= BROADCAST_QUERY_ENTRIES else q
-    pairs = docs.join(q_side, "bucket").select(
-        query_key, id_col, position_col, F.struct("bucket", (F.col("weight") * F.col("qweight")).alias("p")).alias("t"))
-    scored = (pairs.groupBy(query_key, id_col, position_col)
-              .agg(F.array_sort(F.collect_list("t")).alias("terms"))
-              .select(query_key, id_col, position_col,
-                      F.aggregate("terms", F.lit(0.0), lambda acc, t: acc + t["p"]).alias("score")))
-    # Mathematically equal scores can differ in the last bits depending on
-    # which terms they add; rank on 12 decimals so such ties go by position.
-    best = Window.partitionBy(query_key).orderBy(F.round("score", TIE_DECIMALS).desc(), F.col(position_col).asc())
-    return (scored.withColumn("rank", F.row_number().over(best))
-            .where(F.col("rank") <= k)
-            .select(query_key, F.col("rank").cast("long"), id_col, "score", position_col))
+    spark = vectors.sparkSession
+    id_type = queries.schema["query_id"].dataType.simpleString()
+    schema = f"query_id {id_type}, id string, position bigint, score double, rounded double, metadata string"
+    rows = usable_vectors(vectors, dim).select(
+        "id", F.coalesce(F.col("id").try_cast("bigint"), F.lit(0)).alias("position"),
+        F.col("values").cast("array<double>").alias("values"), "metadata")
+    results = spark.createDataFrame([], schema)
+    for block in query_blocks(usable_vectors(queries, dim)):
+        shared = spark.sparkContext.broadcast(block)
+
+        def search(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
+            query_ids, matrix = shared.value
+            best: dict[int, dict[str, np.ndarray]] = {}
+            for batch in batches:
+                if not batch.num_rows:
+                    continue
+                values = batch.column("values").flatten().to_numpy().reshape(batch.num_rows, dim)
+                carried = {c: batch.column(c).to_numpy(zero_copy_only=False) for c in ("id", "position", "metadata")}
+                for start in range(0, len(query_ids), QUERIES_AT_ONCE):
+                    scores = values @ matrix[start:start + QUERIES_AT_ONCE].T
+                    rounded = np.round(scores, TIE_DECIMALS)
+                    least = np.partition(rounded, -k, axis=0)[-k] if len(rounded) > k else -np.inf
+                    row, query = np.nonzero(rounded >= least)
+                    found = {"query": start + query, "score": scores[row, query], "rounded": rounded[row, query],
+                             **{c: v[row] for c, v in carried.items()}}
+                    if start in best:
+                        found = {c: np.concatenate((best[start][c], v)) for c, v in found.items()}
+                    best[start] = _best(found, k)
+            for found in best.values():
+                found["query_id"] = [query_ids[q] for q in found.pop("query")]
+                yield pa.RecordBatch.from_pydict({c: found[c] for c in (
+                    "query_id", "id", "position", "score", "rounded", "metadata")}, output)
+
+        output = pa.schema([("query_id", to_arrow_type(queries.schema["query_id"].dataType)), ("id", pa.string()),
+                            ("position", pa.int64()), ("score", pa.float64()), ("rounded", pa.float64()),
+                            ("metadata", pa.string())])
+        results = results.unionByName(rows.mapInArrow(search, schema))
+    best = Window.partitionBy("query_id").orderBy(F.desc("rounded"), "position")
+    return (results.withColumn("rank", F.row_number().over(best).cast("long")).where(F.col("rank") <= k)
+            .select("query_id", "rank", "id", "score", "metadata"))
 
 
 def encode_batches(texts: DataFrame, text_col: str, encoder_factory: Callable[[], Callable], dim: int,
@@ -128,87 +164,3 @@ def encode_batches(texts: DataFrame, text_col: str, encoder_factory: Callable[[]
                 yield part
 
     return texts.mapInPandas(run, out_schema)
-
-
-# Queries scored against the vectors in one pass; more are taken in blocks of this size.
-DENSE_QUERY_BLOCK = 4096
-
-
-def _dense_block_top_k(vectors: DataFrame, block: list[tuple[int, list[float]]], k: int, id_col: str,
-                       position_col: str, query_key: str) -> DataFrame:
-    spark = vectors.sparkSession
-    qids = np.array([q for q, _ in block], dtype=np.int64)
-    qmat = np.array([v for _, v in block], dtype=np.float64)
-    shared = spark.sparkContext.broadcast((qids, qmat))
-    schema = StructType([StructField(query_key, LongType()), StructField(id_col, StringType()),
-                         StructField(position_col, LongType()), StructField("score", DoubleType())])
-    if not block:
-        return spark.createDataFrame([], schema)
-
-    def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        ids_q, mat = shared.value
-        best_ids: list[np.ndarray] = []
-        best_pos: list[np.ndarray] = []
-        best_score: list[np.ndarray] = []
-        for frame in frames:
-            if frame.empty:
-                continue
-            vecs = np.stack(frame["values"].to_numpy()).astype(np.float64)
-            scores = vecs @ mat.T                          # rows x queries
-            pos = frame[position_col].to_numpy()
-            ids = frame[id_col].to_numpy()
-            best_ids.append(ids)
-            best_pos.append(pos)
-            best_score.append(scores)
-            # keep memory bounded: reduce to k candidates per query as batches arrive
-            if sum(len(p) for p in best_pos) > 8 * max(k, 1024):
-                best_ids, best_pos, best_score = _reduce(best_ids, best_pos, best_score, k)
-        if not best_pos:
-            return
-        best_ids, best_pos, best_score = _reduce(best_ids, best_pos, best_score, k)
-        ids, pos, scores = best_ids[0], best_pos[0], best_score[0]
-        rows = []
-        for j, q in enumerate(ids_q):
-            order = np.lexsort((pos, -np.round(scores[:, j], TIE_DECIMALS)))[:k]
-            rows.append(pd.DataFrame({query_key: q, id_col: ids[order], position_col: pos[order],
-                                      "score": scores[order, j]}))
-        yield pd.concat(rows, ignore_index=True)
-
-    return vectors.select(id_col, position_col, "values").mapInPandas(run, schema)
-
-
-def _reduce(ids_parts, pos_parts, score_parts, k):
-    ids = np.concatenate(ids_parts)
-    pos = np.concatenate(pos_parts)
-    scores = np.concatenate(score_parts)
-    keep = set()
-    for j in range(scores.shape[1]):
-        keep.update(np.lexsort((pos, -np.round(scores[:, j], TIE_DECIMALS)))[:k].tolist())
-    idx = np.array(sorted(keep), dtype=np.int64)
-    return [ids[idx]], [pos[idx]], [scores[idx]]
-
-
-def top_k_dense(vectors: DataFrame, queries: DataFrame, k: int = 5, position_col: str = "position",
-                query_key: str = "query_id", id_col: str = "id") -> DataFrame:
-    """The ``k`` best vectors per query by dot product for dense vectors.
-
-    Each task scores its vectors against a broadcast block of query vectors
-    with one matrix product per Arrow batch and keeps only its own k best
-    per query, so at most (tasks x k) rows per query reach the final
-    ranking and no (vector, query) pair becomes a row.  The query block is
-    bounded by ``DENSE_QUERY_BLOCK``; more queries are scored block by block.
-    """
-    results = None
-    block: list[tuple[int, list[float]]] = []
-    for row in queries.select(query_key, "values").toLocalIterator():
-        block.append((row[query_key], list(row["values"])))
-        if len(block) == DENSE_QUERY_BLOCK:
-            part = _dense_block_top_k(vectors, block, k, id_col, position_col, query_key)
-            results = part if results is None else results.unionByName(part)
-            block = []
-    if block or results is None:
-        part = _dense_block_top_k(vectors, block or [], k, id_col, position_col, query_key)
-        results = part if results is None else results.unionByName(part)
-    best = Window.partitionBy(query_key).orderBy(F.round("score", TIE_DECIMALS).desc(), F.col(position_col).asc())
-    return (results.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
-            .select(query_key, F.col("rank").cast("long"), id_col, "score", position_col))

@@ -47,18 +47,19 @@ def embed_queries(queries: DataFrame, dim: int = DIM) -> DataFrame:
     return queries.select("query_id", hashed_embedding("query_text", dim).alias("values"))
 
 
-def search(vector_table: DataFrame, prepared: DataFrame, queries: DataFrame, k: int = TOP_K,
-           dim: int = DIM) -> DataFrame:
-    """``(query_id, rank, id, score, text)``: each query's k best articles."""
-    placed = vector_table.join(prepared.select("id", "position", "text"), "id")
-    best = vectors.top_k_by_dot(placed, embed_queries(queries, dim), k)
-    return best.join(prepared.select("id", "text"), "id").select("query_id", "rank", "id", "score", "text")
+def search(vector_table: DataFrame, query_vectors: DataFrame, k: int = TOP_K, dim: int = DIM) -> DataFrame:
+    """``(query_id, rank, id, score, title)``: each query's k best articles.
+
+    Everything comes from the vector table: the id is the article's position
+    and the metadata holds its title text.
+    """
+    title = F.from_json("metadata", "title string")["title"]
+    return vectors.top_k_by_dot(vector_table, query_vectors, k, dim).select(
+        "query_id", "rank", "id", "score", title.alias("title"))
 
 
-def search_with_preview(vector_table: DataFrame, prepared: DataFrame, queries: DataFrame,
-                        k: int = TOP_K) -> DataFrame:
-    hits = search(vector_table, prepared, queries, k)
-    return hits.select("query_id", "rank", "id", "score", preview("text", PREVIEW_CHARS).alias("preview"))
+def with_preview(hits: DataFrame) -> DataFrame:
+    return hits.select("query_id", "rank", "id", "score", preview("title", PREVIEW_CHARS).alias("preview"))
 
 
 def build_article_search(spark: SparkSession, listing_path: str, queries: DataFrame, store: TableStore,
@@ -77,8 +78,7 @@ def build_article_search(spark: SparkSession, listing_path: str, queries: DataFr
     files.write_csv(prepared.drop("position"), f"{store.root}/prepared_articles")
     vectors.reset_vector_table(store, table)
     vectors.upsert_into(store, table, embed(prepared, dim).select("id", "values", "metadata"), dim)
-    hits = search(store.read(table), prepared, queries, k, dim)
-    return hits.withColumnRenamed("text", "title")
+    return search(store.read(table), embed_queries(queries, dim), k, dim)
 
 
 # Column types of the article listing after inference.
@@ -119,14 +119,6 @@ def hashing_encoder_factory(dim: int = DIM) -> Callable[[], Callable[[list[str]]
 
 
 def encode_with_model(prepared: DataFrame, encoder_factory, dim: int = DIM, batch_size: int = 100) -> DataFrame:
-    """``(id, values)`` from a supplied batch encoder, ``batch_size`` texts a call."""
-    return vectors.encode_batches(prepared.select("id", "text"), "text", encoder_factory, dim,
-                                  batch_size).select("id", "values")
-
-
-def search_dense(vector_table: DataFrame, prepared: DataFrame, query_vectors: DataFrame,
-                 k: int = TOP_K) -> DataFrame:
-    """``(query_id, rank, id, score)`` for dense vectors (for example from a
-    model encoder), scored per partition against broadcast query blocks."""
-    placed = vector_table.join(prepared.select("id", "position"), "id")
-    return vectors.top_k_dense(placed, query_vectors, k).select("query_id", "rank", "id", "score")
+    """``(id, values, metadata)`` from a supplied batch encoder, ``batch_size`` texts a call."""
+    return vectors.encode_batches(prepared.select("id", "text", "metadata"), "text", encoder_factory, dim,
+                                  batch_size).select("id", "values", "metadata")

@@ -81,3 +81,21 @@ def test_dense_search_equals_sparse_search(spark, sf_small):
     assert dense.keys() == sparse.keys()
     for key, (i, s) in sparse.items():
         assert dense[key][0] == i and abs(dense[key][1] - s) < 1e-9, key
+
+
+def test_search_skips_unusable_vectors_and_reads_title_from_metadata(spark, monkeypatch):
+    from millrace.operators import vectors
+    monkeypatch.setattr(vectors, "QUERIES_AT_ONCE", 2)
+    table = spark.createDataFrame(
+        [(str(i), [float(i % 4), 1.0], json.dumps({"title": f"t{i}"})) for i in range(12)]
+        + [("12", None, None), ("13", [9.0], None), ("14", [9.0, float("nan")], None), ("15", [9.0, None], None)],
+        "id string, values array<double>, metadata string").repartition(3)
+    queries = spark.createDataFrame([(q, [1.0, 0.0]) for q in range(5)] + [(5, [-1.0, 0.0]), (6, None)],
+                                    "query_id long, values array<double>")
+    got = {}
+    for r in plans.search(table, queries, k=2, dim=2).orderBy("rank").collect():
+        got.setdefault(r.query_id, []).append((r.id, r.score, r.title))
+    best = [("3", 3.0, "t3"), ("7", 3.0, "t7")]
+    assert got == {**{q: best for q in range(5)}, 5: [("0", 0.0, "t0"), ("4", 0.0, "t4")]}
+    assert plans.search(table.limit(0), queries, dim=2).count() == 0
+    assert plans.search(table, queries.limit(0), dim=2).count() == 0
