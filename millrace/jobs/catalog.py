@@ -214,6 +214,30 @@ SELECT artist_id, name, artist_popularity, followers, genre_0, genre_1, genre_2,
 """
 
 
+def catalog_fetch_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Albums, tracks and artists that responses name but never deliver, for the next fetch."""
+    return plans.fetch_gaps(_responses(spark, source_dir))
+
+
+CATALOG_FETCH_GAPS_SQL = f"""
+WITH al AS (SELECT unnest(from_json(body, '{_ALBUM_JSON}').albums) AS al {_ok('albums')}),
+named AS (
+  SELECT 'album' AS kind, unnest(from_json(body, '{{"albums": {{"items": [{{"id": "VARCHAR"}}]}}}}').albums.items).id AS id
+  {_ok('search/albums')}
+  UNION SELECT 'artist', unnest(al.artists).id FROM al UNION SELECT 'track', unnest(al.tracks.items).id FROM al),
+delivered AS (
+  SELECT 'album' AS kind, al.id AS id FROM al
+  UNION SELECT 'track', unnest(from_json(body, '{{"tracks": [{{"id": "VARCHAR"}}]}}').tracks).id {_ok('tracks')}
+  UNION SELECT 'artist', unnest(from_json(body, '{{"artists": [{{"id": "VARCHAR"}}]}}').artists).id {_ok('artists')}),
+asked AS (SELECT DISTINCT seq, rtrim(endpoint, 's') AS kind, unnest(string_split(replace(request, 'ids=', ''), ',')) AS id
+          FROM catalog_responses WHERE endpoint IN ('albums', 'tracks', 'artists'))
+SELECT n.kind, n.id, count(a.seq) AS times_asked
+FROM named n LEFT JOIN asked a ON a.kind = n.kind AND a.id = n.id
+WHERE n.id <> '' AND NOT EXISTS (SELECT 1 FROM delivered d WHERE d.kind = n.kind AND d.id = n.id)
+GROUP BY n.kind, n.id
+"""
+
+
 def ingest_music_catalog(spark: SparkSession, source_dir: str) -> DataFrame:
     """Replace the three raw music tables; returns their row counts."""
     store = TableStore(spark, work_dir(spark, "catalog-ingest"))

@@ -298,24 +298,27 @@ WHERE track_id IS NOT NULL GROUP BY track_id HAVING count(*) > 1
 
 def music_check_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """All declared not-null and unique checks over the music models."""
-    models = music_models(_albums(spark, source_dir), _tracks(spark, source_dir), _artists(spark, source_dir))
-    return quality.run_checks(models, quality.MUSIC_CHECKS)
+    albums, tracks, artists = _albums(spark, source_dir), _tracks(spark, source_dir), _artists(spark, source_dir)
+    store = TableStore(spark, work_dir(spark, "music-checks"))
+    return quality.run_checks(music_models(artists, stage_tables(store, albums, tracks, artists)), quality.MUSIC_CHECKS)
+
 
+def stage_tables(store: TableStore, album_tracks: DataFrame, track_stats: DataFrame,
+                 artist_profiles: DataFrame) -> dict:
+    """Write what the marts share: the three staging models and the joined ``track_albums``."""
+    staged = {"albums": music.stage_albums(album_tracks), "artist": music.stage_artists(artist_profiles),
+              "tracks": music.stage_tracks(track_stats)}
+    write_tables(store, staged | {"track_albums": music.track_album_rows(staged["tracks"], staged["albums"])})
+    return {name: store.read(name) for name in (*staged, "track_albums")}
 
-def music_models(album_tracks: DataFrame, track_stats: DataFrame, artist_profiles: DataFrame,
-                 staged: dict | None = None) -> dict:
-    """Every named music model as a lazy DataFrame, keyed by model name.
 
-    ``staged`` may hold already written ``albums``, ``artist`` and ``tracks``
-    tables; the marts then read those instead of re-filtering the raw ones
-    (the follower ranking still needs the raw artists for their load date).
+def music_models(artist_profiles: DataFrame, staged: dict) -> dict:
+    """Every named music model as a lazy DataFrame over the staged tables, keyed by model name.
+
+    The follower ranking still needs the raw artists for their load date.
     """
-    staged = staged or {}
-    albums = staged.get("albums", music.stage_albums(album_tracks))
-    artists = staged.get("artist", music.stage_artists(artist_profiles))
-    tracks = staged.get("tracks", music.stage_tracks(track_stats))
-    pairs = tracks.join(albums, "track_id")
-    rows = music.track_album_artist_rows(tracks, albums, artists)
+    albums, artists, tracks, pairs = (staged[name] for name in ("albums", "artist", "tracks", "track_albums"))
+    rows = pairs.join(artists, "artist_id")
     return {
         "albums": albums,
         "artist": artists,
@@ -331,15 +334,16 @@ def music_models(album_tracks: DataFrame, track_stats: DataFrame, artist_profile
         "label_performance": music.label_performance(albums),
         "longest_tracks": music.longest_tracks(albums),
         "one_hit_wonders": music.one_hit_wonders(albums),
-        "short_popular_tracks": music.short_popular_tracks(tracks, albums),
+        "short_popular_tracks": music.short_popular_rows(pairs),
         "top_artist_by_followers": music.top_artist_by_followers(artist_profiles),
         "top_artist_by_popularity": music.top_artist_by_popularity(artists),
         "top_artists_followers_and_popularity": music.top_artists_followers_and_popularity(rows),
-        "top_tracks": music.top_tracks(albums, tracks),
+        "top_tracks": music.top_rows(pairs),
         "top_tracks_by_day": music.top_tracks_by_day(pairs),
         "track_length_trend": music.track_length_trend(albums),
     }
 
+
 # ---- history and the full build ------------------------------------------------
 
 # The two track loads the popularity history is kept over.
@@ -362,7 +366,7 @@ def snapshot_tracks_by_check(spark: SparkSession, source_dir: str) -> DataFrame:
     """Track popularity history over the two loads; each run rewrites only
     the open versions and appends the versions it closed."""
     tracks = _tracks(spark, source_dir)
-    history = HistoryStore(TableStore(spark, work_dir(spark, "track-history")), "top_tracks_snapshot")
+    history = HistoryStore(TableStore(spark, work_dir(spark, "track-history")), "top_tracks_snapshot", "track_id")
     empty = snapshots.empty_history(track_snapshot_source(tracks, TRACK_LOADS[0]))
     for load in TRACK_LOADS:
         history.apply(lambda current, d=load: snapshot_track_popularity(current, tracks, d), empty)
@@ -377,28 +381,31 @@ def write_tables(store: TableStore, tables: dict, parallel: int = 4) -> None:
             future.result()
 
 
-def build_music_marts(spark: SparkSession, source_dir: str, run_date: dt.date = TRACK_LOADS[-1]) -> DataFrame:
+def build_music_marts(spark: SparkSession, source_dir: str, run_date: dt.date = TRACK_LOADS[-1],
+                      store: TableStore | None = None) -> DataFrame:
     """Write every staging model and mart as a table, run the declared checks
     on the written tables, and snapshot track popularity when they pass.
 
-    Returns the check report.  The staging tables are written first and the
-    marts read the written tables, so the raw album and track tables are
-    scanned once.
+    Returns the check report.  Pass the same ``store`` on every run to keep the
+    history growing; without one the run starts from empty tables.
     """
-    store = TableStore(spark, work_dir(spark, "music-marts"))
-    albums, tracks, artists = _albums(spark, source_dir), _tracks(spark, source_dir), _artists(spark, source_dir)
-    staged = {"albums": music.stage_albums(albums), "artist": music.stage_artists(artists),
-              "tracks": music.stage_tracks(tracks)}
-    write_tables(store, staged)
-    built = music_models(albums, tracks, artists, {name: store.read(name) for name in staged})
+    return build_marts(store or TableStore(spark, work_dir(spark, "music-marts")), _albums(spark, source_dir),
+                       _tracks(spark, source_dir), _artists(spark, source_dir), run_date)
+
+
+def build_marts(store: TableStore, album_tracks: DataFrame, track_stats: DataFrame, artist_profiles: DataFrame,
+                run_date: dt.date) -> DataFrame:
+    """One run of :func:`build_music_marts` over the given raw tables."""
+    staged = stage_tables(store, album_tracks, track_stats, artist_profiles)
+    built = music_models(artist_profiles, staged)
     write_tables(store, {name: df for name, df in built.items() if name not in staged})
-    report = quality.run_checks({name: store.read(name) for name in built}, quality.MUSIC_CHECKS)
-    store.replace("check_report", report)
+    store.replace("check_report", quality.run_checks({name: store.read(name) for name in built}, quality.MUSIC_CHECKS))
     report = store.read("check_report")
-    if report.where(F.col("status") != "pass").limit(1).count() == 0:
-        history = HistoryStore(store, "top_tracks_snapshot")
-        empty = snapshots.empty_history(track_snapshot_source(tracks, run_date))
-        history.apply(lambda current: snapshot_track_popularity(current, tracks, run_date), empty)
+    if report.where(F.col("status") != "pass").isEmpty():
+        HistoryStore(store, "top_tracks_snapshot", "track_id").apply(
+            lambda current: snapshots.snapshot_by_check(current, staged["tracks"], "track_id", ["track_popularity"],
+                                                        dt.datetime.combine(run_date, dt.time())),
+            snapshots.empty_history(staged["tracks"]))
     return report
 
 

@@ -82,6 +82,22 @@ def approx_monthly_active_users(spark: SparkSession, source_dir: str) -> DataFra
     return sessions.approx_monthly_active_users(_summary(spark, source_dir))
 
 
+def weekly_user_retention(spark: SparkSession, source_dir: str) -> DataFrame:
+    return sessions.weekly_user_retention(_summary(spark, source_dir))
+
+
+WEEKLY_USER_RETENTION_SQL = f"""
+WITH a AS (SELECT DISTINCT user_id, CAST(date_trunc('week', ts) AS DATE) AS week FROM ({SESSION_SUMMARY_SQL}) s
+           WHERE ts IS NOT NULL AND user_id IS NOT NULL),
+c AS (SELECT user_id, min(week) AS cohort_week FROM a GROUP BY user_id),
+n AS (SELECT cohort_week, count(*) AS cohort_size FROM c GROUP BY cohort_week)
+SELECT c.cohort_week, CAST(datediff('day', c.cohort_week, a.week) // 7 AS BIGINT) AS weeks_since,
+       count(*) AS active_users, n.cohort_size, count(*) / n.cohort_size AS retention
+FROM a JOIN c ON a.user_id = c.user_id JOIN n ON n.cohort_week = c.cohort_week
+GROUP BY c.cohort_week, weeks_since, n.cohort_size
+"""
+
+
 def session_unique_check(spark: SparkSession, source_dir: str) -> DataFrame:
     return quality.repeated_values(_summary(spark, source_dir), "session_id")
 
@@ -111,7 +127,17 @@ FROM ({SESSION_SUMMARY_SQL}) s
 
 
 def primary_key_check(spark: SparkSession, source_dir: str) -> DataFrame:
-    return quality.most_frequent_key(_summary(spark, source_dir), "session_id")
+    """The most frequent session id of the summary; a repeated one is also logged as an error.
+
+    :func:`publish_summary` raises on the same condition.
+    """
+    store = TableStore(spark, work_dir(spark, "session-key"))
+    store.replace("key_report", quality.most_frequent_key(_summary(spark, source_dir), "session_id"))
+    report = store.read("key_report")
+    found = report.first()
+    if not found["passed"]:
+        log.error("session_id is no primary key: %s has %d rows", found["session_id"], found["n_records"])
+    return report
 
 
 PRIMARY_KEY_CHECK_SQL = f"""
@@ -122,8 +148,16 @@ FROM (SELECT 1 AS one) o LEFT JOIN best b ON true
 """
 
 
-def quarantine_session_rows(spark: SparkSession, source_dir: str) -> DataFrame:
-    return sessions.quarantine_rows(_channels(spark, source_dir))
+def quarantine_session_rows(spark: SparkSession, source_dir: str, store: TableStore | None = None) -> DataFrame:
+    """Load the landed rows that keep the column rules; return the quarantined rest.
+
+    Writes the tables ``user_session_channel`` and ``session_quarantine``.
+    """
+    store = store or TableStore(spark, work_dir(spark, "session-quarantine"))
+    passing, rejected = quality.split_by_rules(_channels(spark, source_dir), sessions.CHANNEL_RULES)
+    store.replace("session_quarantine", rejected.select("user_id", "session_id", "channel", "src_file", "reason"))
+    store.replace("user_session_channel", passing)
+    return store.read("session_quarantine")
 
 
 QUARANTINE_SESSION_ROWS_SQL = """
@@ -141,7 +175,7 @@ def snapshot_sessions_by_timestamp(spark: SparkSession, source_dir: str) -> Data
     """Two snapshot runs of the session summary; each run rewrites only the
     open versions and appends the versions it closed."""
     channels, times = _channels(spark, source_dir), _times(spark, source_dir)
-    history = HistoryStore(TableStore(spark, work_dir(spark, "session-history")), "session_history")
+    history = HistoryStore(TableStore(spark, work_dir(spark, "session-history")), "session_history", "session_id")
     empty = snapshots.empty_history(sessions.snapshot_source(channels, times, FIRST_RUN_CUTOFF))
     first_ts = dt.datetime.combine(FIRST_RUN_CUTOFF, dt.time()) + dt.timedelta(days=1)
     for cutoff, run_ts in ((FIRST_RUN_CUTOFF, first_ts), (SECOND_RUN_CUTOFF, SECOND_RUN_TS)):
@@ -208,24 +242,15 @@ def publish_summary(store: TableStore, summary: DataFrame) -> int:
                          check=lambda written: quality.assert_primary_key(written, "session_id"))
 
 
-def build_session_history(spark: SparkSession, source_dir: str,
-                          run_ts: dt.datetime = SECOND_RUN_TS) -> DataFrame:
+def build_session_history(spark: SparkSession, source_dir: str, run_ts: dt.datetime = SECOND_RUN_TS,
+                          store: TableStore | None = None) -> DataFrame:
     """Build the models, test the summary and snapshot it only if every test passes.
 
-    Returns the test report; the history is written next to it when tests pass.
+    Returns the test report.  Pass the same ``store`` on every run to keep the
+    history growing; without one the run starts from empty tables.
     """
-    channels, times = _channels(spark, source_dir), _times(spark, source_dir)
-    store = TableStore(spark, work_dir(spark, "session-build"))
-    summary = sessions.session_summary(channels, times)
-    store.replace("session_summary", summary)
-    report = sessions.summary_checks(store.read("session_summary"))
-    store.replace("session_checks", report)
-    report = store.read("session_checks")
-    if report.where(F.col("status") != "pass").limit(1).count() == 0:
-        history = HistoryStore(store, "session_history")
-        empty = snapshots.empty_history(sessions.snapshot_source(channels, times))
-        history.apply(lambda current: sessions.snapshot_run(current, channels, times, None, run_ts), empty)
-    return report
+    store = store or TableStore(spark, work_dir(spark, "session-build"))
+    return sessions.build_history(store, _channels(spark, source_dir), _times(spark, source_dir), run_ts)
 
 
 # ---- landed files and streams --------------------------------------------------

@@ -45,6 +45,16 @@ def unique_source(source: DataFrame, key: str) -> DataFrame:
     return agg.where(F.col("_n") == 1).select(key, *[F.col(f"_r.{c}").alias(c) for c in cols])
 
 
+def open_after_last_close(versions: DataFrame, closed: DataFrame, key: str) -> DataFrame:
+    """``versions`` with no open version starting before its key's last close in ``closed``.
+
+    Only a key that left the source and came back with an old timestamp is moved.
+    """
+    closes = closed.groupBy(key).agg(F.max("valid_to").alias("_closed"))
+    start = F.when(F.col("valid_to").isNull(), F.greatest("valid_from", "_closed")).otherwise(F.col("valid_from"))
+    return versions.join(closes, key, "left").withColumn("valid_from", start).select(*versions.columns)
+
+
 def _merge(history: DataFrame, source: DataFrame, key: str, changed: Column, new_ts: Column,
            close_at: Column, run_ts: Column, invalidate_hard_deletes: bool) -> DataFrame:
     cols = source.columns
@@ -65,15 +75,15 @@ def _merge(history: DataFrame, source: DataFrame, key: str, changed: Column, new
     fresh = F.struct(*[F.col(key if c == key else f"_s_{c}").alias(c) for c in cols],
                      scd_id(F.col(key), new_ts).alias("scd_id"),
                      new_ts.cast("timestamp_ntz").alias("updated_at"),
-                     new_ts.cast("timestamp_ntz").alias("valid_from"),
+                     F.greatest(new_ts.cast("timestamp_ntz"), F.col("_o_valid_from")).alias("valid_from"),
                      F.lit(None).cast("timestamp_ntz").alias("valid_to"))
     keep = old(F.col("_o_valid_to"))
     gone = old(F.greatest(run_ts, F.col("_o_valid_from"))) if invalidate_hard_deletes else keep
-    versions = (F.when(in_o & in_s & changed, F.array(old(close_at), fresh))
+    versions = (F.when(in_o & in_s & changed, F.array(old(F.greatest(close_at, F.col("_o_valid_from"))), fresh))
                 .when(in_o & in_s, F.array(keep))
                 .when(in_o, F.array(gone))
                 .otherwise(F.array(fresh)))
-    merged = j.select(F.explode(versions).alias("v")).select("v.*")
+    merged = open_after_last_close(j.select(F.explode(versions).alias("v")).select("v.*"), closed, key)
     return closed.select(*merged.columns).unionByName(merged)
 
 
@@ -83,9 +93,9 @@ def snapshot_by_timestamp(history: DataFrame, source: DataFrame, key: str, updat
 
     A key whose ``updated_at`` is later than its open version's closes that
     version at the new time and opens a new one; any other difference changes
-    nothing.  A new key opens a version at its own time.  With
-    ``invalidate_hard_deletes`` an open key missing from the source is closed
-    at ``run_ts`` (never before it opened).
+    nothing.  A new key opens a version at its own time, a returning one no
+    earlier than its last close.  With ``invalidate_hard_deletes`` an open key
+    missing from the source is closed at ``run_ts`` (never before it opened).
     """
     ts = F.col(f"_s_{updated_at}")
     changed = ts > F.col("_o_updated_at")

@@ -1,10 +1,10 @@
 """Versioned Parquet tables: create, replace in one step, append, publish after checks.
 
-A table is a folder of numbered versions, ``<root>/<name>/v000001`` and so on.
-Readers take the highest version.  A new version is written to a candidate
-folder first and becomes visible by one directory rename, so a failed write or
-a failed check leaves the live version untouched, and the previous version is
-kept for rollback.  One writer per table is assumed.
+A table is a folder of numbered versions, ``<root>/<name>/v000001-<random>``.
+A version is written in place, and a marker file added last makes it visible.
+Readers take the highest marked version, so a failed write or a failed check
+leaves the live version untouched, and no folder is ever renamed, which object
+stores do slowly and not in one step.  One writer per table is assumed.
 
 File-system calls go through Hadoop's ``FileSystem`` of the session, so the
 same code works on local disk, HDFS or an object store.
@@ -19,7 +19,9 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-_VERSION = re.compile(r"^v(\d+)$")
+_VERSION = re.compile(r"^v(\d+)-\w+$")
+# The file that makes a version visible; Spark skips names with an underscore.
+PUBLISHED = "_PUBLISHED"
 
 
 class TableStore:
@@ -31,25 +33,28 @@ class TableStore:
         jvm = spark.sparkContext._jvm
         self._Path = jvm.org.apache.hadoop.fs.Path
         self._fs = self._Path(self.root).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        self._written: dict[str, list[str]] = {}
 
     # ---- paths and versions -------------------------------------------------
 
     def table_dir(self, name: str) -> str:
         return f"{self.root}/{name}"
 
-    def version_path(self, name: str, version: int) -> str:
-        return f"{self.table_dir(name)}/v{version:06d}"
-
-    def versions(self, name: str) -> list[int]:
+    def version_paths(self, name: str) -> dict[int, str]:
+        """Folder of every published version, oldest first."""
         folder = self._Path(self.table_dir(name))
         if not self._fs.exists(folder):
-            return []
-        found = []
+            return {}
+        found = {}
         for status in self._fs.listStatus(folder):
-            m = _VERSION.match(status.getPath().getName())
-            if status.isDirectory() and m:
-                found.append(int(m.group(1)))
-        return sorted(found)
+            path = status.getPath()
+            m = _VERSION.match(path.getName())
+            if m and self._fs.exists(self._Path(path, PUBLISHED)):
+                found[int(m.group(1))] = f"{self.table_dir(name)}/{path.getName()}"
+        return dict(sorted(found.items()))
+
+    def versions(self, name: str) -> list[int]:
+        return list(self.version_paths(name))
 
     def current_version(self, name: str) -> int | None:
         v = self.versions(name)
@@ -61,10 +66,10 @@ class TableStore:
     # ---- reading --------------------------------------------------------------
 
     def read(self, name: str, version: int | None = None) -> DataFrame:
-        v = self.current_version(name) if version is None else version
-        if v is None:
-            raise FileNotFoundError(f"table {name} does not exist under {self.root}")
-        return self.spark.read.parquet(self.version_path(name, v))
+        paths = self.version_paths(name)
+        if not paths or version not in (None, *paths):
+            raise FileNotFoundError(f"table {name}, version {version or 'current'}, does not exist under {self.root}")
+        return self.spark.read.parquet(paths[version or max(paths)])
 
     # ---- writing --------------------------------------------------------------
 
@@ -77,34 +82,45 @@ class TableStore:
 
     def replace(self, name: str, df: DataFrame,
                 check: Callable[[DataFrame], None] | None = None) -> int:
-        """Write ``df`` as the next version and publish it in one rename.
+        """Write ``df`` as the next version and publish it with a marker file.
 
-        ``check`` runs on the written candidate (not on the lazy input, so the
+        ``check`` runs on the written rows (not on the lazy input, so the
         checked rows are the published rows).  If the write or the check
-        fails, the candidate this call made is removed and the live version
+        fails, the folder this call made is removed and the live version
         stays as it was.
         """
-        candidate = f"{self.table_dir(name)}/_candidate-{uuid.uuid4().hex[:12]}"
+        version = (self.current_version(name) or 0) + 1
+        path = f"{self.table_dir(name)}/v{version:06d}-{uuid.uuid4().hex[:12]}"
         try:
-            df.write.mode("errorifexists").parquet(candidate)
+            df.write.mode("errorifexists").parquet(path)
             if check is not None:
-                check(self.spark.read.parquet(candidate))
+                check(self.spark.read.parquet(path))
+            self._fs.create(self._Path(path, PUBLISHED), False).close()
         except BaseException:
-            if self._fs.exists(self._Path(candidate)):
-                self._fs.delete(self._Path(candidate), True)
+            if self._fs.exists(self._Path(path)):
+                self._fs.delete(self._Path(path), True)
             raise
-        version = (self.current_version(name) or 0) + 1
-        if not self._fs.rename(self._Path(candidate), self._Path(self.version_path(name, version))):
-            raise OSError(f"could not publish {candidate} as version {version} of {name}")
+        self._written.setdefault(name, []).append(path)
         return version
 
+    def drop_replaced(self, name: str) -> None:
+        """Remove the versions that this object wrote and has since replaced.
+
+        DataFrames that still read them fail afterwards.
+        """
+        *replaced, current = self._written.get(name, [None])
+        for path in replaced:
+            self._fs.delete(self._Path(path), True)
+        if replaced:
+            self._written[name] = [current]
+
     def append(self, name: str, df: DataFrame) -> None:
         """Add the rows of ``df`` to the current version (files commit as one job)."""
-        v = self.current_version(name)
-        if v is None:
-            self.replace(name, df)
+        paths = self.version_paths(name)
+        if paths:
+            df.write.mode("append").parquet(paths[max(paths)])
         else:
-            df.write.mode("append").parquet(self.version_path(name, v))
+            self.replace(name, df)
 
 
 def materialize(df: DataFrame, name: str, kind: str = "table", store: TableStore | None = None) -> DataFrame:

@@ -10,8 +10,9 @@ their measured size allows.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.functions.dates import day_strings, parse_partial_date
@@ -77,6 +78,34 @@ def ingest(store: TableStore, responses: DataFrame, load_date: dt.date = LOAD_DA
     return counts[0].unionByName(counts[1]).unionByName(counts[2]).withColumnRenamed("count", "row_count")
 
 
+def fetch_gaps(responses: DataFrame) -> DataFrame:
+    """``(kind, id, times_asked)``: ids that responses name but never deliver.
+
+    Album searches name albums, and albums name their artists and tracks.
+    ``times_asked`` counts the responses, failed ones too, whose request listed the id.
+    """
+    def entry(kind: str, id_: Column, what: str) -> Column:
+        return F.struct(F.lit(kind).alias("kind"), id_.alias("id"), F.lit(what).alias("what"))
+
+    album = F.col("album")
+    in_albums = F.array(F.array(entry("album", album["id"], "delivered")),
+                        F.transform(album["artists"], lambda a: entry("artist", a["id"], "named")),
+                        F.transform(album["tracks"]["items"], lambda t: entry("track", t["id"], "named")))
+    kind = F.regexp_extract("endpoint", "^(album|track|artist)s$", 1)
+    asked = F.array_distinct(F.split(F.regexp_extract("request", "ids=([^&]*)", 1), ","))
+    entries = [
+        catalog.album_search_ids(responses).select(entry("album", F.col("album_id"), "named").alias("e")),
+        catalog.album_entries(responses).select(F.explode(F.flatten(F.array_compact(in_albums))).alias("e")),
+        catalog.track_detail_records(responses).select(entry("track", F.col("track.id"), "delivered").alias("e")),
+        catalog.artist_details(responses).select(entry("artist", F.col("artist_id"), "delivered").alias("e")),
+        responses.where(kind != "").select(kind.alias("kind"), F.explode(asked).alias("id"), F.lit("asked").alias("what"))
+        .select(F.struct("kind", "id", "what").alias("e"))]
+    counts = (reduce(DataFrame.unionAll, entries).select("e.*").where(F.col("id") != "").groupBy("kind", "id")
+              .agg(*[F.count_if(F.col("what") == what).alias(what) for what in ("named", "delivered", "asked")]))
+    return (counts.where((F.col("named") > 0) & (F.col("delivered") == 0))
+            .select("kind", "id", F.col("asked").alias("times_asked")))
+
+
 def track_search_counts_by_year(search_rows: DataFrame) -> DataFrame:
     """Found tracks per searched year (the four digits after ``year:``)."""
     year = F.nullif(F.regexp_extract("request", r"year:(\d{4})", 1), F.lit("")).cast("long")

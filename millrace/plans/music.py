@@ -56,6 +56,16 @@ def dated_track_pairs(track_stats: DataFrame, album_tracks: DataFrame) -> DataFr
     return stage_tracks(track_stats).join(albums, "track_id")
 
 
+def track_album_rows(tracks: DataFrame, albums: DataFrame) -> DataFrame:
+    """Tracks joined to staged albums, with the columns that marts over both use.
+
+    A build writes these rows once for all of its marts.
+    """
+    return tracks.join(albums, "track_id").select(
+        "track_id", "track_popularity", "explicit", "track_name", "duration_sec", "album_name", "release_date",
+        "artist_id", "artist_0")
+
+
 def track_album_artist_rows(tracks: DataFrame, albums: DataFrame, artists: DataFrame) -> DataFrame:
     """Tracks joined to staged albums on track_id, then to staged artists on artist_id.
 
@@ -150,8 +160,12 @@ def one_hit_wonders(albums: DataFrame) -> DataFrame:
 
 def short_popular_tracks(tracks: DataFrame, albums: DataFrame, max_sec: float = 90, k: int = 10) -> DataFrame:
     """The ``k`` most popular tracks shorter than ``max_sec`` seconds."""
-    pairs = tracks.join(albums.where(F.col("duration_sec") < max_sec), "track_id")
-    best = top_k(pairs, [F.col("track_popularity").desc_nulls_last(), F.col("track_id").asc_nulls_last()], k)
+    return short_popular_rows(tracks.join(albums, "track_id"), max_sec, k)
+
+
+def short_popular_rows(pairs: DataFrame, max_sec: float = 90, k: int = 10) -> DataFrame:
+    """:func:`short_popular_tracks` of rows already joined."""
+    best = top_k(pairs.where(F.col("duration_sec") < max_sec), [F.col("track_popularity").desc_nulls_last(), F.col("track_id").asc_nulls_last()], k)
     return best.select("track_name", "artist_0", "duration_sec", "track_popularity")
 
 
@@ -185,7 +199,12 @@ def top_artists_followers_and_popularity(rows: DataFrame) -> DataFrame:
 
 def top_tracks(albums: DataFrame, tracks: DataFrame, min_popularity: int = 80) -> DataFrame:
     """Staged tracks with popularity of at least ``min_popularity``."""
-    return (albums.join(tracks.where(F.col("track_popularity") >= min_popularity), "track_id")
+    return top_rows(albums.join(tracks, "track_id"), min_popularity)
+
+
+def top_rows(pairs: DataFrame, min_popularity: int = 80) -> DataFrame:
+    """:func:`top_tracks` of rows already joined."""
+    return (pairs.where(F.col("track_popularity") >= min_popularity)
             .select("track_id", "track_name", "album_name", "track_popularity", "release_date",
                     "artist_id", "artist_0"))
 

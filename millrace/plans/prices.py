@@ -12,11 +12,14 @@ import datetime as dt
 import logging
 from collections.abc import Iterable
 from dataclasses import dataclass
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import (DateType, DoubleType, LongType, StringType, StructField, StructType)
 
+from millrace.functions.numbers import nan_to_null
 from millrace.operators import forecast, incremental
 from millrace.operators.table_store import TableStore
 from millrace.sources import prices as price_sources
@@ -51,6 +54,72 @@ class UpdateReport:
     deleted: DataFrame
 
 
+def append_bars(store: TableStore, downloads: DataFrame, as_of: dt.date, table: str = "stock_prices") -> DataFrame:
+    """Append each symbol's bars after its stored mark, and return them.
+
+    The new bars are also kept as table ``appended_bars`` and counted per symbol
+    in ``append_report``.
+    """
+    marks = incremental.high_water_marks(store.read(table))
+    found = incremental.rows_after_marks(price_sources.normalize_bars(downloads), marks, as_of)
+    store.replace("appended_bars", found.select(*STORED_SCHEMA.fieldNames()))
+    new = store.read("appended_bars")
+    store.append(table, new.sortWithinPartitions("stock_symbol", "date"))
+    store.replace("append_report", incremental.rows_per_key(new, name="rows_added"))
+    return new
+
+
+def reconciled_bars(stored: DataFrame, downloads: DataFrame) -> DataFrame:
+    """Stored bars with a download laid over them, one row per symbol and day.
+
+    A downloaded number replaces the stored one; a missing one does not.
+    Repeated rows of a day first become one, each column its greatest present
+    value.  ``change`` says whether the day was ``added``, ``revised`` or ``kept``.
+    """
+    columns = ["open", "close", "min", "max", "volume"]
+
+    def daily(bars: DataFrame, name: str) -> DataFrame:
+        greatest = F.struct(*[F.max(nan_to_null(c)).alias(c) for c in columns])
+        return bars.groupBy("stock_symbol", "date").agg(greatest.alias(name))
+
+    both = daily(stored, "old").join(daily(price_sources.bars_with_gaps(downloads), "new"), ["stock_symbol", "date"],
+                                     "full_outer")
+    values = both.select("stock_symbol", "date", "old", *[
+        F.coalesce(f"new.{c}", f"old.{c}", *([F.lit(0)] if c == "volume" else [])).alias(c) for c in columns])
+    same = reduce(and_, [F.col(c).eqNullSafe(F.col(f"old.{c}")) for c in columns])
+    change = F.when(F.col("old").isNull(), "added").when(same, "kept").otherwise("revised")
+    return values.select("stock_symbol", "date", *columns, change.alias("change"))
+
+
+def reconcile_prices(store: TableStore, downloads: DataFrame, table: str = "stock_prices") -> DataFrame:
+    """Replace the stored table with its reconciled rows, and return them with their change.
+
+    ``reconcile_report`` counts the changes per symbol.
+    """
+    store.replace("reconciled_prices", reconciled_bars(store.read(table), downloads))
+    found = store.read("reconciled_prices")
+    store.replace(table, found.drop("change"))
+    store.replace("reconcile_report", found.groupBy("stock_symbol").agg(
+        *[F.count_if(F.col("change") == c).alias(f"rows_{c}") for c in ("added", "revised")]))
+    return found
+
+
+def fit_model(store: TableStore, prices: DataFrame, series: str = "stock_symbol", time: str = "date",
+              target: str = "close") -> DataFrame:
+    """Fit every series and write the parameters as table ``forecast_model``.
+
+    Series that could not be fitted are listed with the reason in
+    ``skipped_series``; the log says how many there are of each kind.
+    """
+    store.replace("forecast_model", forecast.fit_drift(prices, series, time, target))
+    params = store.read("forecast_model")
+    store.replace("skipped_series", params.where(F.col("status") != forecast.FITTED).select(series, "status"))
+    for row in store.read("skipped_series").groupBy("status").count().collect():
+        log.warning("forecast skipped %d series (%s), listed in %s", row["count"], row["status"],
+                    store.table_dir("skipped_series"))
+    return params
+
+
 def update_prices(store: TableStore, downloads: DataFrame, as_of: dt.date, table: str = "stock_prices",
                   keep: int = 180, backfill_days: int = 180) -> UpdateReport:
     """Append each symbol's bars after its stored mark, then keep its newest rows.
@@ -60,7 +129,7 @@ def update_prices(store: TableStore, downloads: DataFrame, as_of: dt.date, table
     executor recomputes its part from those files.  The append and the
     retention commit together: the next version holds the stored rows plus
     the new ones (written oldest first per symbol) minus the rows retention
-    deletes, published with one rename, so a failed run changes nothing.
+    deletes, published in one step, so a failed run changes nothing.
     The version the run started from is kept.  A rerun with the same
     download adds and deletes nothing.
     """
@@ -86,6 +155,7 @@ def replay_updates(store: TableStore, daily_downloads: Iterable[tuple[dt.date, D
     for day, downloads in sorted(daily_downloads, key=lambda p: p[0]):
         update_prices(store, downloads, day, table, keep)
         log.info("price update for %s committed as version %s", day, store.current_version(table))
+        store.drop_replaced(table)
 
 
 def forecast_prices(store: TableStore, prices: DataFrame, periods: int = 7,
@@ -98,11 +168,7 @@ def forecast_prices(store: TableStore, prices: DataFrame, periods: int = 7,
     """
     training = forecast.training_points(prices, series, time, target)
     training.createOrReplaceTempView("price_training")
-    store.replace("forecast_model", forecast.fit_drift(prices, series, time, target))
-    params = store.read("forecast_model")
-    skipped = params.where(F.col("status") != forecast.FITTED)
-    for row in skipped.groupBy("status").count().collect():
-        log.info("forecast skipped %d series: %s", row["count"], row["status"])
+    params = fit_model(store, prices, series, time, target)
     store.replace("forecast_metrics", forecast.evaluate_drift(prices, series=series, time=time, target=target))
     store.replace("forecast", forecast.predict_drift(params, periods, series=series))
     store.replace("forecast_final", forecast.actuals_with_forecast(prices, store.read("forecast"), series, time,

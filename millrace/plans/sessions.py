@@ -8,11 +8,13 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from millrace.functions.hashing import scd_id
 from millrace.operators import quality, snapshots
+from millrace.operators.history_store import HistoryStore
+from millrace.operators.table_store import TableStore
 
 # Column rules of the raw session-channel table.
 CHANNEL_RULES = [
@@ -74,6 +76,22 @@ def approx_monthly_active_users(summary: DataFrame, rsd: float = 0.01) -> DataFr
                  F.approx_count_distinct("session_id", rsd).alias("sessions")))
 
 
+def weekly_user_retention(summary: DataFrame) -> DataFrame:
+    """Per week of first activity: how many of its users are active in each later week.
+
+    Sessions are reduced to distinct (user, week) rows first, so a busy user
+    weighs no more than their number of weeks.
+    """
+    weeks = active_rows(summary).select("user_id", F.trunc(F.col("ts").cast("date"), "week").alias("week")).distinct()
+    cohort = F.min("week").over(Window.partitionBy("user_id"))
+    counts = (weeks.withColumn("cohort_week", cohort)
+              .groupBy("cohort_week", F.expr("CAST(datediff(week, cohort_week) DIV 7 AS BIGINT)").alias("weeks_since"))
+              .agg(F.count(F.lit(1)).alias("active_users")))
+    size = F.max("active_users").over(Window.partitionBy("cohort_week"))  # everyone is active in the first week
+    return (counts.withColumn("cohort_size", size)
+            .withColumn("retention", F.col("active_users") / F.col("cohort_size")))
+
+
 def session_version_ids(summary: DataFrame) -> DataFrame:
     return summary.select("session_id", "ts", scd_id("session_id", "ts").alias("scd_id"))
 
@@ -85,12 +103,6 @@ def summary_checks(summary: DataFrame) -> DataFrame:
     return report.select(F.col("test").alias("check_name"), "failures", "status")
 
 
-def quarantine_rows(session_channels: DataFrame) -> DataFrame:
-    """Landed channel rows that break a column rule, with the first reason."""
-    _, rejected = quality.split_by_rules(session_channels, CHANNEL_RULES)
-    return rejected.select("user_id", "session_id", "channel", "src_file", "reason")
-
-
 # ---- history ---------------------------------------------------------------
 
 def snapshot_source(channels: DataFrame, times: DataFrame, cutoff: dt.date | None = None) -> DataFrame:
@@ -116,6 +128,25 @@ def snapshot_run(history: DataFrame, channels: DataFrame, times: DataFrame, cuto
                                            invalidate_hard_deletes=True)
 
 
+def build_history(store: TableStore, channels: DataFrame, times: DataFrame, run_ts: dt.datetime) -> DataFrame:
+    """One scheduled run over the tables kept in ``store``: build, test, snapshot.
+
+    Writes the summary and its test report.  Only when every test passes, the
+    tested summary is merged into the type-2 history ``session_history``;
+    otherwise the history stays as it was.  Returns the report.
+    """
+    store.replace("session_summary", session_summary(channels, times))
+    summary = store.read("session_summary")
+    store.replace("session_checks", summary_checks(summary))
+    report = store.read("session_checks")
+    if report.where(F.col("status") != "pass").isEmpty():
+        source = summary.where(F.col("ts").isNotNull())
+        HistoryStore(store, "session_history", "session_id").apply(
+            lambda current: snapshots.snapshot_by_timestamp(current, source, "session_id", "ts", run_ts),
+            snapshots.empty_history(source))
+    return report
+
+
 def replayed_history(channels: DataFrame, times: DataFrame, first_cutoff: dt.date,
                      last_cutoff: dt.date) -> DataFrame:
     """History after one daily snapshot run per cutoff day, computed in one pass.

@@ -90,4 +90,17 @@ def test_failed_write_leaves_live_version(spark, tmp_path):
     with pytest.raises(Exception):
         store.replace("t", failing)
     assert store.versions("t") == [1] and store.read("t").count() == 2
-    assert [n for n in os.listdir(tmp_path / "t") if n.startswith("_candidate")] == []
+    assert len([n for n in os.listdir(tmp_path / "t") if not n.startswith(".")]) == 1
+
+
+def test_unmarked_version_is_invisible_and_replaced_ones_can_go(spark, tmp_path):
+    from millrace.operators.table_store import TableStore
+    store = TableStore(spark, str(tmp_path))
+    store.replace("t", spark.range(2))
+    spark.range(9).write.parquet(str(tmp_path / "t" / "v000002-interrupted"))
+    assert store.versions("t") == [1] and store.read("t").count() == 2
+    store.replace("t", spark.range(3))
+    TableStore(spark, str(tmp_path)).drop_replaced("t")  # wrote nothing, removes nothing
+    assert store.versions("t") == [1, 2]
+    store.drop_replaced("t")
+    assert store.versions("t") == [2] and store.read("t").count() == 3

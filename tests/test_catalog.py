@@ -20,7 +20,7 @@ from tests.oracle import assert_same_rows
 WITH_SQL = ["album_search_ids", "flatten_album_payloads", "first_artist_per_track", "parse_track_details",
             "parse_artist_details", "parse_track_search", "track_search_counts_by_year", "released_recently",
             "recent_release_counts", "album_artist_ids", "lookup_details_by_ids", "conform_track_rows",
-            "conform_artist_rows"]
+            "conform_artist_rows", "catalog_fetch_gaps"]
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])

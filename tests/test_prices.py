@@ -14,6 +14,7 @@ from tests.oracle import assert_same_rows
 
 WITH_SQL = ["parse_daily_series", "refresh_daily_prices", "normalize_price_bars", "price_high_water_marks",
             "append_new_bars", "retain_latest_bars", "retention_deleted_bars", "update_daily_prices",
+            "reconcile_price_history",
             "fit_price_forecast", "predict_price_forecast", "evaluate_price_forecast", "forecast_daily_prices"]
 
 
@@ -73,3 +74,35 @@ def test_update_rerun_adds_nothing(spark, sf_small, tmp_path):
     report = flows.update_prices(store, downloads, jobs.AS_OF)
     assert report.added.count() == 0 and report.deleted.count() == 0
     assert sorted(map(tuple, store.read("stock_prices").collect()), key=str) == first
+
+
+def test_append_and_fit_write_their_reports(spark, tmp_path):
+    from millrace.operators.table_store import TableStore
+    from millrace.plans import prices as flows
+    store = TableStore(spark, str(tmp_path))
+    columns = "stock_symbol string, date date, open double, close double, min double, max double, volume long"
+    days = [D(2024, 6, d) for d in (3, 4, 5)]
+    store.replace("stock_prices", spark.createDataFrame(
+        [("A", day, 1.0, 1.0, 1.0, 1.0, 1) for day in days] + [("B", days[0], 1.0, 1.0, 1.0, 1.0, 1)], columns))
+    downloads = spark.createDataFrame(
+        [(s, dt.datetime(2024, 6, d), 2.0, 2.0, 2.0, 2.0, 2.0) for s, d in (("A", 5), ("A", 6), ("B", 4), ("B", 5))],
+        "symbol string, bar_time timestamp, open double, high double, low double, close double, volume double")
+    assert flows.append_bars(store, downloads, D(2024, 6, 28)).count() == 3
+    assert store.read("stock_prices").count() == 7
+    assert {tuple(r) for r in store.read("append_report").collect()} == {("A", 1), ("B", 2)}
+    flows.fit_model(store, store.read("stock_prices").where("stock_symbol = 'A' OR date < '2024-06-05'"))
+    assert [tuple(r) for r in store.read("skipped_series").collect()] == [("B", "too_few_points")]
+
+
+def test_reconciling_again_changes_nothing(spark, sf_small, tmp_path):
+    from millrace.operators.table_store import TableStore
+    from millrace.plans import prices as flows
+    from millrace.sources.tables import read_source
+    store = TableStore(spark, str(tmp_path))
+    store.replace("stock_prices", read_source(spark, sf_small, "price_history"))
+    downloads = read_source(spark, sf_small, "price_downloads")
+    first = flows.reconcile_prices(store, downloads)
+    again = flows.reconcile_prices(store, downloads)
+    assert {r.change for r in first.select("change").distinct().collect()} == {"added", "revised", "kept"}
+    assert again.where("change <> 'kept'").isEmpty()
+    assert first.drop("change").exceptAll(again.drop("change")).isEmpty()

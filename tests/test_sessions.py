@@ -16,7 +16,7 @@ from tests.oracle import assert_same_rows
 
 WITH_SQL = ["stage_session_channels", "stage_session_times", "session_summary", "monthly_active_users",
             "session_unique_check", "session_not_null_check", "session_version_ids", "primary_key_check",
-            "quarantine_session_rows", "channel_mix_by_month",
+            "quarantine_session_rows", "channel_mix_by_month", "weekly_user_retention",
             "snapshot_sessions_by_timestamp"]
 
 
@@ -138,7 +138,7 @@ def test_split_history_equals_full_merges(spark, sf_small, tmp_path):
     full = empty
     for cutoff, run_ts in runs:
         full = spark.createDataFrame(sessions.snapshot_run(full, ch, tm, cutoff, run_ts).collect(), empty.schema)
-    split = HistoryStore(TableStore(spark, str(tmp_path)), "h")
+    split = HistoryStore(TableStore(spark, str(tmp_path)), "h", "session_id")
     for cutoff, run_ts in runs:
         split.apply(lambda cur, c=cutoff, r=run_ts: sessions.snapshot_run(cur, ch, tm, c, r), empty)
     assert sorted(map(tuple, split.read(empty).collect()), key=str) == sorted(map(tuple, full.collect()), key=str)
@@ -159,3 +159,48 @@ def test_most_frequent_key_ties_to_smallest(spark):
     df = spark.createDataFrame([("b",), ("b",), ("a",), ("a",), ("c",)], "session_id string")
     r = most_frequent_key(df, "session_id").first()
     assert (r.session_id, r.n_records, r.passed) == ("a", 2, False)
+
+
+def test_history_grows_over_runs_that_pass_only(spark, tmp_path):
+    from millrace.operators.history_store import HistoryStore
+    from millrace.operators.table_store import TableStore
+    store = TableStore(spark, str(tmp_path))
+
+    def run(day, ids, times):
+        channels = spark.createDataFrame([(1, s, "a") for s in ids], "user_id long, session_id string, channel string")
+        report = sessions.build_history(
+            store, channels, spark.createDataFrame(times, "session_id string, ts timestamp_ntz"), day)
+        history = HistoryStore(store, "session_history", "session_id").read(None)
+        return {r.status for r in report.collect()}, sorted(
+            ((r.session_id, r.updated_at, r.valid_from, r.valid_to) for r in history.collect()), key=str)
+
+    jan, feb, mar, apr = (T(2024, m, 1) for m in (1, 2, 3, 4))
+    assert run(T(2024, 1, 2), ["s", "t"], [("s", jan), ("t", jan)]) == (
+        {"pass"}, [("s", jan, jan, None), ("t", jan, jan, None)])
+    closed = [("s", jan, jan, None), ("t", jan, jan, feb)]
+    assert run(feb, ["s"], [("s", jan)]) == ({"pass"}, closed)
+    # a repeated session id fails its test and leaves the history alone
+    assert run(mar, ["s", "s"], [("s", mar)]) == ({"pass", "fail"}, closed)
+    # the session comes back with its old time: it opens at its last close
+    assert run(apr, ["s", "t"], [("s", jan), ("t", jan)]) == (
+        {"pass"}, [("s", jan, jan, None), ("t", jan, jan, feb), ("t", jan, feb, None)])
+
+
+def test_returning_key_in_a_whole_history_opens_at_its_last_close(spark):
+    src = _hist(spark, [(1, "s", "a", T(2024, 1, 1))])
+    history = snapshots.empty_history(src)
+    for source, run_ts in ((src, T(2024, 1, 2)), (src.limit(0), T(2024, 2, 1)), (src, T(2024, 3, 1))):
+        merged = snapshots.snapshot_by_timestamp(history, source, "session_id", "ts", run_ts)
+        history = spark.createDataFrame(merged.collect(), history.schema)
+    assert sorted(((r.valid_from, r.valid_to) for r in history.collect()), key=str) == [
+        (T(2024, 1, 1), T(2024, 2, 1)), (T(2024, 2, 1), None)]
+
+
+def test_quarantine_loads_only_passing_rows(spark, sf_small, tmp_path):
+    from millrace.operators.table_store import TableStore
+    from millrace.sources.tables import read_source
+    store = TableStore(spark, str(tmp_path))
+    rejected = jobs.quarantine_session_rows(spark, sf_small, store).count()
+    loaded = store.read("user_session_channel")
+    assert rejected > 0 and loaded.where("user_id IS NULL OR length(session_id) > 32").isEmpty()
+    assert loaded.count() + rejected == read_source(spark, sf_small, "session_channels").count()
