@@ -130,6 +130,23 @@ def evaluate_drift(df: DataFrame, holdout: int = 7, min_points: int = 10, z: flo
     return metrics.select(series, stacked.alias("m")).select(series, "m.error_metric", "m.metric_value")
 
 
+def score_arrived(forecasts: DataFrame, actuals: DataFrame, params: DataFrame, series: str = "stock_symbol",
+                  time: str = "date", target: str = "close") -> DataFrame:
+    """Stored forecasts beside the actual values that arrived for their days.
+
+    ``horizon`` counts days since the series' last fitted point.  Repeated
+    actuals of a day give their greatest value; a NULL or NaN one does not count.
+    """
+    known = (actuals.where(F.col(target).isNotNull() & ~F.isnan(target)).groupBy(series, time)
+             .agg(F.max(target).alias("actual")))
+    made = forecasts.select(F.col("series").alias(series), F.col("ts").cast("date").alias(time), "forecast",
+                            "lower_bound", "upper_bound")
+    return (made.join(known, [series, time]).join(params.select(series, "last_date"), series)
+            .select(series, time, F.datediff(time, "last_date").cast("long").alias("horizon"), "forecast",
+                    "lower_bound", "upper_bound", "actual", (F.col("actual") - F.col("forecast")).alias("error"),
+                    F.col("actual").between(F.col("lower_bound"), F.col("upper_bound")).alias("inside")))
+
+
 def actuals_with_forecast(prices: DataFrame, forecasts: DataFrame, series: str = "stock_symbol",
                           time: str = "date", target: str = "close") -> DataFrame:
     """Actual rows and forecast rows stacked: ``(series, date, actual,

@@ -8,6 +8,8 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -140,6 +142,33 @@ MUSIC_CHECKS = _suite([
 SESSION_CHECKS = _suite([("session_summary", [("session_id", ["not_null", "unique"])])])
 
 
+def check_raw_table(df: DataFrame, name: str, keys: Sequence[str], required: Sequence[str] = (),
+                    max_lengths: Mapping[str, int] | None = None, warn_above: int = 0,
+                    error_above: int = 0) -> DataFrame:
+    """Key, presence and length checks of a raw table, each with a warning and an error outcome.
+
+    One row per check: ``(table_name, column_name, check_name, failures,
+    should_warn, should_error)``.  A key may be several columns, written with
+    commas; it is NULL when any of them is.  The row checks share one scan.
+    """
+    row_checks = [(column, "not_null", reduce(or_, [F.col(c).isNull() for c in column.split(",")]))
+                  for column in (*keys, *required)]
+    row_checks += [(column, "max_length", F.char_length(column) > length)
+                   for column, length in (max_lengths or {}).items()]
+    counted = df.agg(F.array(*[
+        F.struct(F.lit(column).alias("column_name"), F.lit(check).alias("check_name"),
+                 F.count_if(failed).alias("failures")) for column, check, failed in row_checks]).alias("checks"))
+    report = counted.select(F.inline("checks"))
+    for key in keys:
+        columns = key.split(",")
+        repeated = df.dropna(subset=columns).groupBy(*columns).count().where("count > 1")
+        report = report.unionByName(repeated.agg(F.count(F.lit(1)).alias("failures")).select(
+            F.lit(key).alias("column_name"), F.lit("unique").alias("check_name"), "failures"))
+    return report.select(F.lit(name).alias("table_name"), "column_name", "check_name", "failures",
+                         (F.col("failures") > warn_above).alias("should_warn"),
+                         (F.col("failures") > error_above).alias("should_error"))
+
+
 def run_checks(models: Mapping[str, DataFrame], checks: Sequence[Check]) -> DataFrame:
     """Run a suite and report ``(check_name, model, column_name, test,
     failures, status)``, one row per check.

@@ -14,7 +14,7 @@ from tests.oracle import assert_same_rows
 
 WITH_SQL = ["parse_daily_series", "refresh_daily_prices", "normalize_price_bars", "price_high_water_marks",
             "append_new_bars", "retain_latest_bars", "retention_deleted_bars", "update_daily_prices",
-            "reconcile_price_history",
+            "reconcile_price_history", "score_arrived_forecasts",
             "fit_price_forecast", "predict_price_forecast", "evaluate_price_forecast", "forecast_daily_prices"]
 
 

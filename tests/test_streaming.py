@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
 from millrace.jobs import sessions as jobs
@@ -59,3 +60,30 @@ def test_loader_takes_one_header_and_rejects_unreadable_values(spark, tmp_path):
     reasons = [r["reason"] for folder in ("user_session_channel", "session_timestamp")
                for r in spark.read.parquet(f"{out}/{folder}_quarantine").collect()]
     assert reasons == ["user_id unreadable", "ts unreadable"]
+
+
+def test_strict_read_fails_whichever_columns_are_used(spark, tmp_path):
+    from millrace.sources import files
+    (tmp_path / "a.csv").write_text("user_id,session_id,channel\n1,s1,x\nnotanumber,s2,y\n")
+    (tmp_path / "b.csv").write_text('user_id,session_id,channel\n1,s1,"x, ""y"""\n,s2,\n')
+    schema = "user_id bigint, session_id string, channel string"
+    bad = files.read_staged_csv(spark, str(tmp_path / "a.csv"), schema)
+    for use in (bad.count, bad.select("channel").collect, bad.collect):
+        with pytest.raises(Exception, match="does not fit"):
+            use()
+    good = files.read_staged_csv(spark, str(tmp_path / "b.csv"), schema)
+    assert good.count() == 2
+    assert [tuple(r) for r in good.collect()] == [(1, "s1", 'x, "y"'), (None, "s2", None)]
+
+
+def test_copy_records_files_without_rows(spark, tmp_path):
+    from millrace.jobs import sessions
+    staged = tmp_path / "in" / sessions.CHANNEL_DIR
+    staged.mkdir(parents=True)
+    (staged / "20240301.csv").write_text("user_id,session_id,channel\n1,s1,x\n")
+    (staged / "20240302.csv").write_text("user_id,session_id,channel\n")
+    out = str(tmp_path / "out")
+    assert sessions.copy_new_session_files(spark, str(tmp_path / "in"), out).count() == 1
+    counts = {r.src_file.split("/")[-1]: r.line_count
+              for r in spark.read.parquet(f"{out}/user_session_channel_files").collect()}
+    assert counts == {"20240301.csv": 2, "20240302.csv": 1}
