@@ -285,6 +285,7 @@ def load_session_files(spark: SparkSession, staging_root: str, out_dir: str | No
     out = out_dir or work_dir(spark, "session-load")
     for layout, folder, table in ((CHANNEL_LAYOUT, CHANNEL_DIR, "user_session_channel"),
                                   (TIME_LAYOUT, TIME_DIR, "session_timestamp")):
+        file_loads.create_table(spark, f"{out}/{table}", layout)
         file_loads.load_new_files(spark, f"{staging_root}/{folder}", staging_root, layout, out,
                                   f"{out}/_checkpoints/{table}", table)
     return file_loads.read_loaded(spark, f"{out}/user_session_channel", CHANNEL_FILE_SCHEMA)

@@ -87,3 +87,13 @@ def test_copy_records_files_without_rows(spark, tmp_path):
     counts = {r.src_file.split("/")[-1]: r.line_count
               for r in spark.read.parquet(f"{out}/user_session_channel_files").collect()}
     assert counts == {"20240301.csv": 2, "20240302.csv": 1}
+
+
+def test_load_creates_tables_before_files_land(spark, tmp_path):
+    for folder in (jobs.CHANNEL_DIR, jobs.TIME_DIR):
+        (tmp_path / "in" / folder).mkdir(parents=True)
+    out = str(tmp_path / "out")
+    assert jobs.load_session_files(spark, str(tmp_path / "in"), out).count() == 0
+    assert spark.read.parquet(f"{out}/session_timestamp").count() == 0
+    (tmp_path / "in" / jobs.CHANNEL_DIR / "20240301.csv").write_text("user_id,session_id,channel\n1,s1,x\n")
+    assert jobs.load_session_files(spark, str(tmp_path / "in"), out).count() == 1
