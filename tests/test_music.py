@@ -80,3 +80,32 @@ def test_check_report_counts_planted_faults(spark, sf_small):
 def test_build_music_marts_reports_every_check(spark, sf_small):
     report = jobs.build_music_marts(spark, sf_small).collect()
     assert len(report) == 57
+
+
+def test_marts_that_pass_extend_the_popularity_history(spark, tmp_path):
+    import datetime as dt
+
+    from millrace.operators.history_store import HistoryStore
+    from millrace.operators.table_store import TableStore
+    store, day = TableStore(spark, str(tmp_path)), dt.datetime(2024, 6, 1)
+    albums = spark.createDataFrame(
+        [("t1", "Song", 1, 60000, 60.0, "a1", "Album", "album", 1, day, "Label", 50, "r1", "Artist", day.date())],
+        "track_id string, track_name string, track_number long, duration_ms long, duration_sec double, album_id string, "
+        "album_name string, album_type string, total_tracks long, release_date timestamp, label string, "
+        "album_popularity long, artist_id string, artist_0 string, ingestion_date date")
+    artists = spark.createDataFrame(
+        [("r1", "Artist", 70, 20000, "pop", None, None, None, None, day.date())],
+        "artist_id string, name string, artist_popularity long, followers long, genre_0 string, genre_1 string, "
+        "genre_2 string, genre_3 string, genre_4 string, ingestion_date date")
+
+    def run(popularity, run_date):
+        tracks = spark.createDataFrame([("t1", p, True, run_date) for p in popularity],
+                                       "track_id string, track_popularity long, explicit boolean, ingestion_date date")
+        report = jobs.build_marts(store, albums, tracks, artists, run_date)
+        history = HistoryStore(store, "top_tracks_snapshot", "track_id").read(None)
+        return report.where("status <> 'pass'").count(), sorted(
+            (r.track_popularity, r.valid_from.day, r.valid_to and r.valid_to.day) for r in history.collect())
+
+    assert run([80], dt.date(2024, 6, 1)) == (0, [(80, 1, None)])
+    assert run([81], dt.date(2024, 6, 2)) == (0, [(80, 1, 2), (81, 2, None)])
+    assert run([82, 83], dt.date(2024, 6, 3)) == (1, [(80, 1, 2), (81, 2, None)])
