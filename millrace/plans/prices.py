@@ -54,15 +54,20 @@ class UpdateReport:
     deleted: DataFrame
 
 
+def bars_to_append(stored: DataFrame, downloads: DataFrame, as_of: dt.date) -> DataFrame:
+    """Downloaded bars after each symbol's stored mark, in the stored layout."""
+    marks = incremental.high_water_marks(stored)
+    return incremental.rows_after_marks(price_sources.normalize_bars(downloads), marks, as_of).select(
+        *STORED_SCHEMA.fieldNames())
+
+
 def append_bars(store: TableStore, downloads: DataFrame, as_of: dt.date, table: str = "stock_prices") -> DataFrame:
     """Append each symbol's bars after its stored mark, and return them.
 
     The new bars are also kept as table ``appended_bars`` and counted per symbol
     in ``append_report``.
     """
-    marks = incremental.high_water_marks(store.read(table))
-    found = incremental.rows_after_marks(price_sources.normalize_bars(downloads), marks, as_of)
-    store.replace("appended_bars", found.select(*STORED_SCHEMA.fieldNames()))
+    store.replace("appended_bars", bars_to_append(store.read(table), downloads, as_of))
     new = store.read("appended_bars")
     store.append(table, new.sortWithinPartitions("stock_symbol", "date"))
     store.replace("append_report", incremental.rows_per_key(new, name="rows_added"))

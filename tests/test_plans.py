@@ -6,6 +6,8 @@ from __future__ import annotations
 import pytest
 
 from millrace.jobs import music, prices, sessions
+from millrace.plans.prices import bars_to_append
+from millrace.sources.tables import read_source
 
 
 def plan_of(df) -> str:
@@ -37,5 +39,6 @@ def test_staging_filter_reaches_scan(spark, sf_small):
 
 
 def test_incremental_bound_reaches_scan(spark, sf_small):
-    plan = plan_of(prices.append_new_bars(spark, sf_small))
+    stored, downloads = (read_source(spark, sf_small, name) for name in ("price_history", "price_downloads"))
+    plan = plan_of(bars_to_append(stored, downloads, prices.AS_OF))
     assert "LessThan(bar_time,2024-06-29T00:00)" in plan or "LessThanOrEqual" in plan
