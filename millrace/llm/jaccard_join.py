@@ -138,7 +138,8 @@ def group_similar(sets: list[np.ndarray], percent: int, first: int = 0) -> np.nd
             # Stop where comparing the candidates costs less than a longer prefix.
             if len(probe) == len(tokens) or open_.sum() * len(tokens) <= 2 * spread[probe].sum():
                 break
-            extra = 2 * extra + 1
+            # Similar sets are only sure to share the least overlap, so never ask for more.
+            extra = min(2 * extra + 1, least_overlap(len(tokens), percent) - 1)
         near = np.flatnonzero(open_)
         if len(near):
             shared = common(tokens, None)[near]

@@ -43,6 +43,17 @@ def test_groups(table, odd_texts):
     assert [rows[k]["component_id"] for k in range(len(texts))] == group
 
 
+def test_longer_text_joins_a_family_of_shorter_copies(table):
+    """It shares 245 of its 300 shingles with each copy: just enough, and fewer than a power of two."""
+    words = [f"w{k}" for k in range(304)]
+    texts = [" ".join(words), " ".join(words[:239] + [f"p{k}" for k in range(5)])]
+    texts += [" ".join(words[:249] + [f"v{copy}x{k}" for k in range(6)]) for copy in range(30)]
+    sets, group = least_reachable(texts)
+    assert len(sets[0]) == 300 and group == [0] * len(texts)
+    found = {r["doc_id"]: r["component_id"] for r in near_duplicate_groups(table(texts)).collect()}
+    assert [found[k] for k in range(len(texts))] == group
+
+
 def test_empty_table(table):
     assert near_duplicate_groups(table([])).count() == 0
 
