@@ -7,8 +7,10 @@ coded in its longest known context, and an escape probability is paid for
 every step to a shorter one.  The language with the shortest code wins.
 
 Since the statistics are frozen, the cost of a byte depends only on its
-context.  The model therefore lists the bits of every next byte in all
-languages for each kept context, and scoring looks one row up per byte.
+context.  The model therefore lists the bits in all languages of every byte
+that was seen after a context, and scoring looks one row up per byte.  Only
+bytes that are new in their context are put together from a shorter one.  All
+contexts are kept, so a rare language loses nothing beside frequent ones.
 """
 
 from __future__ import annotations
@@ -27,9 +29,6 @@ UNDETERMINED = "und"
 # The alphabet of the trees: the first code stands for a text's start and for
 # bytes that are not letters; bytes of ASCII letters fold to lower case.
 ALPHABET = 128
-# Contexts of three bytes that the model keeps, the most frequent first.  With
-# all shorter contexts this bounds its size, whatever the corpus.
-MAX_CONTEXTS = 8192
 
 
 def byte_codes() -> np.ndarray:
@@ -98,72 +97,108 @@ def count_contexts(labelled: DataFrame, text_column: str = "text", lang_column:
     return counts.groupBy("lang", "gram").agg(F.sum("n").alias("n"))
 
 
+@dataclass(frozen=True)
+class CostTables:
+    """Bits of the next byte in every language, with all escapes resolved."""
+
+    states: np.ndarray          # number of each three-byte context; 0 if it was never seen
+    places: np.ndarray          # [state, byte]: row in ``seen``; 0 if the byte never followed
+    seen: np.ndarray            # [row, language]
+    escapes: np.ndarray         # [state, language]: bits of the step to the two-byte context
+    shorter_states: np.ndarray  # state of each two-byte context
+    shorter: np.ndarray         # [shorter state and byte, language]
+
+
 @dataclass(frozen=True)
 class LanguageModel:
-    """``bits[state, byte, language]`` and the state of every three-byte context."""
+    """How often each byte followed each three-byte context in every language."""
 
     languages: tuple[str, ...]
-    grams: np.ndarray   # context and next byte, ALPHABET ** 4 values
+    grams: np.ndarray   # context and next byte, ALPHABET ** 4 values, in order
     counts: np.ndarray  # per gram and language
 
-    def tables(self) -> tuple[np.ndarray, np.ndarray]:
-        """Resolve escapes: the state of each context and the costs of its next bytes."""
+    def tables(self) -> CostTables:
         width, languages = ALPHABET, len(self.languages)
         bits = np.full((1, width, languages), np.log2(width), np.float32)
         states = np.zeros(1, np.int32)
-        for depth in range(4):
+        for depth in range(3):
             keys = self.grams % width ** (depth + 1)
             contexts, at = np.unique(keys // width, return_inverse=True)
             seen = np.zeros((len(contexts), width, languages), np.float32)
             np.add.at(seen, (at, keys % width), self.counts)
             total, kinds = seen.sum(1, keepdims=True), (seen > 0).sum(1, keepdims=True)
             parent = bits[states[contexts % width ** max(depth - 1, 0)]]
-            with np.errstate(divide="ignore", invalid="ignore"):
-                escape = np.where(total > 0, -np.log2(kinds / (total + kinds)), 0)
-                known = -np.log2(seen / (total + kinds))
-            cost = np.where(seen > 0, known, escape + parent)
+            cost = _costs(seen, total, kinds, _escapes(total, kinds) + parent)
             shorter = states
             states = np.tile(shorter, width ** depth // len(shorter))
             states[contexts] = len(bits) + np.arange(len(contexts))
             bits = np.concatenate((bits, cost.astype(np.float32)))
-        return states, bits.reshape(-1, languages)
+        bits = bits.reshape(-1, languages)
+
+        # Few bytes follow a three-byte context, so only those have a row.
+        contexts, begins, at = np.unique(self.grams // width, return_index=True, return_inverse=True)
+        code = self.grams % width
+        total = np.add.reduceat(self.counts, begins, axis=0)
+        kinds = np.add.reduceat((self.counts > 0).astype(np.float32), begins, axis=0)
+        escapes = _escapes(total, kinds)
+        parent = bits[states[contexts[at] % width ** 2] * np.int64(width) + code]
+        cost = _costs(self.counts, total[at], kinds[at], escapes[at] + parent)
+        numbers = np.zeros(width ** 3, np.int32)
+        numbers[contexts] = 1 + np.arange(len(contexts))
+        places = np.zeros((len(contexts) + 1, width), np.int32)
+        places[at + 1, code] = 1 + np.arange(len(code))
+        none = np.zeros((1, languages), np.float32)
+        return CostTables(numbers, places, np.concatenate((none, cost.astype(np.float32))),
+                          np.concatenate((none, escapes.astype(np.float32))), states, bits)
+
+
+def _escapes(total: np.ndarray, kinds: np.ndarray) -> np.ndarray:
+    """Bits of an escape from contexts seen ``total`` times with ``kinds`` next bytes; none from unseen ones."""
+    with np.errstate(divide="ignore", invalid="ignore"):
+        return np.where(total > 0, -np.log2(kinds / (total + kinds)), 0)
+
+
+def _costs(seen: np.ndarray, total: np.ndarray, kinds: np.ndarray, escaped: np.ndarray) -> np.ndarray:
+    with np.errstate(divide="ignore", invalid="ignore"):
+        return np.where(seen > 0, -np.log2(seen / (total + kinds)), escaped)
 
 
-def fit(labelled: DataFrame, text_column: str = "text", lang_column: str = "lang",
-        max_contexts: int = MAX_CONTEXTS) -> LanguageModel:
+def fit(labelled: DataFrame, text_column: str = "text", lang_column: str = "lang") -> LanguageModel:
     """Learn the frozen trees from all labelled rows.
 
-    Only counts of the ``max_contexts`` most frequent contexts, and of shorter
-    ones, reach the driver.
+    Only the counts reach the driver; the number of contexts bounds them, not
+    that of the texts.
     """
-    counts = count_contexts(labelled, text_column, lang_column).persist()
-    context = F.shiftright("gram", 7)
-    kept = (counts.groupBy(context.alias("context")).agg(F.sum("n").alias("n"))
-            .orderBy(F.desc("n"), "context").limit(max_contexts))
-    rows = (counts.withColumn("context", context).join(F.broadcast(kept.select("context")), "context")
-            .select("lang", "gram", "n").toPandas())
-    counts.unpersist()
-    languages = tuple(sorted(rows["lang"].unique()))
-    grams, at = np.unique(rows["gram"].to_numpy(np.int64), return_inverse=True)
+    rows = count_contexts(labelled, text_column, lang_column).toArrow()
+    found = rows.column("lang").combine_chunks().dictionary_encode()
+    names = found.dictionary.to_pylist()
+    languages = tuple(sorted(names))
+    grams, at = np.unique(rows.column("gram").to_numpy().astype(np.int64), return_inverse=True)
     table = np.zeros((len(grams), max(len(languages), 1)), np.float32)
-    table[at, np.searchsorted(languages, rows["lang"])] = rows["n"]
+    column = np.array([languages.index(name) for name in names], np.int64)
+    table[at, column[found.indices.to_numpy()]] = rows.column("n").to_numpy()
     return LanguageModel(languages, grams, table)
 
 
 @lru_cache(maxsize=1)
-def _tables(key: int, grams: bytes, counts: bytes, languages: tuple[str, ...]) -> tuple[np.ndarray, np.ndarray]:
+def _tables(key: int, grams: bytes, counts: bytes, languages: tuple[str, ...]) -> CostTables:
     shaped = np.frombuffer(counts, np.float32).reshape(-1, max(len(languages), 1))
     return LanguageModel(languages, np.frombuffer(grams, np.int64), shaped).tables()
 
 
-def code_lengths(column: pa.Array, states: np.ndarray, bits: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def code_lengths(column: pa.Array, tables: CostTables) -> tuple[np.ndarray, np.ndarray]:
     """Bits of each text in each language, and its number of coded bytes."""
     context, code, offsets = context_codes(column)
     lengths = np.diff(offsets)
-    total = np.zeros((len(column), bits.shape[1]))
+    total = np.zeros((len(column), tables.seen.shape[1]))
     filled = np.flatnonzero(lengths)
     if len(filled):
-        cost = bits.take(states.take(context) * np.int64(ALPHABET) + code, axis=0)
+        state = tables.states.take(context)
+        place = tables.places.ravel().take(state * np.int64(ALPHABET) + code)
+        cost = tables.seen.take(place, axis=0)
+        new = np.flatnonzero(place == 0)
+        shorter = tables.shorter_states.take(context[new] % ALPHABET ** 2) * np.int64(ALPHABET) + code[new]
+        cost[new] = tables.escapes.take(state[new], axis=0) + tables.shorter.take(shorter, axis=0)
         total[filled] = np.add.reduceat(cost, offsets[filled], axis=0, dtype=np.float64)
     return total, lengths
 
@@ -192,7 +227,7 @@ def predict(documents: DataFrame, model: LanguageModel, id_column: str = "doc_id
             known = np.zeros(len(known), bool)
             best, score = known.astype(int), known.astype(float)
         else:
-            bits, _ = code_lengths(batch.column("text"), *_tables(*shared.value))
+            bits, _ = code_lengths(batch.column("text"), _tables(*shared.value))
             best = bits.argmin(1)
             score = 1 / np.exp2(np.maximum(bits.min(1, keepdims=True) - bits, -1000)).sum(1)
         return {"doc_id": batch.column("doc_id"),
