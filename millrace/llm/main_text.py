@@ -66,7 +66,7 @@ def parts(page: str) -> Iterator[tuple[str, str, bool, bool]]:
                 depth += -1 if closing else 1
             if depth == 0:
                 outer = ""
-            yield ("/" if closing else "") + name, "", True, False
+            yield ("/" if closing else "") + name, "", True, articles > 0
             continue
         if not closing and name not in VOID and name not in ("html", "body") and name not in ARTICLE:
             words = {w for m in MARKED.finditer(attributes) for w in re.split(r"[\s_-]+", (m[1] or m[2] or m[3] or "").lower())}
@@ -79,7 +79,7 @@ def parts(page: str) -> Iterator[tuple[str, str, bool, bool]]:
 
 def tag_places(page: str) -> Counter:
     """How often each tag stands inside and outside the marked article; empty for a page that marks none."""
-    found = Counter((tag, inside) for tag, _, _, inside in parts(page) if tag)
+    found = Counter((tag, inside and not apart) for tag, _, apart, inside in parts(page) if tag)
     return found if any(inside for _, inside in found) else Counter()
 
 
@@ -117,10 +117,14 @@ def best_run(scores: list[float]) -> tuple[int, int]:
 
 
 def extract(page: str, costs: dict[str, float]) -> str:
-    """The article text of one page: its blocks, one a line."""
+    """The article text of one page: its blocks, one a line.
+
+    An element set apart inside a marked article costs nothing, so the article
+    goes on behind it.
+    """
     items = list(parts(page))
-    scores = [0.0 if apart and not tag else float(len(text.split())) if not tag
-              else -max(costs.get(tag, OUTSIDE_COST / 4), 0.001) for tag, text, apart, _ in items]
+    scores = [0.0 if apart and (inside or not tag) else float(len(text.split())) if not tag
+              else -max(costs.get(tag, OUTSIDE_COST / 4), 0.001) for tag, text, apart, inside in items]
     start, end = best_run(scores)
     pieces = []  # text, or None where a block ends
     for tag, text, apart, _ in items[start:end]:
