@@ -16,6 +16,20 @@ from millrace.llm.tables import written
 from millrace.sources.tables import read_source
 
 
+# Document ids may be missing or repeated, so stages that drop rows give each one a key of its own.
+ROW = "_row"
+
+
+def keyed_rows(docs: DataFrame) -> DataFrame:
+    """Add the key of each row: its place in the files (or cached rows) of ``docs``, the same on every read."""
+    return docs.withColumn(ROW, F.monotonically_increasing_id())
+
+
+def without(rows: DataFrame, dropped: DataFrame) -> DataFrame:
+    """The rows whose key is not among ``dropped``, without their keys."""
+    return rows.join(dropped, ROW, "left_anti").drop(ROW)
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents without any language; fill in missing language labels."""
     found = language_id.predict(docs, language_id.fit(docs), carry=True).where(
@@ -25,15 +39,19 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the least id of every group of near-duplicates."""
-    groups = jaccard_join.near_duplicate_groups(docs)
-    return docs.join(groups.where("component_id <> doc_id").select("doc_id").distinct(), "doc_id", "left_anti")
+    """Keep one row of every group of near-duplicates: the one with the least id, if any has an id."""
+    rows = keyed_rows(docs)
+    groups = jaccard_join.near_duplicate_groups(rows, id_column=ROW).select(F.col("doc_id").alias(ROW), "component_id")
+    members = written(groups.join(rows.select(ROW, "doc_id"), ROW), "group-members")
+    kept = members.groupBy("component_id").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", ROW)).alias("first"))
+    return without(rows, members.select(ROW).join(kept.select(f"first.{ROW}"), ROW, "left_anti"))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold an item of the benchmark."""
-    leaks = decontamination.find_leaks(docs, read_source(spark, sf_dir, "benchmark"))
-    return docs.join(leaks.select("doc_id").distinct(), "doc_id", "left_anti")
+    rows = keyed_rows(docs)
+    leaks = decontamination.find_leaks(rows, read_source(spark, sf_dir, "benchmark"), id_column=ROW)
+    return without(rows, leaks.select(F.col("doc_id").alias(ROW)).distinct())
 
 
 def hide_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -19,6 +19,26 @@ def test_stages_take_effect(spark, sf_tiny):
     assert docs.where("text LIKE '%[secret]%'").count() > 0
 
 
+def test_rows_are_dropped_one_by_one(spark, sf_tiny, tmp_path):
+    """Ids that repeat or are missing neither save a row nor take another one along."""
+    items = spark.read.parquet(os.path.join(sf_tiny, "benchmark.parquet")).where("length(text) > 40")
+    item, other = (r["text"] for r in items.select("text").distinct().orderBy("text").limit(2).collect())
+    one, two, three, four = (" ".join(f"{name}{k}" for k in range(40)) for name in ("a", "b", "c", "d"))
+    rows = [(1, one), (1, one), (2, two), (3, two), (3, three), (None, three), (None, four), (None, four),
+            (9, "nine"), (8, "nine"), (5, f"x {item} y"), (5, "five"), (None, f"z {other}"), (None, "none")]
+    spark.createDataFrame(rows, "doc_id bigint, text string").repartition(3).write.parquet(str(tmp_path / "docs"))
+    docs = spark.read.parquet(str(tmp_path / "docs"))
+
+    def left(stage):
+        return sorted(map(tuple, stage(spark, docs, sf_tiny).collect()), key=str)
+
+    alone = rows[10:]
+    assert left(corpus_pipeline.drop_near_duplicates) == sorted(
+        [(1, one), (2, two), (3, three), (None, four), (8, "nine"), *alone], key=str)
+    assert left(corpus_pipeline.drop_benchmark_leaks) == sorted(
+        [row for row in rows if item not in row[1] and other not in row[1]], key=str)
+
+
 def test_run_returns_token_ids(spark, sf_tiny):
     encoded = corpus_pipeline.run(spark, sf_tiny)
     assert encoded.where(F.octet_length("token_ids") != 4 * F.col("n_tokens")).count() == 0
