@@ -28,13 +28,7 @@ REMEMBERED = 500_000
 
 
 class PieceCounter:
-    """Counts tokens of texts with one vocabulary file.
-
-    A space before a visible character always starts a new pre-token.  So a
-    text is first cut at its spaces, and what lies between two spaces is
-    looked up as one piece.  Only texts with other white space after a space
-    need the full split rule.
-    """
+    """Counts tokens of texts with one vocabulary file, and remembers those of each pre-token."""
 
     def __init__(self, tokenizer_json: str):
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
@@ -46,18 +40,14 @@ class PieceCounter:
         self.special = sorted((t["content"] for t in spec.get("added_tokens", [])), key=len, reverse=True)
         self.cut = regex.compile("|".join(map(regex.escape, self.special))).split if self.special else None
         self.split = regex.compile(PRE_TOKEN).findall
-        self.spaced = regex.compile(r" (?:\p{White_Space}|$)").search
         self.pieces: dict[str, int] = {}
 
     def frequencies(self, text: str) -> tuple[Counter, int]:
-        """Piece frequencies of a text, and how many special strings it holds."""
+        """Pre-token frequencies of a text, and how many special strings it holds."""
         parts = self.cut(text) if any(s in text for s in self.special) else [text]
         found: Counter = Counter()
         for part in parts:
-            if self.spaced(part):
-                found.update(self.split(part))
-            else:
-                found.update(part.replace(" ", "\0 ").split("\0") if "\0" not in part else self.split(part))
+            found.update(self.split(part))
         return found, len(parts) - 1
 
     def count(self, texts: list[str]) -> list[int]:

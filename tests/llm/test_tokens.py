@@ -38,6 +38,12 @@ def test_counts(table, odd_texts):
         assert row["n_bytes"] == len(text.encode())
 
 
+def test_each_pre_token_is_encoded_once():
+    counter = token_counts.PieceCounter(tokenizer_json("byte_bpe_50k.json"))
+    counter.count(["one,two,one;two", "one two"])
+    assert set(counter.pieces) == {"one", ",", "two", ";", " two"}
+
+
 def test_empty_table(table):
     empty = table([])
     assert bpe.encode_texts(empty, tokenizer_json("word_bpe_49k.json")).count() == 0
