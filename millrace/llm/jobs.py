@@ -1,20 +1,23 @@
 """Corpus queries: each applies one operator to the tables of a corpus folder.
 
 The folder holds ``documents`` (doc_id, text, lang, source), ``pages``
-(page_id, url, html) and ``benchmark`` (item_id, text) as Parquet.  Tokenizer
-files come from the folder in ``TOKENIZER_DIR`` unless one is given.
+(page_id, url, html), ``benchmark`` (item_id, text) and ``embeddings`` (vec_id,
+embedding, label) as Parquet.  Tokenizer files come from the folder in
+``TOKENIZER_DIR`` unless one is given.
 """
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.llm import (
-    bpe, decontamination, jaccard_join, language_id, main_text, quality_rules, repeated_windows, secret_scan,
-    shared_passages, token_counts)
+    bpe, decontamination, jaccard_join, language_id, license_scan, main_text, quality_rules, repeated_windows,
+    secret_scan, shared_passages, token_counts, vector_codes)
+from millrace.llm.tables import written
 from millrace.sources.tables import read_source
 
 
@@ -98,3 +101,19 @@ def document_secrets(spark: SparkSession, source_dir: str) -> DataFrame:
     base = F.filter("spans", lambda s: s["kind"].isin(*secret_scan.BASE_KINDS))
     return found.select("doc_id", *map(count, secret_scan.BASE_KINDS), F.sha2(written_out(base), 256).alias("base_sha256"),
                         written_out(F.col("spans")).alias("spans"))
+
+
+def vector_code_errors(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Code of every vector, its error, the error summed over its label, and a digest of the codebooks."""
+    codes, books = vector_codes.compress_vectors(read_source(spark, source_dir, "embeddings"), carried=("label",))
+    codes = written(codes, "vector-codes")
+    # Written totals have a known size, so Spark broadcasts them only if they are small.
+    totals = written(codes.groupBy(F.col("label").alias("of")).agg(F.sum("error").alias("label_error")), "label-errors")
+    digest = hashlib.sha256(",".join(map(str, books.ravel().tolist())).encode()).hexdigest()
+    return codes.join(totals, F.col("label").eqNullSafe(F.col("of")), "left").select(
+        "vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error", F.lit(digest).alias("codebooks_sha256"))
+
+
+def document_licenses(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Licenses that every document names or quotes."""
+    return license_scan.scan_licenses(read_source(spark, source_dir, "documents")).drop("passages")
