@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from millrace.operators import vectors
+from millrace.operators import vector_index, vectors
 from millrace.operators.table_store import TableStore
 from millrace.plans import articles as plans
 from millrace.session import work_dir
@@ -102,3 +102,25 @@ def search_articles_with_model(spark: SparkSession, source_dir: str, encoder_fac
     queries = vectors.encode_batches(_queries(spark, source_dir).select("query_id", "query_text"), "query_text",
                                      factory, plans.DIM).select("query_id", "values")
     return plans.search(table, queries).drop("title")
+
+
+def index_article_vectors(spark: SparkSession, source_dir: str, store: TableStore | None = None) -> vector_index.VectorIndex:
+    """The stored index over the ``article_vectors`` table, built if ``store`` does not hold it yet."""
+    store = store or TableStore(spark, work_dir(spark, "article-index"))
+    index = vector_index.VectorIndex(store, "article_index", plans.DIM)
+    if not store.exists(index.name):
+        index.build(read_source(spark, source_dir, "article_vectors"))
+    return index
+
+
+def approx_dense_search(spark: SparkSession, source_dir: str, store: TableStore | None = None) -> DataFrame:
+    """Five good matches for every stored query vector, from the index over dense article vectors.
+
+    Pass the same ``store`` again and later searches reuse the index.
+    """
+    return index_article_vectors(spark, source_dir, store).search(read_source(spark, source_dir, "query_vectors"))
+
+
+def related_articles(spark: SparkSession, source_dir: str, store: TableStore | None = None) -> DataFrame:
+    """For every article the five other articles most similar to it, from the same index."""
+    return vector_index.related_rows(index_article_vectors(spark, source_dir, store))
