@@ -373,11 +373,15 @@ def snapshot_tracks_by_check(spark: SparkSession, source_dir: str) -> DataFrame:
     return history.read(empty)
 
 
-def write_tables(store: TableStore, tables: dict, parallel: int = 4) -> None:
+def write_tables(store: TableStore, tables: dict, notes: dict[str, str] | None = None, parallel: int = 4) -> None:
     """Replace independent tables concurrently: each write is its own Spark
-    job, and small jobs leave executors idle when run one after another."""
+    job, and small jobs leave executors idle when run one after another.
+
+    With ``notes``, only the tables they name are written, each with its note.
+    """
+    wanted = tables if notes is None else notes
     with ThreadPoolExecutor(max_workers=parallel) as pool:
-        for future in [pool.submit(store.replace, name, df) for name, df in tables.items()]:
+        for future in [pool.submit(store.replace, name, tables[name], note=(notes or {}).get(name)) for name in wanted]:
             future.result()
 
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from millrace.operators import quality, snapshots
 from millrace.operators.history_store import HistoryStore
 from millrace.operators.table_store import TableStore
-from millrace.plans import sessions
+from millrace.plans import session_warehouse, sessions
 from millrace.session import work_dir
 from millrace.sources import files
 from millrace.sources.tables import read_source
@@ -253,6 +253,17 @@ def build_session_history(spark: SparkSession, source_dir: str, run_ts: dt.datet
     return sessions.build_history(store, _channels(spark, source_dir), _times(spark, source_dir), run_ts)
 
 
+def run_session_warehouse(spark: SparkSession, source_dir: str, store: TableStore | None = None,
+                          first: dt.date = REPLAY_FIRST_CUTOFF, last: dt.date = REPLAY_LAST_CUTOFF) -> DataFrame:
+    """Do the daily builds of all unfinished days on the tables in ``store``; returns the history.
+
+    Pass the same ``store`` every day to keep the warehouse growing; a finished day is skipped.
+    """
+    store = store or TableStore(spark, work_dir(spark, "session-warehouse"))
+    session_warehouse.run_days(store, _channels(spark, source_dir), _times(spark, source_dir), first, last)
+    return session_warehouse.session_history(store)
+
+
 # ---- landed files and streams --------------------------------------------------
 
 CHANNEL_FILE_SCHEMA = "user_id bigint, session_id string, channel string"

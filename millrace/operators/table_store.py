@@ -6,12 +6,16 @@ Readers take the highest marked version, so a failed write or a failed check
 leaves the live version untouched, and no folder is ever renamed, which object
 stores do slowly and not in one step.  One writer per table is assumed.
 
+The marker names earlier folders whose rows belong to the version as well.  An
+append writes only its new rows that way, and still appears in one step.
+
 File-system calls go through Hadoop's ``FileSystem`` of the session, so the
 same code works on local disk, HDFS or an object store.
 """
 
 from __future__ import annotations
 
+import json
 import re
 import uuid
 from collections.abc import Callable
@@ -69,7 +73,23 @@ class TableStore:
         paths = self.version_paths(name)
         if not paths or version not in (None, *paths):
             raise FileNotFoundError(f"table {name}, version {version or 'current'}, does not exist under {self.root}")
-        return self.spark.read.parquet(paths[version or max(paths)])
+        path = paths[version or max(paths)]
+        return self.spark.read.parquet(*self._parts(name, path), path)
+
+    def note(self, name: str) -> str | None:
+        """The note that the current version was published with, if any."""
+        paths = self.version_paths(name)
+        return self._details(paths[max(paths)]).get("note") if paths else None
+
+    def _details(self, path: str) -> dict:
+        stream = self._fs.open(self._Path(path, PUBLISHED))
+        try:
+            return json.loads(self.spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8") or "{}")
+        finally:
+            stream.close()
+
+    def _parts(self, name: str, path: str) -> list[str]:
+        return [f"{self.table_dir(name)}/{part}" for part in self._details(path).get("parts", [])]
 
     # ---- writing --------------------------------------------------------------
 
@@ -81,21 +101,26 @@ class TableStore:
         return True
 
     def replace(self, name: str, df: DataFrame,
-                check: Callable[[DataFrame], None] | None = None) -> int:
+                check: Callable[[DataFrame], None] | None = None, note: str | None = None) -> int:
         """Write ``df`` as the next version and publish it with a marker file.
 
         ``check`` runs on the written rows (not on the lazy input, so the
         checked rows are the published rows).  If the write or the check
         fails, the folder this call made is removed and the live version
-        stays as it was.
+        stays as it was.  ``note`` is a short text to keep with the version.
         """
+        return self._write(name, df, check, {"note": note} if note else {})
+
+    def _write(self, name: str, df: DataFrame, check: Callable[[DataFrame], None] | None, details: dict) -> int:
         version = (self.current_version(name) or 0) + 1
         path = f"{self.table_dir(name)}/v{version:06d}-{uuid.uuid4().hex[:12]}"
         try:
             df.write.mode("errorifexists").parquet(path)
             if check is not None:
                 check(self.spark.read.parquet(path))
-            self._fs.create(self._Path(path, PUBLISHED), False).close()
+            marker = self._fs.create(self._Path(path, PUBLISHED), False)
+            marker.writeBytes(json.dumps(details))
+            marker.close()
         except BaseException:
             if self._fs.exists(self._Path(path)):
                 self._fs.delete(self._Path(path), True)
@@ -108,19 +133,25 @@ class TableStore:
 
         DataFrames that still read them fail afterwards.
         """
-        *replaced, current = self._written.get(name, [None])
-        for path in replaced:
-            self._fs.delete(self._Path(path), True)
-        if replaced:
-            self._written[name] = [current]
-
-    def append(self, name: str, df: DataFrame) -> None:
-        """Add the rows of ``df`` to the current version (files commit as one job)."""
+        *earlier, current = self._written.get(name, [None])
+        if earlier:
+            in_use = self._parts(name, current)
+            for path in earlier:
+                if path not in in_use:
+                    self._fs.delete(self._Path(path), True)
+            self._written[name] = [path for path in earlier if path in in_use] + [current]
+
+    def append(self, name: str, df: DataFrame, onto: int | None = None) -> int:
+        """Publish a version with the rows of ``df`` besides those of version ``onto``, which are not written again.
+
+        By default the rows join the current version.
+        """
         paths = self.version_paths(name)
-        if paths:
-            df.write.mode("append").parquet(paths[max(paths)])
-        else:
-            self.replace(name, df)
+        if not paths:
+            return self.replace(name, df)
+        base = paths[onto or max(paths)]
+        parts = [path.rsplit("/", 1)[-1] for path in (*self._parts(name, base), base)]
+        return self._write(name, df, None, {"parts": parts})
 
 
 def materialize(df: DataFrame, name: str, kind: str = "table", store: TableStore | None = None) -> DataFrame:
