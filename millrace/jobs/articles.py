@@ -4,8 +4,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from millrace.operators import vector_index, vectors
+from millrace.operators import vector_index, vectors, word_index
 from millrace.operators.table_store import TableStore
 from millrace.plans import articles as plans
 from millrace.session import work_dir
@@ -124,3 +125,33 @@ def approx_dense_search(spark: SparkSession, source_dir: str, store: TableStore
 def related_articles(spark: SparkSession, source_dir: str, store: TableStore | None = None) -> DataFrame:
     """For every article the five other articles most similar to it, from the same index."""
     return vector_index.related_rows(index_article_vectors(spark, source_dir, store))
+
+
+def search_articles_by_words(spark: SparkSession, source_dir: str, store: TableStore | None = None) -> DataFrame:
+    """Each stored query's five articles with the best matching words, from a stored word index.
+
+    Pass the same ``store`` again and later searches reuse the index.
+    """
+    store = store or TableStore(spark, work_dir(spark, "article-words"))
+    if not store.exists("article_words"):
+        word_index.build_word_index(store, "article_words", _prepared(spark, source_dir).select(
+            "position", F.col("text").alias("title")))
+    return word_index.search_words(store, "article_words", _queries(spark, source_dir))
+
+
+_WORDS = "regexp_extract_all(lower({}), '[\\p{{L}}\\p{{Nd}}]+')"
+SEARCH_ARTICLES_BY_WORDS_SQL = f"""
+WITH a AS (SELECT row_number() OVER (ORDER BY line_no) - 1 AS position,
+                  coalesce(title, '') || ' ' || coalesce(subtitle, '') AS title FROM articles),
+w AS (SELECT position, {_WORDS.format('title')} AS words FROM a),
+p AS (SELECT position, word, count(*) AS f FROM (SELECT position, unnest(words) AS word FROM w) GROUP BY ALL),
+n AS (SELECT word, count(*) AS n FROM p GROUP BY word),
+q AS (SELECT DISTINCT query_id, unnest({_WORDS.format('query_text')}) AS word FROM search_queries),
+s AS (SELECT query_id, position, round(sum(
+        ln(1 + ((SELECT count(*) FROM a) - n + 0.5) / (n + 0.5)) * 2.2 * f
+        / (f + 1.2 * (0.25 + 0.75 * len(words) / (SELECT avg(len(words)) FROM w)))), 6) AS score
+      FROM q JOIN p USING (word) JOIN n USING (word) JOIN w USING (position) GROUP BY ALL)
+SELECT query_id, rank, CAST(position AS VARCHAR) AS id, score, title FROM (
+  SELECT *, row_number() OVER (PARTITION BY query_id ORDER BY score DESC, position) AS rank FROM s) JOIN a USING (position)
+WHERE rank <= 5
+"""

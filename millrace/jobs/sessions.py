@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from millrace.operators import quality, snapshots
 from millrace.operators.history_store import HistoryStore
 from millrace.operators.table_store import TableStore
-from millrace.plans import session_warehouse, sessions
+from millrace.plans import activity, session_warehouse, sessions
 from millrace.session import work_dir
 from millrace.sources import files
 from millrace.sources.tables import read_source
@@ -331,3 +331,37 @@ SELECT CAST(date_trunc('month', ts) AS DATE) AS month, lower(trim(channel)) AS c
        count(DISTINCT session_id) AS sessions
 FROM ({SESSION_SUMMARY_SQL}) s WHERE ts IS NOT NULL GROUP BY 1, 2
 """
+
+
+def rolling_active_users(spark: SparkSession, source_dir: str, store: TableStore | None = None) -> DataFrame:
+    """Daily, weekly and four-weekly active users of every day, from one stored sketch a day."""
+    store = store or TableStore(spark, work_dir(spark, "daily-users"))
+    return activity.rolling_active_users(activity.record_days(store, _summary(spark, source_dir)))
+
+
+def daily_sessions_as_known(spark: SparkSession, source_dir: str, store: TableStore | None = None) -> DataFrame:
+    """Sessions and active users of each day as they were known at the end of every landing day.
+
+    The session versions are kept as table ``session_versions``.
+    """
+    store = store or TableStore(spark, work_dir(spark, "known-sessions"))
+    store.replace("session_versions", activity.session_versions(
+        _channels(spark, source_dir), _times(spark, source_dir), REPLAY_LAST_CUTOFF))
+    return activity.known_by_day(store.read("session_versions"), REPLAY_FIRST_CUTOFF, REPLAY_LAST_CUTOFF)
+
+
+_LANDED = "CAST(try_strptime(regexp_extract({}.src_file, '(\\d{{8}})', 1), '%Y%m%d') AS DATE)"
+DAILY_SESSIONS_AS_KNOWN_SQL = f"""
+WITH pairs AS (
+  SELECT c.session_id, t.ts, c.user_id, greatest({_LANDED.format('c')}, {_LANDED.format('t')}) AS known
+  FROM session_channels c JOIN session_times t ON c.session_id = t.session_id
+  WHERE t.ts IS NOT NULL AND {_LANDED.format('c')} IS NOT NULL AND {_LANDED.format('t')} IS NOT NULL),
+days AS (SELECT CAST(unnest(generate_series(TIMESTAMP '{REPLAY_FIRST_CUTOFF}', TIMESTAMP '{REPLAY_LAST_CUTOFF}',
+                                            INTERVAL 1 DAY)) AS DATE) AS known_on),
+best AS (
+  SELECT d.known_on, p.ts, p.user_id, row_number() OVER (PARTITION BY d.known_on, p.session_id
+                                                         ORDER BY p.ts DESC, p.user_id DESC NULLS LAST) AS rn
+  FROM days d JOIN pairs p ON p.known <= d.known_on)
+SELECT known_on, CAST(ts AS DATE) AS session_day, count(*) AS sessions, count(DISTINCT user_id) AS active_users
+FROM best WHERE rn = 1 GROUP BY 1, 2
+"""

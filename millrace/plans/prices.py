@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import (DateType, DoubleType, LongType, StringType, StructField, StructType)
 
 from millrace.functions.numbers import nan_to_null
-from millrace.operators import forecast, incremental
+from millrace.operators import forecast, incremental, seasonal
 from millrace.operators.table_store import TableStore
 from millrace.sources import prices as price_sources
 
@@ -179,3 +179,19 @@ def forecast_prices(store: TableStore, prices: DataFrame, periods: int = 7,
     store.replace("forecast_final", forecast.actuals_with_forecast(prices, store.read("forecast"), series, time,
                                                                    target))
     return store.read("forecast_final")
+
+
+def forecast_weekly(store: TableStore, closes: DataFrame, series: str = "stock_symbol", time: str = "date",
+                    target: str = "close") -> DataFrame:
+    """Forecast every series with a weekly pattern or a straight line, whichever did better lately.
+
+    ``closes`` has one usable number per series and day.  Writes the fitted
+    models (``seasonal_models``), the series too short to fit
+    (``skipped_seasonal_series``) and the forecast table, which it returns.
+    """
+    store.replace("seasonal_models", seasonal.fit_series(closes, series, time, target))
+    models = store.read("seasonal_models")
+    store.replace("skipped_seasonal_series", models.where(F.col("status") != "fitted").select(series, "status"))
+    store.replace("seasonal_forecast", models.select(series, "method", "weekly_mae", "drift_mae", F.inline("forecast"))
+                  .select(series, "date", "method", "forecast", "weekly_mae", "drift_mae"))
+    return store.read("seasonal_forecast")
