@@ -39,6 +39,16 @@ def test_rows_are_dropped_one_by_one(spark, sf_tiny, tmp_path):
         [row for row in rows if item not in row[1] and other not in row[1]], key=str)
 
 
+def test_row_keys_are_written_once(spark):
+    """Keys numbered anew on every read would change with the number of partitions; no column of theirs is lost."""
+    docs = spark.range(100).select(F.col("id").alias("row"), F.rand().alias("row_"), F.rand().alias("_row"))
+    rows, key = corpus_pipeline.keyed_rows(docs.repartition(7))
+    assert sorted(map(tuple, rows.collect())) == sorted(map(tuple, rows.collect()))
+    assert rows.select(key).distinct().count() == 100 and key not in docs.columns
+    left = corpus_pipeline.without(rows, rows.where("row < 30").select(key), key)
+    assert left.columns == docs.columns and {r.row for r in left.collect()} == set(range(30, 100))
+
+
 def test_run_returns_token_ids(spark, sf_tiny):
     encoded = corpus_pipeline.run(spark, sf_tiny)
     assert encoded.where(F.octet_length("token_ids") != 4 * F.col("n_tokens")).count() == 0
