@@ -16,18 +16,24 @@ from millrace.llm.tables import written
 from millrace.sources.tables import read_source
 
 
-# Document ids may be missing or repeated, so stages that drop rows give each one a key of its own.
-ROW = "_row"
+def keyed_rows(docs: DataFrame) -> tuple[DataFrame, str]:
+    """The rows with a key of their own, and the name of its column.
 
+    Document ids may be missing or repeated, so stages that drop rows need one.
+    The keys are written with the rows: numbered anew, rows could get others when
+    executors join or leave.
+    """
+    key = "row" + "_" * max(len(c) for c in docs.columns)  # longer than any name in use
+    return written(docs.withColumn(key, F.monotonically_increasing_id()), "keyed-rows"), key
 
-def keyed_rows(docs: DataFrame) -> DataFrame:
-    """Add the key of each row: its place in the files (or cached rows) of ``docs``, the same on every read."""
-    return docs.withColumn(ROW, F.monotonically_increasing_id())
 
+def without(rows: DataFrame, dropped: DataFrame, key: str) -> DataFrame:
+    """The rows whose key is not among ``dropped``, without their keys.
 
-def without(rows: DataFrame, dropped: DataFrame) -> DataFrame:
-    """The rows whose key is not among ``dropped``, without their keys."""
-    return rows.join(dropped, ROW, "left_anti").drop(ROW)
+    The dropped keys are written first; Spark then knows their size, and sends
+    them to the rows if they are few.
+    """
+    return rows.join(written(dropped, "dropped-rows"), key, "left_anti").drop(key)
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -40,18 +46,18 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row of every group of near-duplicates: the one with the least id, if any has an id."""
-    rows = keyed_rows(docs)
-    groups = jaccard_join.near_duplicate_groups(rows, id_column=ROW).select(F.col("doc_id").alias(ROW), "component_id")
-    members = written(groups.join(rows.select(ROW, "doc_id"), ROW), "group-members")
-    kept = members.groupBy("component_id").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", ROW)).alias("first"))
-    return without(rows, members.select(ROW).join(kept.select(f"first.{ROW}"), ROW, "left_anti"))
+    rows, key = keyed_rows(docs)
+    groups = jaccard_join.near_duplicate_groups(rows, id_column=key).select(F.col("doc_id").alias(key), "component_id")
+    members = written(groups.join(rows.select(key, "doc_id"), key), "group-members")
+    kept = members.groupBy("component_id").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", key)).alias("first"))
+    return without(rows, members.select(key).join(kept.select(f"first.{key}"), key, "left_anti"), key)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold an item of the benchmark."""
-    rows = keyed_rows(docs)
-    leaks = decontamination.find_leaks(rows, read_source(spark, sf_dir, "benchmark"), id_column=ROW)
-    return without(rows, leaks.select(F.col("doc_id").alias(ROW)).distinct())
+    rows, key = keyed_rows(docs)
+    leaks = decontamination.find_leaks(rows, read_source(spark, sf_dir, "benchmark"), id_column=key)
+    return without(rows, leaks.select(F.col("doc_id").alias(key)).distinct(), key)
 
 
 def hide_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
