@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millrace.operators import vector_index, vectors, word_index
+from millrace.operators import vector_index, vectors, word_index, word_vectors
 from millrace.operators.table_store import TableStore
 from millrace.plans import articles as plans
 from millrace.session import work_dir
@@ -155,3 +155,18 @@ SELECT query_id, rank, CAST(position AS VARCHAR) AS id, score, title FROM (
   SELECT *, row_number() OVER (PARTITION BY query_id ORDER BY score DESC, position) AS rank FROM s) JOIN a USING (position)
 WHERE rank <= 5
 """
+
+
+def learn_word_vectors(spark: SparkSession, source_dir: str, store: TableStore | None = None) -> DataFrame:
+    """Learn what words mean from the articles, and encode articles and queries with it.
+
+    Writes ``word_vectors``, which it returns, and the encoded ``article_meanings``
+    and ``query_meanings``; a vector index takes these like any model's vectors.
+    """
+    store = store or TableStore(spark, work_dir(spark, "word-vectors"))
+    listed, queries = _prepared(spark, source_dir), _queries(spark, source_dir)
+    store.replace("word_vectors", word_vectors.learn_word_vectors(listed, "position", F.col("text"), plans.DIM))
+    learned = store.read("word_vectors")
+    store.replace("article_meanings", word_vectors.encode_texts(listed, "position", F.col("text"), learned, plans.DIM))
+    store.replace("query_meanings", word_vectors.encode_texts(queries, "query_id", F.col("query_text"), learned, plans.DIM))
+    return learned

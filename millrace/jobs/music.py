@@ -9,7 +9,6 @@ over tables of those names; the tests compare both.
 from __future__ import annotations
 
 import datetime as dt
-from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -308,7 +307,7 @@ def stage_tables(store: TableStore, album_tracks: DataFrame, track_stats: DataFr
     """Write what the marts share: the three staging models and the joined ``track_albums``."""
     staged = {"albums": music.stage_albums(album_tracks), "artist": music.stage_artists(artist_profiles),
               "tracks": music.stage_tracks(track_stats)}
-    write_tables(store, staged | {"track_albums": music.track_album_rows(staged["tracks"], staged["albums"])})
+    store.replace_all(staged | {"track_albums": music.track_album_rows(staged["tracks"], staged["albums"])})
     return {name: store.read(name) for name in (*staged, "track_albums")}
 
 
@@ -373,18 +372,6 @@ def snapshot_tracks_by_check(spark: SparkSession, source_dir: str) -> DataFrame:
     return history.read(empty)
 
 
-def write_tables(store: TableStore, tables: dict, notes: dict[str, str] | None = None, parallel: int = 4) -> None:
-    """Replace independent tables concurrently: each write is its own Spark
-    job, and small jobs leave executors idle when run one after another.
-
-    With ``notes``, only the tables they name are written, each with its note.
-    """
-    wanted = tables if notes is None else notes
-    with ThreadPoolExecutor(max_workers=parallel) as pool:
-        for future in [pool.submit(store.replace, name, tables[name], note=(notes or {}).get(name)) for name in wanted]:
-            future.result()
-
-
 def build_music_marts(spark: SparkSession, source_dir: str, run_date: dt.date = TRACK_LOADS[-1],
                       store: TableStore | None = None) -> DataFrame:
     """Write every staging model and mart as a table, run the declared checks
@@ -402,7 +389,7 @@ def build_marts(store: TableStore, album_tracks: DataFrame, track_stats: DataFra
     """One run of :func:`build_music_marts` over the given raw tables."""
     staged = stage_tables(store, album_tracks, track_stats, artist_profiles)
     built = music_models(artist_profiles, staged)
-    write_tables(store, {name: df for name, df in built.items() if name not in staged})
+    store.replace_all({name: df for name, df in built.items() if name not in staged})
     store.replace("check_report", quality.run_checks({name: store.read(name) for name in built}, quality.MUSIC_CHECKS))
     report = store.read("check_report")
     if report.where(F.col("status") != "pass").isEmpty():

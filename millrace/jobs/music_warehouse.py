@@ -76,9 +76,9 @@ def refresh_warehouse(store: TableStore, responses: DataFrame, load_date: dt.dat
     staged = {"albums": music.stage_albums(raw[ALBUMS]), "tracks": music.stage_tracks(raw[TRACKS]),
               "artist": music.stage_artists(raw[ARTISTS])}
     staged["track_albums"] = music.track_album_rows(staged["tracks"], staged["albums"])
-    jobs.write_tables(store, staged, outdated(STAGED_FROM))
+    store.replace_all(staged, outdated(STAGED_FROM))
     models = jobs.music_models(raw[ARTISTS], {name: store.read(name) for name in staged})
-    jobs.write_tables(store, models, outdated(MARTS))
+    store.replace_all(models, outdated(MARTS))
 
     built = {name: store.read(name) for name in models}
     store.replace("check_report", quality.run_checks(built, quality.MUSIC_CHECKS))

@@ -18,7 +18,8 @@ from __future__ import annotations
 import json
 import re
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -111,6 +112,19 @@ class TableStore:
         """
         return self._write(name, df, check, {"note": note} if note else {})
 
+    def replace_all(self, tables: Mapping[str, DataFrame], notes: Mapping[str, str] | None = None,
+                    parallel: int = 4) -> dict[str, int]:
+        """Replace independent tables concurrently and return their versions.
+
+        Each write is its own Spark job, and small jobs leave executors idle when
+        run one after another.  With ``notes``, only the tables they name are
+        written, each with its note.
+        """
+        wanted = tables if notes is None else notes
+        with ThreadPoolExecutor(max_workers=parallel) as pool:
+            writes = {name: pool.submit(self.replace, name, tables[name], note=(notes or {}).get(name)) for name in wanted}
+            return {name: write.result() for name, write in writes.items()}
+
     def _write(self, name: str, df: DataFrame, check: Callable[[DataFrame], None] | None, details: dict) -> int:
         version = (self.current_version(name) or 0) + 1
         path = f"{self.table_dir(name)}/v{version:06d}-{uuid.uuid4().hex[:12]}"

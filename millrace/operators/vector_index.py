@@ -138,7 +138,7 @@ class VectorIndex:
         """
         rows, centres, dim = self.rows(), self.centres(), self.dim
         queries = usable_vectors(queries, dim)
-        query_type = queries.schema["query_id"].dataType
+        query_type, id_type = queries.schema["query_id"].dataType, to_arrow_type(rows.schema["id"].dataType)
         schema = f"query_id {query_type.simpleString()}, id {rows.schema['id'].dataType.simpleString()}, about double"
         found = rows.sparkSession.createDataFrame([], schema)
         sizes = self.cell_sizes(rows, len(centres))
@@ -165,7 +165,8 @@ class VectorIndex:
                         pairs = tuple(np.concatenate(both) for both in zip(best, pairs))
                         best = tuple(values[_first_of_each(pairs[0], pairs[1], SHORTLIST * k)] for values in pairs)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array([ids[q] for q in best[0]], to_arrow_type(query_type)), pa.array(best[2]), pa.array(best[1])],
+                    [pa.array([ids[q] for q in best[0]], to_arrow_type(query_type)), pa.array(best[2], id_type),
+                     pa.array(best[1])],
                     ["query_id", "id", "about"])
 
             near = rows.where(F.col("cell").isin(np.unique(cell).tolist())) if len(np.unique(cell)) < 1000 else rows

@@ -136,8 +136,7 @@ def absorb_load(store: TableStore, load: str, album_tracks: DataFrame, track_sta
                   merge("album_track_counts", of_album.groupBy(*ALBUM).agg(F.count("track_id").alias("track_count")), ALBUM),
                   merge("pair_totals", pair_totals(pairs), PAIR_TOTALS),
                   store.read("known_artists", versions["known_artists"]))
-    for name, mart in built.items():
-        versions[name] = store.replace(name, mart)
+    versions |= store.replace_all(built)
     done = store.spark.createDataFrame([(load,)], "load string").coalesce(1)
     store.replace(LOADS, store.read(LOADS).unionByName(done) if store.exists(LOADS) else done, note=json.dumps(versions))
     return True

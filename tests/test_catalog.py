@@ -89,3 +89,30 @@ def test_unknown_artist_fails(spark, sf_small):
     from millrace.sources.tables import read_source
     with pytest.raises(plans.UnknownArtistError):
         plans.artist_discography(read_source(spark, sf_small, "catalog_responses"), "Nobody At All")
+
+
+def test_discography_values(spark):
+    """Made-up responses: two albums of one name, a compilation, another artist, and tracks without details."""
+    import datetime as dt
+    import json
+
+    def album(id_, name, kind, released, tracks, artists=(("m", "Mara"),)):
+        return {"id": id_, "name": name, "album_type": kind, "release_date": released,
+                "artists": [{"id": i, "name": n} for i, n in artists], "tracks": {"items": [{"id": t} for t in tracks]}}
+
+    def track(id_, **known):
+        return {"id": id_, "name": id_.upper(), "artists": [{"name": "Mara"}, {"name": "Guest"}]} | known
+
+    bodies = [("albums", [album("a1", "First", "album", "2001", ["t1", "t2"]), None]),
+              ("albums", [album("a2", "First", "album", "2002-05", ["t2", "t3", "t9"]),
+                          album("a3", "Hit", "single", "2003-04-05", ["t2"], (("o", "Other"), ("m", "Mara"))),
+                          album("a4", "Best of", "compilation", "2004", ["t4"]),
+                          album("a5", "Alone", "album", "2005", ["t5"], (("o", "Other"),))]),
+              ("tracks", [track("t2", popularity=7, duration_ms=1000), None, track("t3"), track("t4"), track("t5")]),
+              ("tracks", [track("t2", popularity=8, duration_ms=2000), track("t1")])]
+    rows = [(k, dt.datetime(2024, 6, 1), name, "", 200, json.dumps({name: items})) for k, (name, items) in enumerate(bodies)]
+    responses = spark.createDataFrame(rows, "seq long, fetched_at timestamp_ntz, endpoint string, request string, "
+                                            "status long, body string")
+    found = sorted(map(tuple, plans.artist_discography(responses, "Mara").collect()))
+    assert found == [("T2", "Mara", 7, dt.date(2002, 5, 1), 1000), ("T2", "Mara", 7, dt.date(2003, 4, 5), 1000),
+                     ("T3", "Mara", 0, dt.date(2002, 5, 1), 0)]

@@ -97,3 +97,20 @@ def test_load_creates_tables_before_files_land(spark, tmp_path):
     assert spark.read.parquet(f"{out}/session_timestamp").count() == 0
     (tmp_path / "in" / jobs.CHANNEL_DIR / "20240301.csv").write_text("user_id,session_id,channel\n1,s1,x\n")
     assert jobs.load_session_files(spark, str(tmp_path / "in"), out).count() == 1
+
+
+def test_quoted_line_breaks_survive_a_load(spark, tmp_path):
+    from millrace.jobs import sessions
+    staged = tmp_path / "stage" / "user_session_channel"
+    staged.mkdir(parents=True)
+    (tmp_path / "stage" / "session_timestamp").mkdir()
+    # Made-up landed files for the test.
+    (staged / "20240101.csv").write_text('user_id,session_id,channel\n1,a,"x\ny"\n\n2,b,"say ""hi"""\nz,c,q\n')
+    (staged / "20240102.csv").write_text("user_id,session_id\n3,d\n")
+    (staged / "20240103.csv").write_text('user_id,session_id\n4,"e\n"\n')
+    loaded = sessions.load_session_files(spark, str(tmp_path / "stage"), str(tmp_path / "out"))
+    assert sorted(map(tuple, loaded.collect())) == [
+        (1, "a", "x\ny"), (2, "b", 'say "hi"'), (3, "d", "direct"), (4, "e\n", "direct")]
+    rejected = spark.read.parquet(str(tmp_path / "out" / "user_session_channel_quarantine"))
+    assert [(r.session_id, r.src_file, r.reason) for r in rejected.collect()] == [
+        ("c", "user_session_channel/20240101.csv", "user_id unreadable")]
