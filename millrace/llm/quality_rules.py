@@ -3,8 +3,8 @@
 Fixed cutoffs that suit one language or site reject good text of another.
 Here every measure of a text is summarised per language and source in a
 quantile sketch, and a text fails when it lies far outside the usual range of
-its own group.  Sketches merge, so one pass serves a group of any size, and
-small groups borrow the merged sketch of their language.
+its own group.  Sketches merge, so one pass serves a group of any size.  The fewer
+texts a group has, the more its thresholds lean on those of its language.
 
 Everything is a DataFrame expression; no Python runs on the executors.
 """
@@ -24,8 +24,8 @@ REPEAT_WINDOW = 5
 MEASURES = {"symbol_share": 0.02, "capital_share": 0.05, "dup_line_share": 0.2, "word_length": 2.0}
 # A text fails beyond this many interquartile ranges above the third quartile.
 FENCE = 3.0
-# Groups with fewer texts use the thresholds of their language.
-SMALL_GROUP = 100
+# A group's own thresholds weigh as its number of texts, those of its language as this many.
+LANGUAGE_WEIGHT = 100
 
 
 def _removed(text: Column, pattern: str) -> Column:
@@ -82,13 +82,14 @@ def thresholds(measured: DataFrame) -> DataFrame:
     by_lang = sketches.groupBy("lang").agg(*[F.kll_merge_agg_double(m).alias(f"lang_{m}") for m in MEASURES])
     joined = sketches.join(by_lang.withColumnRenamed("lang", "of_lang"), F.col("lang").eqNullSafe(F.col("of_lang")))
 
-    def fence(name: str, least: float) -> Column:
-        sketch = F.when(F.col("n") < SMALL_GROUP, F.col(f"lang_{name}")).otherwise(F.col(name))
+    def fence(sketch: str, least: float) -> Column:
         low, high = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.25, 0.75))
-        return (high + FENCE * F.greatest(high - low, F.lit(least))).alias(f"most_{name}")
+        return high + FENCE * F.greatest(high - low, F.lit(least))
 
-    return joined.select(F.col("lang").alias("for_lang"), F.col("source").alias("for_source"),
-                         *[fence(m, least) for m, least in MEASURES.items()])
+    own = F.col("n") / (F.col("n") + LANGUAGE_WEIGHT)
+    return joined.select(F.col("lang").alias("for_lang"), F.col("source").alias("for_source"), *[
+        (own * fence(m, least) + (1 - own) * fence(f"lang_{m}", least)).alias(f"most_{m}")
+        for m, least in MEASURES.items()])
 
 
 def apply_quality_rules(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text",

@@ -1,25 +1,31 @@
-r"""Finding secrets in texts with a trigram index over the rules.
+r"""Finding secrets in texts with a trigram index over the texts.
 
 Running every rule over every text is slow.  Most rules need certain letters,
 so each rule's pattern is turned into a Boolean query over trigrams:
-``api_?key`` needs ``api`` and ``key``.  An inverted index holds, beside each
-text, which of these trigrams occur in it; a rule runs only on texts whose
-postings satisfy its query.  Rules without any necessary trigram, such as long
-hexadecimal runs, run on all texts.
-
-The postings stay in the row of their text, so neither texts nor postings are
-shuffled.  Everything is a DataFrame expression.
+``api_?key`` needs ``api`` and ``key``.  An inverted index maps each of these
+trigrams to the keys of the texts that hold it.  Intersecting and uniting its
+posting lists gives the candidates of a rule, and the rule then runs on those
+texts alone.  Rules without any necessary trigram, such as long hexadecimal
+runs, run on all texts.
+
+The index is cut into blocks, one for the texts that a task reads, so no
+posting list outgrows a task.  Which texts share a block does not change the
+candidates.  Everything is a DataFrame expression.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 from re import _constants as kinds
 from re import _parser as patterns
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from millrace.llm.repeats import row_key
+from millrace.llm.tables import written
+
 
 @dataclass(frozen=True)
 class Rule:
@@ -102,22 +108,23 @@ def trigrams_in(query: Query) -> set[str]:
     return set() if query is True else set().union(*map(trigrams_in, query[1]))
 
 
-def postings(text: Column, trigrams: list[str]) -> Column:
-    """Which of the trigrams occur in a text, letters in either case."""
-    return F.array_compact(F.array(*[F.when(F.contains(text, F.lit(t)), F.lit(t)) for t in trigrams]))
+def inverted_index(texts: DataFrame, trigrams: list[str]) -> DataFrame:
+    """Posting lists of the trigrams: per block of texts, the ``row_key`` of those that hold each.
+
+    Letters count in either case.  The list of ``trigrams[k]`` is column ``postings{k}``.
+    """
+    lowered = texts.select(F.spark_partition_id().alias("block"), "row_key", F.lower("text").alias("lowered"))
+    return lowered.groupBy("block").agg(*[
+        F.collect_set(F.when(F.contains("lowered", F.lit(t)), F.col("row_key"))).alias(f"postings{k}")
+        for k, t in enumerate(trigrams)])
 
 
-def satisfied(query: Query, index: Column) -> Column:
-    """Evaluate a trigram query on a text's postings."""
-    if query is True:
-        return F.lit(True)
+def lookup(query: Query, postings: dict[str, Column]) -> Column:
+    """Keys of the texts that satisfy a trigram query: its posting lists intersected and united."""
     if isinstance(query, str):
-        return F.array_contains(index, query)
-    result = None
-    for part in query[1]:
-        value = satisfied(part, index)
-        result = value if result is None else result & value if query[0] == "and" else result | value
-    return result
+        return postings[query]
+    combine = F.array_intersect if query[0] == "and" else F.array_union
+    return reduce(combine, [lookup(part, postings) for part in query[1]])
 
 
 def _quick(rule: Rule) -> str:
@@ -156,12 +163,28 @@ def _spans(found: Column, order: int) -> Column:
     return F.aggregate(found, begin, add, lambda x: x["spans"])
 
 
-def _candidates(documents: DataFrame, text_column: str, rules: tuple[Rule, ...]) -> tuple[DataFrame, list[Column]]:
-    """Add the text's postings, and tell per rule which texts it must run on."""
+def with_candidates(texts: DataFrame, rules: tuple[Rule, ...]) -> tuple[DataFrame, list[Column]]:
+    """Add what the index knows of each text, and tell per rule which texts it must run on.
+
+    ``texts`` has ``row_key`` and ``text``.  The candidates are written first;
+    Spark then knows their size, and sends them to the texts if they are few.
+    """
     queries = [trigram_query(rule.pattern) for rule in rules]
-    needed = sorted(set().union(*map(trigrams_in, queries)))
-    indexed = documents.withColumn("_lowered", F.lower("_text")).withColumn("_index", postings(F.col("_lowered"), needed))
-    return indexed, [satisfied(q, F.col("_index")) & F.col("_text").rlike(_quick(r)) for q, r in zip(queries, rules)]
+    trigrams = sorted(set().union(*map(trigrams_in, queries)))
+    postings = {t: F.col(f"postings{k}") for k, t in enumerate(trigrams)}
+
+    def hits_of(k: int) -> Column:
+        return F.transform(lookup(queries[k], postings), lambda key: F.struct(key.alias("row_key"), F.lit(k).alias("rule")))
+
+    found = [hits_of(k) for k, query in enumerate(queries) if query is not True]
+    if not found:
+        return texts, [F.lit(True)] * len(rules)
+    hits = inverted_index(texts, trigrams).select(F.explode(F.concat(*found)).alias("hit")).select("hit.*")
+    candidates = written(hits.groupBy("row_key").agg(F.collect_set("rule").alias("candidate_of")), "secret-candidates")
+    run_on = [F.lit(True) if query is True else F.coalesce(F.array_contains("candidate_of", k), F.lit(False))
+              for k, query in enumerate(queries)]
+    return (texts.join(candidates, "row_key", "left"),
+            [run & F.col("text").rlike(_quick(rule)) for run, rule in zip(run_on, rules)])
 
 
 def find_secrets(documents: DataFrame, rules: tuple[Rule, ...] = RULES, id_column: str = "doc_id",
@@ -174,11 +197,11 @@ def find_secrets(documents: DataFrame, rules: tuple[Rule, ...] = RULES, id_colum
     text has no spans.  Repeated rows each give a row; other columns are
     ignored.
     """
-    rows = documents.select(F.col(f"`{id_column}`").alias("doc_id"),
-                            F.coalesce(F.col(f"`{text_column}`"), F.lit("")).alias("_text"))
-    indexed, run_on = _candidates(rows, "_text", rules)
+    texts = documents.select(F.col(f"`{id_column}`").alias("doc_id"), row_key(id_column, text_column).alias("row_key"),
+                             F.coalesce(F.col(f"`{text_column}`"), F.lit("")).alias("text"))
+    indexed, run_on = with_candidates(texts, rules)
     none = F.array().cast("array<struct<start:bigint,rule:int,end:bigint>>")
-    found = F.concat(*[F.when(run, _spans(matches(F.col("_text"), rule), k)).otherwise(none)
+    found = F.concat(*[F.when(run, _spans(matches(F.col("text"), rule), k)).otherwise(none)
                        for k, (run, rule) in enumerate(zip(run_on, rules))])
     names = F.array(*[F.lit(rule.kind) for rule in rules])
     return indexed.select("doc_id", F.sort_array(found).alias("found")).select("doc_id", F.transform(
@@ -187,17 +210,21 @@ def find_secrets(documents: DataFrame, rules: tuple[Rule, ...] = RULES, id_colum
 
 
 def redact_secrets(documents: DataFrame, rules: tuple[Rule, ...] = RULES, text_column: str = "text",
-                   mark: str = "[secret]") -> DataFrame:
+                   mark: str = "[secret]", id_column: str = "doc_id") -> DataFrame:
     """The same rows with every secret in the text replaced by ``mark``.
 
     Rules apply one after the other, each to what the one before has left.  A
-    null text stays null; all other columns stay as they are.
+    null text stays null; all other columns stay as they are, whatever their
+    names.  Ids may be missing or repeated.
     """
-    rows = documents.withColumn("_text", F.col(f"`{text_column}`"))
-    indexed, run_on = _candidates(rows, "_text", rules)
-    indexed = indexed.withColumns({f"_run{k}": run for k, run in enumerate(run_on)})
+    carried = [F.col(f"`{c}`").alias(f"carried{k}") for k, c in enumerate(documents.columns)]
+    texts = documents.select(*carried, row_key(id_column, text_column).alias("row_key"),
+                             F.col(f"`{text_column}`").alias("text"))
+    indexed, run_on = with_candidates(texts, rules)
+    indexed = indexed.withColumns({f"run{k}": run for k, run in enumerate(run_on)})
     for k, rule in enumerate(rules):
-        cleaned = F.array_join(F.transform(matches(F.col("_text"), rule), lambda m: F.concat(
+        cleaned = F.array_join(F.transform(matches(F.col("text"), rule), lambda m: F.concat(
             m["gap"], F.when(m["counts"], F.lit(mark)).otherwise(m["match"]))), "")
-        indexed = indexed.withColumn("_text", F.when(F.col(f"_run{k}"), cleaned).otherwise(F.col("_text")))
-    return indexed.select(*[F.col("_text").alias(c) if c == text_column else F.col(f"`{c}`") for c in documents.columns])
+        indexed = indexed.withColumn("text", F.when(F.col(f"run{k}"), cleaned).otherwise(F.col("text")))
+    return indexed.select(*[F.col("text" if c == text_column else f"carried{k}").alias(c)
+                            for k, c in enumerate(documents.columns)])
