@@ -42,6 +42,8 @@ BLOCK_SETS = 2048
 # Over the whole corpus, a set of n shingles has its prefix lengthened by n / LONGER_BY.
 LONGER_BY = 8
 SET_KEY = ["set_a", "set_b", "n_shingles"]
+# A set that more than one in this many rows has is frequent, so there are fewer frequent sets than this.
+FREQUENT_SETS = 1000
 
 
 def least_overlap(size: int, percent: int) -> int:
@@ -184,6 +186,23 @@ def similar_links(texts: DataFrame, levels: Broadcast, percent: int) -> DataFram
             .applyInArrow(link, "src bigint, dst bigint"))
 
 
+def with_groups(sets: DataFrame, named: DataFrame) -> DataFrame:
+    """Add the ``group`` of each row's set; rows without shingles have none.
+
+    The few frequent sets are sent to the rows.  Rows that need no other lookup
+    are then dealt out evenly, so copies of one text never meet in one task.
+    """
+    frequent = F.col("n") > sets.count() / FREQUENT_SETS
+    sent = F.broadcast(named.where(frequent).select(*SET_KEY, F.col("group").alias("sent")))
+    rows = sets.join(sent, SET_KEY, "left")
+    open_ = F.col("sent").isNull() & (F.col("n_shingles") > 0)
+    rows = rows.withColumns({"a": F.when(open_, F.col("set_a")),
+                             "b": F.when(open_, F.col("set_b")).otherwise(F.xxhash64("doc_id", "row_key"))})
+    others = named.where(~frequent).select(F.col("set_a").alias("a"), F.col("set_b").alias("b"), "n_shingles", "group")
+    return (rows.join(others, ["a", "b", "n_shingles"], "left")
+            .select("doc_id", "n_shingles", F.coalesce("sent", "group").alias("group")))
+
+
 def near_duplicate_groups(documents: DataFrame, percent: int = MIN_PERCENT, id_column: str = "doc_id",
                           text_column: str = "text") -> DataFrame:
     """Per document: ``doc_id``, ``n_shingles`` and ``component_id``.
@@ -208,10 +227,10 @@ def near_duplicate_groups(documents: DataFrame, percent: int = MIN_PERCENT, id_c
                     "similar-texts")
     groups = connected_components(similar_links(texts, levels, percent))
     classes = (sets.where("n_shingles > 0 AND doc_id IS NOT NULL").groupBy(*SET_KEY)
-               .agg(F.min("doc_id").cast("bigint").alias("rep")))
-    named = (classes.join(groups.withColumnsRenamed({"src": "rep", "dst": "low"}), "rep", "left")
-             .select(*SET_KEY, F.coalesce("low", "rep").alias("group")))
+               .agg(F.min("doc_id").cast("bigint").alias("rep"), F.count("*").alias("n")))
+    named = written(classes.join(groups.withColumnsRenamed({"src": "rep", "dst": "low"}), "rep", "left")
+                    .select(*SET_KEY, F.coalesce("low", "rep").alias("group"), "n"), "set-groups")
+    found = with_groups(sets, named)
     id_type = documents.schema[id_column].dataType
-    return (sets.select("doc_id", *SET_KEY).join(named, SET_KEY, "left")
-            .select("doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), F.coalesce("group", "doc_id"))
-                    .cast(id_type).alias("component_id")))
+    return found.select("doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), F.coalesce("group", "doc_id"))
+                        .cast(id_type).alias("component_id"))

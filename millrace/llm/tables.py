@@ -2,17 +2,19 @@
 
 from __future__ import annotations
 
-from collections import defaultdict
 from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
 from millrace.llm.batches import slices
 from millrace.session import work_dir
 
 SEGMENT = 1 << 16
+# Tasks send their counts to this many first adders, and these to the last one of each segment.
+ADDERS = 256
 
 
 def written(df: DataFrame, purpose: str) -> DataFrame:
@@ -30,7 +32,8 @@ def histogram(texts: DataFrame, size: int, bins_of: Callable[[pa.Array], np.ndar
     """Count in ``size`` bins what ``bins_of`` finds in a one-column table of texts.
 
     Every task adds up its own counts and sends them once, in segments that
-    are summed apart.  The result has a fixed size, whatever the corpus.
+    are summed apart, and in two steps, so that no task receives the counts of
+    all others.  The result has a fixed size, whatever the corpus.
     """
     column = texts.columns[0]
 
@@ -39,22 +42,26 @@ def histogram(texts: DataFrame, size: int, bins_of: Callable[[pa.Array], np.ndar
         for batch in batches:
             for part in slices(batch, column):
                 total += np.bincount(bins_of(part.column(column)), minlength=size).astype(np.uint32)
-        cuts = range(0, size, SEGMENT)
         if total.any():
-            yield pa.RecordBatch.from_pydict({"segment": pa.array([c // SEGMENT for c in cuts], pa.int32()),
-                                              "counts": pa.array([total[c:c + SEGMENT].tobytes() for c in cuts], pa.binary())})
+            adder = TaskContext.get().partitionId() % ADDERS
+            yield packed({k: total[c:c + SEGMENT] for k, c in enumerate(range(0, size, SEGMENT))}, adder)
+
+    def packed(segments: dict[int, np.ndarray], adder: int) -> pa.RecordBatch:
+        return pa.RecordBatch.from_pydict({
+            "adder": pa.array([adder] * len(segments), pa.int32()), "segment": pa.array(list(segments), pa.int32()),
+            "counts": pa.array([c.astype("<u8").tobytes() for c in segments.values()], pa.binary())})
 
     def add(batches):
-        sums: dict[int, np.ndarray] = defaultdict(lambda: np.zeros(min(size, SEGMENT), np.uint64))
+        sums: dict[int, np.ndarray] = {}
         for batch in batches:
-            for segment, counts in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                sums[segment] += np.frombuffer(counts, np.uint32)
-        yield pa.RecordBatch.from_pydict({"segment": pa.array(list(sums), pa.int32()),
-                                          "counts": pa.array([s.tobytes() for s in sums.values()], pa.binary())})
+            for segment, counts in zip(batch.column("segment").to_pylist(), batch.column("counts").to_pylist()):
+                sums[segment] = sums.get(segment, 0) + np.frombuffer(counts, "<u8")
+        yield packed(sums, 0)
 
-    schema = "segment int, counts binary"
-    parts = texts.mapInArrow(count, schema).repartition("segment").mapInArrow(add, schema)
+    schema = "adder int, segment int, counts binary"
+    parts = (texts.mapInArrow(count, schema).repartition("adder", "segment").mapInArrow(add, schema)
+             .repartition("segment").mapInArrow(add, schema))
     total = np.zeros(size, np.uint64)
     for row in parts.collect():
-        total[row["segment"] * SEGMENT:(row["segment"] + 1) * SEGMENT] = np.frombuffer(row["counts"], np.uint64)
+        total[row["segment"] * SEGMENT:(row["segment"] + 1) * SEGMENT] = np.frombuffer(row["counts"], "<u8")
     return total

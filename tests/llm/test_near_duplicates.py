@@ -3,7 +3,7 @@
 import random
 
 from millrace.llm.components import connected_components
-from millrace.llm.jaccard_join import near_duplicate_groups
+from millrace.llm.jaccard_join import near_duplicate_groups, with_groups
 
 
 def shingles(text):
@@ -62,3 +62,13 @@ def test_components_of_a_long_chain(spark):
     edges = spark.createDataFrame([(k, k + 1) for k in range(60)] + [(100, 101), (7, 7)], "src bigint, dst bigint")
     found = {r["src"]: r["dst"] for r in connected_components(edges).collect()}
     assert found == {**{k: 0 for k in range(1, 61)}, 101: 100}
+
+
+def test_frequent_and_rare_sets_get_their_groups(spark):
+    sets = spark.createDataFrame([(k, k, 1, 1, 3) for k in range(3000)] + [(3000, 0, 2, 2, 3), (3001, 0, 0, 0, 0), (None, 0, 0, 0, 0)],
+                                 "doc_id bigint, row_key bigint, set_a bigint, set_b bigint, n_shingles bigint")
+    named = spark.createDataFrame([(1, 1, 3, 0, 3000), (2, 2, 3, 7, 1)],
+                                  "set_a bigint, set_b bigint, n_shingles bigint, group bigint, n bigint")
+    found = [(r["doc_id"], r["group"]) for r in with_groups(sets, named).collect()]
+    assert len(found) == 3003
+    assert dict(found) == {k: 0 for k in range(3000)} | {3000: 7, 3001: None, None: None}
