@@ -4,9 +4,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from millrace.operators.table_store import TableStore
 from millrace.plans import catalog as plans
+from millrace.plans import payload_fields
 from millrace.session import work_dir
 from millrace.sources import catalog
 from millrace.sources.tables import read_source
@@ -249,3 +251,16 @@ def artist_discography(spark: SparkSession, source_dir: str) -> DataFrame:
     store = TableStore(spark, work_dir(spark, "catalog-discography"))
     store.replace("artist_discography", plans.artist_discography(_responses(spark, source_dir), DISCOGRAPHY_ARTIST))
     return store.read("artist_discography")
+
+
+def payload_field_inventory(spark: SparkSession, source_dir: str, store: TableStore | None = None) -> DataFrame:
+    """Every field of the landed responses with its types and when it was seen.
+
+    With a caller's store the inventory is kept, and each run reports the fields
+    that appeared, vanished or changed type since the one before.
+    """
+    store = store or TableStore(spark, work_dir(spark, "payload-fields"))
+    columns = "endpoint", "seq", "fetched_at", "body"
+    series = read_source(spark, source_dir, "price_payloads").withColumn("endpoint", F.lit("daily_series"))
+    answers = _responses(spark, source_dir).where("status = 200")
+    return payload_fields.update_inventory(store, answers.select(*columns).union(series.select(*columns)))
