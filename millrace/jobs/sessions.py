@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from millrace.operators import quality, snapshots
 from millrace.operators.history_store import HistoryStore
 from millrace.operators.table_store import TableStore
-from millrace.plans import activity, session_warehouse, sessions
+from millrace.plans import activity, channel_paths as paths, erasure, session_warehouse, sessions
 from millrace.session import work_dir
 from millrace.sources import files
 from millrace.sources.tables import read_source
@@ -30,6 +30,8 @@ SECOND_RUN_CUTOFF = dt.date(2024, 6, 12)
 SECOND_RUN_TS = dt.datetime(2024, 6, 13)
 REPLAY_FIRST_CUTOFF = dt.date(2024, 3, 1)
 REPLAY_LAST_CUTOFF = dt.date(2024, 6, 12)
+# Users without a session since then are erased.
+KEEP_ACTIVE_SINCE = dt.datetime(2024, 4, 1)
 
 
 def _channels(spark, source_dir):
@@ -365,3 +367,55 @@ best AS (
 SELECT known_on, CAST(ts AS DATE) AS session_day, count(*) AS sessions, count(DISTINCT user_id) AS active_users
 FROM best WHERE rn = 1 GROUP BY 1, 2
 """
+
+
+def channel_paths(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How often users go from one channel to another between a session and their next."""
+    return paths.channel_paths(_summary(spark, source_dir))
+
+
+CHANNEL_PATHS_SQL = f"""
+WITH rows AS (
+  SELECT session_id, user_id, ts, lower(trim(channel)) AS channel FROM ({SESSION_SUMMARY_SQL}) s
+  WHERE ts IS NOT NULL AND user_id IS NOT NULL),
+visits AS (
+  SELECT * FROM rows QUALIFY row_number() OVER (PARTITION BY session_id
+                                                ORDER BY ts DESC, channel DESC NULLS LAST, user_id DESC) = 1),
+steps AS (
+  SELECT user_id, channel AS from_channel, ts, lead(channel) OVER w AS to_channel, lead(ts) OVER w AS next_ts
+  FROM visits WINDOW w AS (PARTITION BY user_id ORDER BY ts, session_id))
+SELECT from_channel, to_channel, count(*) AS moves, count(DISTINCT user_id) AS users,
+       count(*) / sum(count(*)) OVER (PARTITION BY from_channel) AS share,
+       avg(epoch_us(next_ts) - epoch_us(ts)) / 3600e6 AS mean_hours
+FROM steps WHERE next_ts IS NOT NULL GROUP BY from_channel, to_channel
+"""
+
+
+def erase_inactive_users(spark: SparkSession, source_dir: str, store: TableStore | None = None) -> DataFrame:
+    """Erase users without a session since ``KEEP_ACTIVE_SINCE`` from all session tables; returns the row counts.
+
+    Tables that ``store`` lacks are filled from the landed rows first.
+    """
+    store = store or TableStore(spark, work_dir(spark, "session-erasure"))
+    channels, times = _channels(spark, source_dir), _times(spark, source_dir)
+    tables = {erasure.CHANNELS: channels, erasure.TIMES: times, erasure.SUMMARY: sessions.session_summary(channels, times)}
+    store.replace_all({name: rows for name, rows in tables.items() if not store.exists(name)})
+    return erasure.erase_inactive_users(store, KEEP_ACTIVE_SINCE)
+
+
+ERASE_INACTIVE_USERS_SQL = f"""
+WITH summary AS ({SESSION_SUMMARY_SQL}),
+gone AS (SELECT user_id FROM summary WHERE user_id IS NOT NULL GROUP BY user_id
+         HAVING max(ts) < TIMESTAMP '{KEEP_ACTIVE_SINCE}'),
+kept AS (SELECT * FROM session_channels c WHERE NOT EXISTS (SELECT 1 FROM gone g WHERE g.user_id = c.user_id)),
+lost AS (SELECT session_id FROM session_channels c WHERE EXISTS (SELECT 1 FROM gone g WHERE g.user_id = c.user_id)
+         EXCEPT SELECT session_id FROM kept),
+timed AS (SELECT * FROM session_times t WHERE NOT EXISTS (SELECT 1 FROM lost l WHERE l.session_id = t.session_id)),
+counts AS (
+  SELECT 'session_channels' AS table_name, (SELECT count(*) FROM session_channels) AS rows_before,
+         (SELECT count(*) FROM kept) AS rows_after
+  UNION ALL SELECT 'session_times', (SELECT count(*) FROM session_times), (SELECT count(*) FROM timed)
+  UNION ALL SELECT 'session_summary', (SELECT count(*) FROM summary),
+                   (SELECT count(*) FROM kept k JOIN timed t ON k.session_id = t.session_id))
+SELECT table_name, rows_before, rows_before - rows_after AS rows_deleted, rows_after FROM counts
+"""
