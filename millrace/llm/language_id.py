@@ -9,8 +9,9 @@ every step to a shorter one.  The language with the shortest code wins.
 Since the statistics are frozen, the cost of a byte depends only on its
 context.  The model therefore lists the bits in all languages of every byte
 that was seen after a context, and scoring looks one row up per byte.  Only
-bytes that are new in their context are put together from a shorter one.  All
-contexts are kept, so a rare language loses nothing beside frequent ones.
+bytes that are new in their context are put together from a shorter one.
+Every language has its own share of the texts to learn from and keeps all their
+contexts, so a rare language loses nothing beside frequent ones.
 """
 
 from __future__ import annotations
@@ -24,8 +25,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millrace.llm.batches import map_texts
+from millrace.llm.tables import written
 
 UNDETERMINED = "und"
+# Labelled texts that a language is learned from, at most.
+TEXTS_PER_LANGUAGE = 20_000
 # The alphabet of the trees: the first code stands for a text's start and for
 # bytes that are not letters; bytes of ASCII letters fold to lower case.
 ALPHABET = 128
@@ -163,13 +167,28 @@ def _costs(seen: np.ndarray, total: np.ndarray, kinds: np.ndarray, escaped: np.n
         return np.where(seen > 0, -np.log2(seen / (total + kinds)), escaped)
 
 
-def fit(labelled: DataFrame, text_column: str = "text", lang_column: str = "lang") -> LanguageModel:
-    """Learn the frozen trees from all labelled rows.
+def sample_texts(labelled: DataFrame, texts_per_language: int, text_column: str, lang_column: str) -> DataFrame:
+    """About ``texts_per_language`` distinct texts of every language; all of them where there are fewer.
 
-    Only the counts reach the driver; the number of contexts bounds them, not
-    that of the texts.
+    The texts are chosen by their hash, so every run and every retried task choose the same.
     """
-    rows = count_contexts(labelled, text_column, lang_column).toArrow()
+    text, lang = F.col(f"`{text_column}`"), F.col(f"`{lang_column}`")
+    known = labelled.where(text.isNotNull() & lang.isNotNull()).select(text.alias("text"), lang.alias("lang"))
+    # Once written, the table of languages has a known size, so Spark sends it to the texts only if it is small.
+    sizes = written(known.groupBy(F.col("lang").alias("of")).agg((texts_per_language / F.count("*")).alias("share")),
+                    "language-sizes")
+    place = F.xxhash64("text") / F.lit(2.0 ** 64) + 0.5
+    return known.join(sizes, F.col("lang") == F.col("of")).where(place <= F.col("share")).select("text", "lang")
+
+
+def fit(labelled: DataFrame, text_column: str = "text", lang_column: str = "lang",
+        texts_per_language: int = TEXTS_PER_LANGUAGE) -> LanguageModel:
+    """Learn the frozen trees from whole labelled texts, about ``texts_per_language`` of each language.
+
+    Their contexts reach the driver and every executor.  The bound keeps that
+    model as small for a large corpus as for a medium one.
+    """
+    rows = count_contexts(sample_texts(labelled, texts_per_language, text_column, lang_column)).toArrow()
     found = rows.column("lang").combine_chunks().dictionary_encode()
     names = found.dictionary.to_pylist()
     languages = tuple(sorted(names))
