@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 
 from millrace.llm.batches import map_texts
 from millrace.llm.components import connected_components
-from millrace.llm.repeats import GROUP_ENTRIES, Sequences, repeated_places, row_key
+from millrace.llm.repeats import GROUP_ENTRIES, KEY_TYPE, Sequences, repeated_places, row_key
 from millrace.llm.tables import histogram, written
 from millrace.llm.words import shingle_sets
 
@@ -81,7 +81,7 @@ def document_sets(documents: DataFrame, levels: Broadcast) -> DataFrame:
 
     id_type = documents.schema["doc_id"].dataType.simpleString()
     return map_texts(documents, {c: c for c in ("doc_id", "row_key", "text")},
-                     f"doc_id {id_type}, row_key bigint, n_shingles bigint, set_a bigint, set_b bigint, "
+                     f"doc_id {id_type}, row_key {KEY_TYPE}, n_shingles bigint, set_a bigint, set_b bigint, "
                      "rarity double", step)
 
 

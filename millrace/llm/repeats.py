@@ -37,9 +37,14 @@ class Sequences:
     groups: np.ndarray
 
 
+# 128 bits, so that no two of even a trillion documents are likely to share a key.
+KEY_TYPE = "struct<a:bigint,b:bigint>"
+
+
 def row_key(id_column: str, text_column: str) -> Column:
     """Key of a document row; equal rows share it, and a null id or text has one too."""
-    return F.xxhash64(F.col(f"`{id_column}`"), F.col(f"`{text_column}`"))
+    doc, text, between = F.col(f"`{id_column}`"), F.col(f"`{text_column}`"), F.lit(0)
+    return F.struct(F.xxhash64(doc, between, text).alias("a"), F.xxhash64(text, between, doc).alias("b"))
 
 
 def _send(sequences: Callable[[pa.RecordBatch], Sequences]):
@@ -49,8 +54,8 @@ def _send(sequences: Callable[[pa.RecordBatch], Sequences]):
                 found = sequences(part)
                 if not len(found.starts):
                     continue
-                keys = part.column("row_key").to_numpy().astype("<i8")
-                name = int(np.bitwise_xor.reduce(keys * np.arange(1, 2 * len(keys), 2)))
+                keys = np.stack([half.to_numpy() for half in part.column("row_key").flatten()], 1).astype("<i8")
+                name = int(np.bitwise_xor.reduce(keys.ravel() * np.arange(1, 2 * keys.size, 2)))
                 order = np.argsort(found.hashes, kind="stable")
                 same = found.hashes[order[1:]] == found.hashes[order[:-1]]
                 once = np.ones(len(order), bool)
@@ -113,10 +118,11 @@ def _collect(table: pa.Table) -> pa.Table:
     rows = table.to_pylist()
     found = np.unique(np.concatenate([_places(r["places"]) for r in rows if r["kind"] == _KNOWN]))
     texts = next(r for r in rows if r["kind"] == _TEXTS)
-    keys, first = np.frombuffer(texts["keys"], "<i8"), np.frombuffer(texts["places"], "<u4")
+    keys, first = np.frombuffer(texts["keys"], "<i8").reshape(-1, 2), np.frombuffer(texts["places"], "<u4")
     cuts = np.searchsorted(found, first)
     hit = np.flatnonzero(cuts[1:] > cuts[:-1])
-    return pa.table({"row_key": keys[hit], "places": pa.array(
+    found_keys = pa.StructArray.from_arrays([pa.array(half) for half in keys[hit].T], ["a", "b"])
+    return pa.table({"row_key": found_keys, "places": pa.array(
         [(found[cuts[k]:cuts[k + 1]] - first[k]).tobytes() for k in hit], pa.binary())})
 
 
@@ -130,5 +136,5 @@ def repeated_places(texts: DataFrame, sequences: Callable[[pa.RecordBatch], Sequ
     """
     sent = texts.mapInArrow(_send(sequences), _ROWS)
     compared = sent.groupBy("part").applyInArrow(_compare, _ROWS)
-    return (compared.groupBy("slice").applyInArrow(_collect, "row_key bigint, places binary")
+    return (compared.groupBy("slice").applyInArrow(_collect, f"row_key {KEY_TYPE}, places binary")
             .dropDuplicates(["row_key"]))

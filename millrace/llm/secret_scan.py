@@ -23,7 +23,6 @@ from re import _parser as patterns
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from millrace.llm.repeats import row_key
 from millrace.llm.tables import written
 
 
@@ -108,6 +107,11 @@ def trigrams_in(query: Query) -> set[str]:
     return set() if query is True else set().union(*map(trigrams_in, query[1]))
 
 
+def text_key(id_column: str, text_column: str) -> Column:
+    """Short key of a text in the posting lists; where two share one, both are looked at."""
+    return F.xxhash64(F.col(f"`{id_column}`"), F.col(f"`{text_column}`"))
+
+
 def inverted_index(texts: DataFrame, trigrams: list[str]) -> DataFrame:
     """Posting lists of the trigrams: per block of texts, the ``row_key`` of those that hold each.
 
@@ -197,7 +201,7 @@ def find_secrets(documents: DataFrame, rules: tuple[Rule, ...] = RULES, id_colum
     text has no spans.  Repeated rows each give a row; other columns are
     ignored.
     """
-    texts = documents.select(F.col(f"`{id_column}`").alias("doc_id"), row_key(id_column, text_column).alias("row_key"),
+    texts = documents.select(F.col(f"`{id_column}`").alias("doc_id"), text_key(id_column, text_column).alias("row_key"),
                              F.coalesce(F.col(f"`{text_column}`"), F.lit("")).alias("text"))
     indexed, run_on = with_candidates(texts, rules)
     none = F.array().cast("array<struct<start:bigint,rule:int,end:bigint>>")
@@ -218,7 +222,7 @@ def redact_secrets(documents: DataFrame, rules: tuple[Rule, ...] = RULES, text_c
     names.  Ids may be missing or repeated.
     """
     carried = [F.col(f"`{c}`").alias(f"carried{k}") for k, c in enumerate(documents.columns)]
-    texts = documents.select(*carried, row_key(id_column, text_column).alias("row_key"),
+    texts = documents.select(*carried, text_key(id_column, text_column).alias("row_key"),
                              F.col(f"`{text_column}`").alias("text"))
     indexed, run_on = with_candidates(texts, rules)
     indexed = indexed.withColumns({f"run{k}": run for k, run in enumerate(run_on)})

@@ -7,6 +7,7 @@ from collections import Counter
 import numpy as np
 
 from millrace.llm.repeated_windows import plan_groups, remove_repeats
+from millrace.llm.repeats import row_key
 from millrace.llm.shared_passages import shared_passages
 
 WORDS = re.compile(r"[^ \t-\r]+").findall
@@ -51,6 +52,12 @@ def test_shared_passages(table, odd_texts):
     assert found == marks
 
 
+def test_row_keys_tell_id_and_text_apart(spark):
+    rows = spark.createDataFrame([("x", None), (None, "x"), ("x", "x"), ("", None), (None, None), ("x", None)],
+                                 "id string, text string")
+    assert rows.select(row_key("id", "text").alias("key")).distinct().count() == 5
+
+
 def test_empty_tables(table):
     assert remove_repeats(table([])).count() == 0
     assert shared_passages(table([])).count() == 0
