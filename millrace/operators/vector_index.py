@@ -1,10 +1,11 @@
 """A stored inverted-file index for dense vectors, and nearest neighbours from it.
 
-Similar vectors share a cell.  The cell centres come from a bounded sample; every
-vector is then placed in the cell of its nearest centre.  The index is one versioned
-table, sorted by cell, so a search reads only the cells near its queries.  Beside
-each vector stands a short code, one byte a value: a search ranks by the codes, which
-are a quarter of the size, and computes exact scores for the best of them only.
+Similar vectors share a cell.  The cell centres come from a bounded sample, which stays
+on the executors: only centres pass through the driver.  Every vector is then placed in
+the cell of its nearest centre.  The index is one versioned table, sorted by cell, so a
+search reads only the cells near its queries.  Beside each vector stands a short code,
+one byte a value: a search ranks by the codes, which are a quarter of the size, and
+computes exact scores for the best of them only.
 
 :func:`related_rows` finds the neighbours of all indexed vectors at once: each vector
 visits the cells around it and meets their rows there, never the whole table.
@@ -21,35 +22,68 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 
 from millrace.operators.table_store import TableStore
-from millrace.operators.vectors import query_blocks, usable_vectors
+from millrace.operators.vectors import (ROWS_AT_ONCE, list_column, query_blocks, row_slices, summed_vectors,
+                                        usable_vectors)
 
-# Bounds of what the driver and every task hold: centres (25 MB at 384 values) and sampled vectors (200 MB).
+# Most cells, whose centres the driver and every task hold (50 MB at 384 values), and about the most sampled vectors.
 MAX_CELLS, MAX_SAMPLE = 16_384, 131_072
 # Cells that a query or a vector visits at least.
 PROBES = 8
 # By codes, a query keeps this many times the rows asked for; exact scores decide among them.
 SHORTLIST = 8
+# Pairs of a query and a row that a task gathers before it drops all but the best.
+PAIRS_AT_ONCE = 1 << 20
 # Rows of a cell that one task compares at a time.
 BLOCK_ROWS = 4_096
 
 
-def fit_centres(sample: np.ndarray, cells: int, rounds: int = 10) -> np.ndarray:
-    """Centres of ``cells`` groups of the sampled vectors (k-means with a fixed seed); empty groups are left out."""
-    centres = sample[np.random.default_rng(1).choice(len(sample), min(cells, len(sample)), replace=False)]
-    for _ in range(rounds):
-        own = nearest_cells(sample, centres, 1)[:, 0]
-        order = np.argsort(own, kind="stable")
-        used, first = np.unique(own[order], return_index=True)
-        centres = np.add.reduceat(sample[order], first) / np.diff(np.append(first, len(own)))[:, None]
+def fit_centres(sample: DataFrame, cells: int, dim: int, rounds: int = 10) -> np.ndarray:
+    """Centres of ``cells`` groups of the sampled ``values`` (k-means); empty groups are left out.
+
+    Tasks add up the vectors of each group, so the driver holds the centres and never the sample.
+    """
+    first = sample.distinct().orderBy(F.xxhash64("values")).limit(cells).toArrow()
+    centres = _matrix(first.column("values").combine_chunks(), dim)
+    for _ in range(rounds if len(centres) else 0):
+        shared = sample.sparkSession.sparkContext.broadcast(centres)
+
+        def add_up(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
+            totals, counts = np.zeros(shared.value.shape), np.zeros(len(shared.value), np.int64)
+            for batch in row_slices(batches):
+                rows = _matrix(batch.column("values"), dim)
+                own = nearest_cells(rows, shared.value, 1)[:, 0]
+                order = np.argsort(own, kind="stable")
+                used, first = np.unique(own[order], return_index=True)
+                totals[used] += np.add.reduceat(rows[order], first)
+                counts[used] += np.diff(np.append(first, len(own)))
+            used = np.flatnonzero(counts)
+            for start in range(0, len(used), ROWS_AT_ONCE):
+                part = used[start:start + ROWS_AT_ONCE]
+                yield pa.RecordBatch.from_arrays([pa.array(part), pa.array(counts[part]), list_column(totals[part])],
+                                                 ["cell", "rows", "values"])
+
+        sums = summed_vectors(sample.mapInArrow(add_up, "cell bigint, rows bigint, values array<double>"), "cell", dim)
+        found = sums.toArrow().sort_by("cell")
+        centres = _matrix(found.column("values").combine_chunks(), dim) / found.column("rows").to_numpy()[:, None]
+        shared.destroy()
     return centres
 
 
 def nearest_cells(vectors: np.ndarray, centres: np.ndarray, count: int) -> np.ndarray:
     """The ``count`` nearest centres of every vector, nearest first."""
-    closeness = vectors @ centres.T - 0.5 * (centres ** 2).sum(axis=1)
     count = min(count, len(centres))
-    near = np.argpartition(-closeness, count - 1, axis=1)[:, :count]
-    return np.take_along_axis(near, np.argsort(-np.take_along_axis(closeness, near, axis=1), axis=1), axis=1)
+    near, lengths = np.empty((len(vectors), count), np.int64), 0.5 * (centres ** 2).sum(axis=1)
+    # About a million distances at a time.
+    step = max(1, (1 << 20) // len(centres))
+    for start in range(0, len(vectors), step):
+        distance = lengths - vectors[start:start + step] @ centres.T
+        if count == 1:
+            near[start:start + step, 0] = distance.argmin(axis=1)
+            continue
+        few = np.argpartition(distance, count - 1, axis=1)[:, :count]
+        order = np.argsort(np.take_along_axis(distance, few, axis=1), axis=1)
+        near[start:start + step] = np.take_along_axis(few, order, axis=1)
+    return near
 
 
 def cells_to_visit(vectors: np.ndarray, centres: np.ndarray, sizes: np.ndarray, probes: int,
@@ -89,23 +123,22 @@ class VectorIndex:
                                                           "title")
         count = usable.count()
         share = max(1, count // MAX_SAMPLE)
-        sample = usable.where(F.pmod(F.xxhash64("id"), F.lit(share)) == 0).select("values").limit(2 * MAX_SAMPLE)
-        sample = _matrix(sample.toArrow().column("values").combine_chunks(), self.dim) if count else np.zeros((0, self.dim))
-        centres = fit_centres(sample, min(MAX_CELLS, max(1, round(count ** 0.5)))) if len(sample) else sample
+        # Written once, as every round of fitting reads it.
+        self.store.replace(f"{self.name}_sample", usable.where(F.pmod(F.xxhash64("id"), F.lit(share)) == 0).select("values"))
+        centres = fit_centres(self.store.read(f"{self.name}_sample"), min(MAX_CELLS, max(1, round(count ** 0.5))), self.dim)
         spark, dim, shared = self.store.spark, self.dim, usable.sparkSession.sparkContext.broadcast(centres)
         built = self.store.replace(f"{self.name}_centres", spark.createDataFrame(
-            [(k, centre.tolist()) for k, centre in enumerate(centres)], "cell int, centre array<double>"))
+            pa.table({"cell": np.arange(len(centres), dtype=np.int32), "centre": list_column(centres)})))
 
         def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                if batch.num_rows:
-                    rows = _matrix(batch.column("values"), dim)
-                    step = np.maximum(np.abs(rows).max(axis=1), 1e-30) / 127
-                    codes = np.round(rows / step[:, None]).astype(np.int8)
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(nearest_cells(rows, shared.value, 1)[:, 0].astype(np.int32)), *batch.columns,
-                         pa.array(step), pa.array([code.tobytes() for code in codes], pa.binary())],
-                        ["cell", *batch.schema.names, "step", "code"])
+            for batch in row_slices(batches):
+                rows = _matrix(batch.column("values"), dim)
+                step = np.maximum(np.abs(rows).max(axis=1), 1e-30) / 127
+                codes = np.round(rows / step[:, None]).astype(np.int8)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(nearest_cells(rows, shared.value, 1)[:, 0].astype(np.int32)), *batch.columns,
+                     pa.array(step), pa.array([code.tobytes() for code in codes], pa.binary())],
+                    ["cell", *batch.schema.names, "step", "code"])
 
         id_type = usable.schema["id"].dataType.simpleString()
         placed = usable.mapInArrow(
@@ -150,23 +183,33 @@ class VectorIndex:
 
             def shortlist(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
                 ids, matrix, cells, visitors = shared.value
-                best = (np.zeros(0, np.int64), np.zeros(0), np.zeros(0, np.int64))
-                for batch in batches:
-                    if not batch.num_rows:
-                        continue
+                found, gathered = [(np.zeros(0, np.int64), np.zeros(0), np.zeros(0, np.int64))], 0
+
+                def best() -> tuple[np.ndarray, ...]:
+                    pairs = tuple(np.concatenate(parts) for parts in zip(*found))
+                    kept = _first_of_each(pairs[0], pairs[1], SHORTLIST * k)
+                    return tuple(values[kept] for values in pairs)
+
+                for batch in row_slices(batches):
                     own = batch.column("cell").to_numpy()
                     codes = np.frombuffer(b"".join(batch.column("code").to_pylist()), np.int8).reshape(-1, dim)
                     step, names = batch.column("step").to_numpy(), batch.column("id").to_numpy(zero_copy_only=False)
                     for c in np.unique(own):
                         here = visitors[np.searchsorted(cells, c):np.searchsorted(cells, c, "right")]
                         there = np.flatnonzero(own == c)
-                        about = matrix[here] @ codes[there].T.astype(np.float64) * step[there]
-                        pairs = (np.repeat(here, len(there)), about.ravel(), np.tile(names[there], len(here)))
-                        pairs = tuple(np.concatenate(both) for both in zip(best, pairs))
-                        best = tuple(values[_first_of_each(pairs[0], pairs[1], SHORTLIST * k)] for values in pairs)
+                        scaled, count = codes[there].T * step[there], min(SHORTLIST * k, len(there))
+                        for start in range(0, len(here), ROWS_AT_ONCE):
+                            few = here[start:start + ROWS_AT_ONCE]
+                            about = matrix[few] @ scaled
+                            top = np.argpartition(-about, count - 1, axis=1)[:, :count]
+                            found.append((np.repeat(few, count), np.take_along_axis(about, top, axis=1).ravel(),
+                                          names[there[top]].ravel()))
+                            gathered += top.size
+                            if gathered > max(PAIRS_AT_ONCE, len(found[0][0])):
+                                found, gathered = [best()], 0
+                queries, about, names = best()
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array([ids[q] for q in best[0]], to_arrow_type(query_type)), pa.array(best[2], id_type),
-                     pa.array(best[1])],
+                    [pa.array([ids[q] for q in queries], to_arrow_type(query_type)), pa.array(names, id_type), pa.array(about)],
                     ["query_id", "id", "about"])
 
             near = rows.where(F.col("cell").isin(np.unique(cell).tolist())) if len(np.unique(cell)) < 1000 else rows

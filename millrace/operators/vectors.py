@@ -12,7 +12,7 @@ task keeps only its own k best rows per query, so neither vectors nor
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -31,6 +31,8 @@ VECTOR_SCHEMA = StructType([StructField("id", StringType()), StructField("values
 QUERY_BLOCK = 65_536
 # Queries scored against one batch of rows at a time.
 QUERIES_AT_ONCE = 256
+# Rows that a task computes with at a time (3 MB at 384 values), whatever the size of the batches it is sent.
+ROWS_AT_ONCE = 1_024
 # Equal scores can differ in their last bits by the order of their terms, so
 # they are compared on this many decimals.
 TIE_DECIMALS = 12
@@ -70,6 +72,18 @@ def usable_vectors(vectors: DataFrame, dim: int) -> DataFrame:
     return vectors.where((F.size("values") == dim) & ~broken)
 
 
+def row_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows of ``batches``, at most ``ROWS_AT_ONCE`` at a time; nothing is copied and no slice is empty."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, ROWS_AT_ONCE):
+            yield batch.slice(start, ROWS_AT_ONCE)
+
+
+def list_column(rows: np.ndarray) -> pa.ListArray:
+    """A matrix as an Arrow column with one list a row."""
+    return pa.ListArray.from_arrays(np.arange(len(rows) + 1, dtype=np.int32) * rows.shape[1], rows.ravel())
+
+
 def query_blocks(queries: DataFrame, size: int = QUERY_BLOCK) -> Iterator[tuple[list, np.ndarray]]:
     """Query ids and the matrix of their vectors, at most ``size`` at a time."""
     ids, rows = [], []
@@ -83,6 +97,43 @@ def query_blocks(queries: DataFrame, size: int = QUERY_BLOCK) -> Iterator[tuple[
         yield ids, np.stack(rows)
 
 
+def summed_vectors(rows: DataFrame, key: str, dim: int) -> DataFrame:
+    """``(key, rows, values)``: the sum of ``values``, and of ``rows``, over the rows of each key.
+
+    The rows of a key pass through a task as a stream, and only one sum is held.
+    """
+    key_type = rows.schema[key].dataType.simpleString()
+    schema, kind = f"{key} {key_type}, rows bigint, values array<double>", to_arrow_type(rows.schema[key].dataType)
+
+    nothing = object()  # no key yet; None is a key like any other
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last, counted, total = nothing, 0, np.zeros(dim)
+
+        def made(keys: list, counts: list, totals: np.ndarray) -> pa.RecordBatch:
+            return pa.RecordBatch.from_arrays(
+                [pa.array(keys, kind), pa.array(counts, pa.int64()), list_column(totals.reshape(-1, dim))], [key, "rows", "values"])
+
+        for batch in row_slices(batches):
+            names = batch.column(key).to_pylist()
+            first = [0, *(k for k in range(1, len(names)) if names[k] != names[k - 1])]
+            values = batch.column("values").flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(-1, dim)
+            totals, counts = np.add.reduceat(values, first), np.add.reduceat(batch.column("rows").to_numpy(), first)
+            found = [names[k] for k in first]
+            if found[0] == last:
+                totals[0] += total
+                counts[0] += counted
+            elif last is not nothing:
+                yield made([last], [counted], total)
+            last, counted, total = found[-1], int(counts[-1]), totals[-1]
+            if len(found) > 1:
+                yield made(found[:-1], counts[:-1].tolist(), totals[:-1])
+        if last is not nothing:
+            yield made([last], [counted], total)
+
+    return (rows.select(key, "rows", "values").repartition(key).sortWithinPartitions(key).mapInArrow(add_up, schema))
+
+
 def _best(found: dict[str, np.ndarray], k: int) -> dict[str, np.ndarray]:
     """The ``k`` first candidates of every query by score, then position."""
     order = np.lexsort((found["position"], -found["rounded"], found["query"]))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import tracemalloc
+
 import numpy as np
 import pytest
 
@@ -71,6 +73,33 @@ def test_search_and_neighbours(spark, tmp_path, monkeypatch, count):
     assert recall(found, lambda k: {o: s for o, s in enumerate(scores[k]) if o != k}) >= 0.9
 
 
+def test_only_centres_pass_through_the_driver(spark, tmp_path, monkeypatch):
+    sent = []
+    frame = type(spark.range(0))
+    whole = frame.toArrow
+    monkeypatch.setattr(frame, "toArrow", lambda df: sent.append(found := whole(df)) or found)
+    index = vector_index.VectorIndex(TableStore(spark, str(tmp_path)), "vectors", DIM)
+    values = clustered(900)
+    index.build(spark.createDataFrame([(k, v.tolist(), None) for k, v in enumerate(values)],
+                                      "id bigint, values array<float>, title string"))
+    assert sent and max(table.num_rows for table in sent) <= 30
+    centres = index.centres()
+    # Copies of one vector, a quarter of all rows, do not use up the centres.
+    assert len(centres) > 20 and len(np.unique(centres.round(9), axis=0)) == len(centres)
+
+
+def test_many_vectors_find_their_cells_in_bounded_steps():
+    draw = np.random.default_rng(3)
+    vectors, centres = draw.normal(size=(20_000, 4)), draw.normal(size=(1_000, 4))
+    tracemalloc.start()
+    near = vector_index.nearest_cells(vectors, centres, 3)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 40e6  # all distances at once are 160 MB
+    distance = ((vectors[:50, None] - centres) ** 2).sum(axis=2)
+    assert (near[:50] == np.argsort(distance, axis=1)[:, :3]).all()
+
+
 def test_an_index_without_rows(spark, tmp_path):
     index = vector_index.VectorIndex(TableStore(spark, str(tmp_path)), "vectors", DIM)
     index.build(spark.createDataFrame([], "id bigint, values array<float>, title string"))
