@@ -55,25 +55,26 @@ def hashed_embedding(text: Column | str, dim: int = 384) -> Column:
 
 
 _UDFS: dict[int, object] = {}
+# Rows counted at a time, so that only the result itself is as long as an Arrow batch.
+ROWS_AT_ONCE = 1_024
 
 
 def _bucket_counts_udf(dim: int):
     if dim not in _UDFS:
         import numpy as np
-        import pandas as pd
-        from pyspark.sql.functions import pandas_udf
+        import pyarrow as pa
+        from pyspark.sql.functions import arrow_udf
 
         def bucket_counts(buckets):
-            lengths = buckets.map(len).to_numpy()
-            rows = np.repeat(np.arange(len(buckets)), lengths)
-            flat = np.concatenate([np.asarray(b, dtype=np.int64) for b in buckets]) if lengths.sum() else \
-                np.zeros(0, dtype=np.int64)
-            counts = np.bincount(rows * dim + flat, minlength=len(buckets) * dim).reshape(len(buckets), dim)
-            counts = counts.astype(np.float64)
-            norms = np.sqrt((counts * counts).sum(axis=1, keepdims=True))
-            unit = np.divide(counts, norms, out=np.zeros_like(counts), where=norms > 0)
-            return pd.Series(list(unit))
-
-        bucket_counts.__annotations__ = {"buckets": pd.Series, "return": pd.Series}
-        _UDFS[dim] = pandas_udf(bucket_counts, "array<double>")
+            units = np.zeros((len(buckets), dim))
+            for start in range(0, len(buckets), ROWS_AT_ONCE):
+                part, unit = buckets.slice(start, ROWS_AT_ONCE), units[start:start + ROWS_AT_ONCE]
+                rows = np.repeat(np.arange(len(part)), part.value_lengths().to_numpy(zero_copy_only=False))
+                unit += np.bincount(rows * dim + part.flatten().to_numpy(), minlength=unit.size).reshape(unit.shape)
+                norms = np.sqrt((unit * unit).sum(axis=1, keepdims=True))
+                np.divide(unit, norms, out=unit, where=norms > 0)
+            return pa.ListArray.from_arrays(np.arange(len(buckets) + 1, dtype=np.int32) * dim, units.ravel())
+
+        bucket_counts.__annotations__ = {"buckets": pa.Array, "return": pa.Array}
+        _UDFS[dim] = arrow_udf(bucket_counts, "array<double>")
     return _UDFS[dim]

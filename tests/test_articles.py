@@ -5,11 +5,15 @@ from __future__ import annotations
 
 import json
 import os
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
+from millrace.functions import hashing
 from millrace.jobs import articles as jobs
+from millrace.operators import vectors
 from millrace.plans import articles as plans
 from tests.conftest import data_root
 from tests.oracle import assert_same_rows
@@ -99,3 +103,25 @@ def test_search_skips_unusable_vectors_and_reads_title_from_metadata(spark, monk
     assert got == {**{q: best for q in range(5)}, 5: [("0", 0.0, "t0"), ("4", 0.0, "t4")]}
     assert plans.search(table.limit(0), queries, dim=2).count() == 0
     assert plans.search(table, queries.limit(0), dim=2).count() == 0
+
+
+def test_embedding_a_batch_takes_little_more_than_its_result():
+    buckets = pa.array([[k % 384, 7, 7] for k in range(10_000)] + [[]], pa.list_(pa.int32()))
+    count = hashing._bucket_counts_udf(384).func
+    tracemalloc.start()
+    found = count(buckets)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 1.5 * len(buckets) * 384 * 8
+    assert found[1].as_py()[:8] == pytest.approx([0, 5 ** -0.5, 0, 0, 0, 0, 0, 2 * 5 ** -0.5])
+    assert not any(found[10_000].as_py())
+
+
+def test_search_takes_rows_in_slices_and_keeps_the_order_of_ties(spark):
+    batch = pa.RecordBatch.from_pydict({"id": list(range(2_500))})
+    assert [part.num_rows for part in vectors.row_slices([batch, batch.slice(0, 0)])] == [1024, 1024, 452]
+    rows = spark.range(5_000, numPartitions=1).selectExpr(
+        "string(4999 - id) AS id", "array(double((4999 - id) % 7), 1D) AS values", "'{}' AS metadata")
+    asked = spark.createDataFrame([(1, [1.0, 0.0]), (2, [0.0, 0.0]), (3, [-1.0, 0.0])], "query_id int, values array<double>")
+    found = vectors.top_k_by_dot(rows, asked, 3, 2).orderBy("query_id", "rank").collect()
+    assert [int(r.id) for r in found] == [6, 13, 20, 0, 1, 2, 0, 7, 14]
