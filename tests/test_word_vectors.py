@@ -6,6 +6,7 @@ import random
 import re
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from millrace.jobs import articles as jobs
@@ -35,6 +36,26 @@ def test_words_used_together_are_alike(spark, monkeypatch):
     assert set(coded) == {1, 2, 3} and cosine(coded[1], coded[2]) > cosine(coded[1], coded[3]) + 0.2
 
 
+@pytest.mark.parametrize("held", [1, 3, 9])
+def test_frequent_and_rare_words_add_up_alike(spark, monkeypatch, held):
+    monkeypatch.setattr(word_vectors, "WORDS_HELD", held)
+    monkeypatch.setattr(word_vectors, "LOOKED_UP_AT_ONCE", 2)
+    known = {"sun": [1.0, 2.0], "rain": [0.0, 3.0], "wind": [4.0, -1.0], "snow": [-2.0, 0.5]}
+    vectors = spark.createDataFrame([(w, k, v) for k, (w, v) in enumerate(known.items())],
+                                    "word string, articles bigint, values array<double>")
+    rows = [(1, "Sun sun rain, fog"), (2, "snow"), (3, "wind wind snow sun"), (4, "fog"), (5, None), (6, "rain"), (6, "wind"), (None, "sun")]
+    texts = spark.createDataFrame(rows, "id int, text string")
+    found = {r.id: r["values"] for r in word_vectors.encode_texts(texts, "id", F.col("text"), vectors, 2).collect()}
+    wanted = {}
+    for key, text in rows:
+        for word in re.findall(r"\w+", (text or "").lower()):
+            if word in known:
+                wanted[key] = wanted.get(key, 0) + np.array(known[word])
+    assert set(found) == set(wanted)
+    for key, total in wanted.items():
+        assert np.allclose(found[key], total / np.linalg.norm(total))
+
+
 def test_titles_match_their_own_subtitles(spark, sf_small, tmp_path):
     store = TableStore(spark, str(tmp_path))
     known = {r.word: np.array(r["values"]) for r in jobs.learn_word_vectors(spark, sf_small, store).collect()}
