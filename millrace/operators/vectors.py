@@ -163,21 +163,28 @@ def top_k_by_dot(vectors: DataFrame, queries: DataFrame, k: int = 5, dim: int =
         def search(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
             query_ids, matrix = shared.value
             best: dict[int, dict[str, np.ndarray]] = {}
-            for batch in batches:
-                if not batch.num_rows:
-                    continue
+            # The score that a row must reach to be among the k best of a query so far.
+            needed = np.full(len(query_ids), -np.inf)
+            for batch in row_slices(batches):
                 values = batch.column("values").flatten().to_numpy().reshape(batch.num_rows, dim)
                 carried = {c: batch.column(c).to_numpy(zero_copy_only=False) for c in ("id", "position", "metadata")}
                 for start in range(0, len(query_ids), QUERIES_AT_ONCE):
-                    scores = values @ matrix[start:start + QUERIES_AT_ONCE].T
-                    rounded = np.round(scores, TIE_DECIMALS)
-                    least = np.partition(rounded, -k, axis=0)[-k] if len(rounded) > k else -np.inf
+                    rounded = np.round(scores := values @ matrix[start:start + QUERIES_AT_ONCE].T, TIE_DECIMALS)
+                    least = needed[start:start + QUERIES_AT_ONCE]
+                    if len(rounded) > k:
+                        least = np.maximum(least, np.partition(rounded, -k, axis=0)[-k])
                     row, query = np.nonzero(rounded >= least)
+                    if not len(row):
+                        continue
                     found = {"query": start + query, "score": scores[row, query], "rounded": rounded[row, query],
                              **{c: v[row] for c, v in carried.items()}}
                     if start in best:
                         found = {c: np.concatenate((best[start][c], v)) for c, v in found.items()}
-                    best[start] = _best(found, k)
+                    best[start] = found = _best(found, k)
+                    # Rows are in order of query, then score, so the k-th row of a query has its least score.
+                    of = found["query"]
+                    last = np.flatnonzero(of[k - 1:] == of[:max(0, len(of) - k + 1)]) + k - 1
+                    needed[of[last]] = found["rounded"][last]
             for found in best.values():
                 found["query_id"] = [query_ids[q] for q in found.pop("query")]
                 yield pa.RecordBatch.from_pydict({c: found[c] for c in (
