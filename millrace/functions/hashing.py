@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -54,6 +56,15 @@ def hashed_embedding(text: Column | str, dim: int = 384) -> Column:
     return _bucket_counts_udf(dim)(token_buckets(text, dim))
 
 
+def unit_vectors(buckets: pa.Array, dim: int) -> np.ndarray:
+    """One row of ``dim`` values for every list of hash buckets: their counts, scaled to unit length."""
+    rows = np.repeat(np.arange(len(buckets)), buckets.value_lengths().to_numpy(zero_copy_only=False))
+    counts = np.bincount(rows * dim + buckets.flatten().to_numpy(), minlength=len(buckets) * dim)
+    units = counts.reshape(-1, dim).astype(np.float64)
+    norms = np.sqrt((units * units).sum(axis=1, keepdims=True))
+    return np.divide(units, norms, out=units, where=norms > 0)
+
+
 _UDFS: dict[int, object] = {}
 # Rows counted at a time, so that only the result itself is as long as an Arrow batch.
 ROWS_AT_ONCE = 1_024
@@ -61,20 +72,12 @@ ROWS_AT_ONCE = 1_024
 
 def _bucket_counts_udf(dim: int):
     if dim not in _UDFS:
-        import numpy as np
-        import pyarrow as pa
-        from pyspark.sql.functions import arrow_udf
-
         def bucket_counts(buckets):
             units = np.zeros((len(buckets), dim))
             for start in range(0, len(buckets), ROWS_AT_ONCE):
-                part, unit = buckets.slice(start, ROWS_AT_ONCE), units[start:start + ROWS_AT_ONCE]
-                rows = np.repeat(np.arange(len(part)), part.value_lengths().to_numpy(zero_copy_only=False))
-                unit += np.bincount(rows * dim + part.flatten().to_numpy(), minlength=unit.size).reshape(unit.shape)
-                norms = np.sqrt((unit * unit).sum(axis=1, keepdims=True))
-                np.divide(unit, norms, out=unit, where=norms > 0)
+                units[start:start + ROWS_AT_ONCE] = unit_vectors(buckets.slice(start, ROWS_AT_ONCE), dim)
             return pa.ListArray.from_arrays(np.arange(len(buckets) + 1, dtype=np.int32) * dim, units.ravel())
 
         bucket_counts.__annotations__ = {"buckets": pa.Array, "return": pa.Array}
-        _UDFS[dim] = arrow_udf(bucket_counts, "array<double>")
+        _UDFS[dim] = F.arrow_udf(bucket_counts, "array<double>")
     return _UDFS[dim]

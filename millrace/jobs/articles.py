@@ -54,8 +54,8 @@ def encode_articles_with_model(spark: SparkSession, source_dir: str, encoder_fac
 
 def search_articles(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each stored query's five best articles, with a short preview of the title."""
-    table = plans.embed(_prepared(spark, source_dir))
-    return plans.with_preview(plans.search(table, plans.embed_queries(_queries(spark, source_dir))))
+    queries = plans.embed_queries(_queries(spark, source_dir))
+    return plans.with_preview(plans.search_prepared(_prepared(spark, source_dir), queries))
 
 
 def export_prepared_articles(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -142,20 +142,26 @@ def _best(found: dict[str, np.ndarray], k: int) -> dict[str, np.ndarray]:
     return {name: values[kept] for name, values in found.items()}
 
 
-def top_k_by_dot(vectors: DataFrame, queries: DataFrame, k: int = 5, dim: int = 384) -> DataFrame:
+def top_k_by_dot(vectors: DataFrame, queries: DataFrame, k: int = 5, dim: int = 384,
+                 vectors_of: Callable[[pa.Array], np.ndarray] | None = None) -> DataFrame:
     """``(query_id, rank, id, score, metadata)``: the ``k`` best rows per query by dot product.
 
     ``vectors`` is a vector table whose ids are positions written as text;
     equal scores go to the smaller position.  Unusable vectors, of rows or
     queries, take no part.  A task's memory grows with ``k`` times the
     queries of a block, not with the table.
+
+    With ``vectors_of``, ``values`` holds what that function makes vectors of.
+    It gets a slice of rows at a time, right before they are scored, so vectors
+    that are not stored anywhere are neither moved nor held in large batches.
     """
     spark = vectors.sparkSession
     id_type = queries.schema["query_id"].dataType.simpleString()
     schema = f"query_id {id_type}, id string, position bigint, score double, rounded double, metadata string"
-    rows = usable_vectors(vectors, dim).select(
+    usable = vectors if vectors_of else usable_vectors(vectors, dim)
+    rows = usable.select(
         "id", F.coalesce(F.col("id").try_cast("bigint"), F.lit(0)).alias("position"),
-        F.col("values").cast("array<double>").alias("values"), "metadata")
+        F.col("values") if vectors_of else F.col("values").cast("array<double>").alias("values"), "metadata")
     results = spark.createDataFrame([], schema)
     for block in query_blocks(usable_vectors(queries, dim)):
         shared = spark.sparkContext.broadcast(block)
@@ -166,7 +172,8 @@ def top_k_by_dot(vectors: DataFrame, queries: DataFrame, k: int = 5, dim: int =
             # The score that a row must reach to be among the k best of a query so far.
             needed = np.full(len(query_ids), -np.inf)
             for batch in row_slices(batches):
-                values = batch.column("values").flatten().to_numpy().reshape(batch.num_rows, dim)
+                values = batch.column("values")
+                values = vectors_of(values) if vectors_of else values.flatten().to_numpy().reshape(batch.num_rows, dim)
                 carried = {c: batch.column(c).to_numpy(zero_copy_only=False) for c in ("id", "position", "metadata")}
                 for start in range(0, len(query_ids), QUERIES_AT_ONCE):
                     rounded = np.round(scores := values @ matrix[start:start + QUERIES_AT_ONCE].T, TIE_DECIMALS)

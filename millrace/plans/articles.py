@@ -16,7 +16,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millrace.functions.hashing import hashed_embedding
+from millrace.functions.hashing import hashed_embedding, token_buckets, unit_vectors
 from millrace.functions.records import make_metadata
 from millrace.functions.text import join_text, preview
 from millrace.operators import vectors
@@ -53,9 +53,18 @@ def search(vector_table: DataFrame, query_vectors: DataFrame, k: int = TOP_K, di
     Everything comes from the vector table: the id is the article's position
     and the metadata holds its title text.
     """
+    return with_title(vectors.top_k_by_dot(vector_table, query_vectors, k, dim))
+
+
+def search_prepared(prepared: DataFrame, query_vectors: DataFrame, k: int = TOP_K, dim: int = DIM) -> DataFrame:
+    """As ``search`` over the embedded articles, which are embedded slice by slice as they are scored."""
+    hashed = prepared.select("id", token_buckets("text", dim).alias("values"), "metadata")
+    return with_title(vectors.top_k_by_dot(hashed, query_vectors, k, dim, lambda buckets: unit_vectors(buckets, dim)))
+
+
+def with_title(hits: DataFrame) -> DataFrame:
     title = F.from_json("metadata", "title string")["title"]
-    return vectors.top_k_by_dot(vector_table, query_vectors, k, dim).select(
-        "query_id", "rank", "id", "score", title.alias("title"))
+    return hits.select("query_id", "rank", "id", "score", title.alias("title"))
 
 
 def with_preview(hits: DataFrame) -> DataFrame:

@@ -65,6 +65,16 @@ def test_search_equals_full_scan(spark, sf_small):
             assert abs(s - scores[int(i)]) < 1e-9
 
 
+def test_search_embeds_articles_as_it_scores_them(spark, sf_tiny):
+    """No vectors on their way between two Python steps, and the same matches as from embedded articles."""
+    found = jobs.approx_article_search(spark, sf_tiny)
+    assert "bucket_counts" not in found._jdf.queryExecution().analyzed().toString()
+    stored = plans.search(plans.embed(jobs._prepared(spark, sf_tiny)), plans.embed_queries(jobs._queries(spark, sf_tiny)))
+    assert "bucket_counts" in stored._jdf.queryExecution().analyzed().toString()
+    want = {(r.query_id, r["rank"]): (r.id, pytest.approx(r.score, abs=1e-12)) for r in stored.collect()}
+    assert want and {(r.query_id, r["rank"]): (r.id, r.score) for r in found.collect()} == want
+
+
 def test_upsert_later_vector_wins_and_length_checked(spark):
     from pyspark.errors import PySparkException
     from pyspark.sql.utils import CapturedException
