@@ -19,6 +19,22 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructField, StructType
 
 SLICE_BYTES = 2 << 20
+# For steps whose working arrays are many times as large as their texts.
+SMALL_SLICE_BYTES = 1 << 18
+
+_REMEMBERED: dict[object, object] = {}
+
+
+def remembered(key: object, build: Callable[[], object]) -> object:
+    """What ``build`` makes, kept by this worker until it is asked for another key.
+
+    A worker outlives its task and goes on to other operators.  The tables of
+    an earlier one are let go before those of the next are built.
+    """
+    if key not in _REMEMBERED:
+        _REMEMBERED.clear()
+        _REMEMBERED[key] = build()
+    return _REMEMBERED[key]
 
 
 def slices(batch: pa.RecordBatch, text: str = "text", limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
@@ -33,22 +49,29 @@ def slices(batch: pa.RecordBatch, text: str = "text", limit: int = SLICE_BYTES)
 
 
 def map_texts(df: DataFrame, columns: dict[str, Column | str], schema: str,
-              step: Callable[[pa.RecordBatch], dict[str, object] | None], carry: bool = False) -> DataFrame:
+              step: Callable[[pa.RecordBatch], dict[str, object] | None], carry: bool = False,
+             slice_bytes: int = SLICE_BYTES) -> DataFrame:
     """Apply ``step`` to slices of ``columns`` and return its columns, typed by ``schema``.
 
     ``columns`` names the inputs that ``step`` sees and must hold one called
     ``text``.  Other columns of ``df`` are not read, so their names cannot
     clash with the results.  With ``carry`` every row gives one result, and all
-    columns of ``df`` come back beside it, as ``carried0`` and so on.
+    columns of ``df`` come back beside it, as ``carried0`` and so on.  A column
+    that ``step`` sees by its name and that is carried as well is sent once.
     """
     carried = [f"carried{k}" for k in range(len(df.columns))] if carry else []
     made = StructType.fromDDL(schema)
     schema = StructType(made.fields + [StructField(c, f.dataType) for c, f in zip(carried, df.schema)])
     wanted = to_arrow_schema(schema)
+    inputs = columns | dict(zip(carried, df.columns))
+    sources = [c if isinstance(c, str) else (name,) for name, c in inputs.items()]
+    sent = list(dict.fromkeys(sources))
+    names, places = list(inputs), [sent.index(source) for source in sources]
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch):
+            named = pa.RecordBatch.from_arrays([batch.column(k) for k in places], names)
+            for part in slices(named, limit=slice_bytes):
                 made = step(part)
                 if made is not None:
                     made |= {c: part.column(c) for c in carried}
@@ -56,8 +79,7 @@ def map_texts(df: DataFrame, columns: dict[str, Column | str], schema: str,
                         [made[f.name].cast(f.type) if isinstance(made[f.name], pa.Array)
                          else pa.array(made[f.name], f.type) for f in wanted], schema=wanted)
 
-    picked = [(F.col(f"`{c}`") if isinstance(c, str) else c).alias(name) for name, c in columns.items()]
-    picked += [F.col(f"`{c}`").alias(name) for name, c in zip(carried, df.columns)]
+    picked = [(F.col(f"`{c}`") if isinstance(c, str) else inputs[c[0]]).alias(f"sent{k}") for k, c in enumerate(sent)]
     return df.select(*picked).mapInArrow(run, schema)
 
 

@@ -17,13 +17,12 @@ import heapq
 import json
 import unicodedata
 from collections import defaultdict
-from functools import lru_cache
 
 import numpy as np
 import regex
 from pyspark.sql import DataFrame
 
-from millrace.llm.batches import map_texts, texts_of
+from millrace.llm.batches import SMALL_SLICE_BYTES, map_texts, remembered, texts_of
 
 # Encoded words remembered by a worker; beyond that it starts afresh.
 REMEMBERED = 400_000
@@ -178,9 +177,8 @@ def words_of(text: str) -> list[str]:
     return text.split()
 
 
-@lru_cache(maxsize=2)
 def word_encoder(tokenizer_json: str) -> WordEncoder:
-    return WordEncoder(tokenizer_json)
+    return remembered(("word encoder", tokenizer_json), lambda: WordEncoder(tokenizer_json))
 
 
 def encode_texts(documents: DataFrame, tokenizer_json: str, id_column: str = "doc_id",
@@ -197,7 +195,7 @@ def encode_texts(documents: DataFrame, tokenizer_json: str, id_column: str = "do
 
     id_type = documents.schema[id_column].dataType.simpleString()
     return map_texts(documents, {"doc_id": id_column, "text": text_column},
-                     f"doc_id {id_type}, token_ids binary", step)
+                     f"doc_id {id_type}, token_ids binary", step, slice_bytes=SMALL_SLICE_BYTES)
 
 
 def decode_texts(encoded: DataFrame, tokenizer_json: str, id_column: str = "doc_id",

@@ -11,13 +11,13 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Iterator
-from functools import lru_cache, reduce
+from functools import reduce
 
 import ahocorasick
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from millrace.llm.batches import map_texts, texts_of
+from millrace.llm.batches import map_texts, remembered, texts_of
 
 # One edit is allowed per this many characters of an item.
 CHARS_PER_EDIT = 16
@@ -113,11 +113,6 @@ def item_blocks(benchmark: DataFrame, item_column: str, text_column: str) -> Ite
         yield block
 
 
-@lru_cache(maxsize=1)
-def _finder(key: str, shared) -> LeakFinder:
-    return LeakFinder(shared.value)
-
-
 def find_leaks(documents: DataFrame, benchmark: DataFrame, id_column: str = "doc_id", text_column: str = "text",
                item_column: str = "item_id", item_text_column: str = "text") -> DataFrame:
     """One row per document and benchmark item found in it: ``doc_id``, ``item_id``, ``distance``.
@@ -136,7 +131,7 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, id_column: str = "doc
         key, shared = uuid.uuid4().hex, spark.sparkContext.broadcast(block)
 
         def step(batch, key=key, shared=shared):
-            finder = _finder(key, shared)
+            finder = remembered(key, lambda: LeakFinder(shared.value))
             found = [(doc, *leak) for doc, text in zip(batch.column("doc_id").to_pylist(), texts_of(batch))
                      for leak in finder.find(text)]
             return dict(zip(("doc_id", "item_id", "distance"), map(list, zip(*found)))) if found else None

@@ -16,15 +16,15 @@ contexts, so a rare language loses nothing beside frequent ones.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from millrace.llm.batches import map_texts
+from millrace.llm.batches import SMALL_SLICE_BYTES, map_texts, remembered
 from millrace.llm.tables import written
 
 UNDETERMINED = "und"
@@ -199,12 +199,6 @@ def fit(labelled: DataFrame, text_column: str = "text", lang_column: str = "lang
     return LanguageModel(languages, grams, table)
 
 
-@lru_cache(maxsize=1)
-def _tables(key: int, grams: bytes, counts: bytes, languages: tuple[str, ...]) -> CostTables:
-    shaped = np.frombuffer(counts, np.float32).reshape(-1, max(len(languages), 1))
-    return LanguageModel(languages, np.frombuffer(grams, np.int64), shaped).tables()
-
-
 def code_lengths(column: pa.Array, tables: CostTables) -> tuple[np.ndarray, np.ndarray]:
     """Bits of each text in each language, and its number of coded bytes."""
     context, code, offsets = context_codes(column)
@@ -237,8 +231,7 @@ def predict(documents: DataFrame, model: LanguageModel, id_column: str = "doc_id
     returned as ``carried0`` and so on, in their order.
     """
     languages = model.languages
-    shared = documents.sparkSession.sparkContext.broadcast(
-        (hash(model.grams.tobytes()), model.grams.tobytes(), model.counts.tobytes(), languages))
+    key, shared = uuid.uuid4().hex, documents.sparkSession.sparkContext.broadcast(model)
 
     def step(batch):
         known = batch.column("known").to_numpy(zero_copy_only=False)
@@ -246,7 +239,7 @@ def predict(documents: DataFrame, model: LanguageModel, id_column: str = "doc_id
             known = np.zeros(len(known), bool)
             best, score = known.astype(int), known.astype(float)
         else:
-            bits, _ = code_lengths(batch.column("text"), _tables(*shared.value))
+            bits, _ = code_lengths(batch.column("text"), remembered(key, lambda: shared.value.tables()))
             best = bits.argmin(1)
             score = 1 / np.exp2(np.maximum(bits.min(1, keepdims=True) - bits, -1000)).sum(1)
         return {"doc_id": batch.column("doc_id"),
@@ -255,5 +248,5 @@ def predict(documents: DataFrame, model: LanguageModel, id_column: str = "doc_id
 
     id_type = documents.schema[id_column].dataType.simpleString()
     text = F.col(f"`{text_column}`")
-    return map_texts(documents, {"doc_id": id_column, "text": text, "known": has_letter(text)},
-                     f"doc_id {id_type}, lang_pred string, score double", step, carry)
+    return map_texts(documents, {"doc_id": id_column, "text": text_column, "known": has_letter(text)},
+                     f"doc_id {id_type}, lang_pred string, score double", step, carry, SMALL_SLICE_BYTES)

@@ -12,13 +12,12 @@ from __future__ import annotations
 import json
 import operator
 from collections import Counter
-from functools import lru_cache
 
 import regex
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
-from millrace.llm.batches import map_texts, texts_of
+from millrace.llm.batches import map_texts, remembered, texts_of
 
 # The split rule of byte-level BPE vocabularies with ``use_regex``.
 PRE_TOKEN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+"
@@ -64,9 +63,8 @@ class PieceCounter:
                 for found, special in documents]
 
 
-@lru_cache(maxsize=2)
 def piece_counter(tokenizer_json: str) -> PieceCounter:
-    return PieceCounter(tokenizer_json)
+    return remembered(("piece counter", tokenizer_json), lambda: PieceCounter(tokenizer_json))
 
 
 def count_tokens(documents: DataFrame, tokenizer_json: str, id_column: str = "doc_id",
